@@ -264,3 +264,33 @@ def merge_update(spark: SparkSession, source_dir: str) -> DataFrame:
         assignments={"annual_rate_pct": F.col("source.annual_rate_pct")},
         where=~F.col("source.annual_rate_pct").eqNullSafe(F.col("target.annual_rate_pct")),
     )
+
+
+def rate_revision_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Portfolio schedule with revised contracts repriced from their revision on, published.
+
+    Rows before a revision and unrevised contracts are exactly the original
+    schedule's; rows from the revision on are the resumed schedule's.  Both
+    ranges come from one row generator, so the upsert by (contract,
+    installment) needs no join of schedule rows.
+    """
+    from ..sources.storage import new_output_dir, publish_table
+
+    contracts = loans.spread_contracts(_contracts(spark, source_dir))
+    revisions = read_table(spark, source_dir, "rate_revisions")
+    merged = loans.revised_portfolio_schedule(contracts, revisions, _holidays(spark, source_dir))
+    destination = output_dir or new_output_dir(spark, "revised_schedule")
+    publish_table(spark, merged, destination, sort_by=["contract_id", "installment_no"])
+    return spark.read.parquet(destination)
+
+
+def schedule_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the portfolio schedule, ordered within files, and count what was written."""
+    from ..sources.storage import new_output_dir, publish_table
+
+    destination = output_dir or new_output_dir(spark, "portfolio_schedule")
+    publish_table(spark, portfolio_schedule(spark, source_dir), destination, sort_by=["contract_id", "installment_no"])
+    written = spark.read.parquet(destination)
+    return written.groupBy("method").agg(
+        F.count(F.lit(1)).alias("rows"), F.countDistinct("contract_id").alias("contracts")
+    )

@@ -1,0 +1,8 @@
+"""DuckDB SQL that states what some queries return, used to test them.
+
+Each entry maps a query name to SQL over views named after the tables.
+"""
+
+from __future__ import annotations
+
+QUERIES: dict[str, str] = {}
