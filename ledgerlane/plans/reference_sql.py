@@ -1,8 +1,368 @@
 """DuckDB SQL that states what some queries return, used to test them.
 
-Each entry maps a query name to SQL over views named after the tables.
+Each constant is plain SQL over views named after the tables.  The SQL is
+written independently of the Spark plans: ranges are expanded with
+``generate_series``, constant-principal amounts use exact ``HUGEINT``
+arithmetic and level-payment amounts use ``pow`` in doubles.
 """
 
 from __future__ import annotations
 
-QUERIES: dict[str, str] = {}
+# Contracts that can be scheduled, with their period rate and length.
+_SCHEDULABLE = """
+    SELECT *, CAST(annual_rate_pct AS DOUBLE) / (100.0 * payments_per_year) AS i,
+           installments - first_installment + 1 AS n
+    FROM loan_contracts
+    WHERE principal IS NOT NULL AND annual_rate_pct IS NOT NULL
+      AND payments_per_year IN (1, 2, 3, 4, 6, 12)
+      AND first_installment <= installments
+      AND method IN ('french', 'german')
+"""
+
+# Day-level holiday calendar outside August.
+_CALENDAR = """
+    SELECT make_date(year, month, 1) + CAST(d - 1 AS INTEGER) AS holiday_date,
+           max(make_date(year, month, 1) + CAST(day_end - 1 AS INTEGER)) AS range_end,
+           count(*) AS ranges
+    FROM (SELECT *, unnest(generate_series(day_start, day_end)) AS d FROM holidays WHERE month <> 8)
+    GROUP BY 1
+"""
+
+_ROWS = """
+    SELECT c.*, k AS installment_no, installments - k + 1 AS m,
+           CAST(CASE WHEN start_date = last_day(start_date)
+                     THEN last_day(start_date + to_months(k * (12 // payments_per_year)))
+                     ELSE start_date + to_months(k * (12 // payments_per_year)) END AS DATE) AS due_date
+    FROM (SELECT *, unnest(generate_series(first_installment, installments)) AS k FROM schedulable) c
+"""
+
+_ROLLED = """
+    SELECT r.*,
+      CASE WHEN month(due_date) = 8 AND day(due_date) = 15 AND dayofweek(due_date + 1) = 0 THEN due_date + 2
+           WHEN month(due_date) = 8 AND day(due_date) = 15 THEN due_date + 1
+           WHEN dayofweek(due_date) = 0 THEN coalesce(c1.range_end + 1, due_date + 1)
+           WHEN c0.range_end IS NOT NULL THEN c0.range_end + 1
+           ELSE due_date END AS effective_date,
+      CASE WHEN month(due_date) = 8 AND day(due_date) = 15 AND dayofweek(due_date + 1) = 0 THEN 1
+           WHEN month(due_date) = 8 AND day(due_date) = 15 THEN 2
+           WHEN dayofweek(due_date) = 0 THEN 3
+           WHEN c0.range_end IS NOT NULL THEN 4
+           ELSE 5 END AS rule
+    FROM schedule_rows r
+    LEFT JOIN calendar c0 ON c0.holiday_date = r.due_date
+    LEFT JOIN calendar c1 ON c1.holiday_date = r.due_date + 1
+"""
+
+# Level payment: factor(x) = (1 - (1+i)^-x) / i, or x at a zero rate; cents rounded half up.
+_AMOUNTS = """
+    SELECT *,
+      CASE WHEN method = 'french' THEN floor(lvl * 100 + 0.5)
+           ELSE (2 * pc + n) // (2 * n) END AS pay_principal_c,
+      CASE WHEN method = 'french' THEN floor(lvl * fm * i * 100 + 0.5)
+           ELSE (2 * pc * m * r4 + CAST(n AS HUGEINT) * payments_per_year * 1000000) // (2 * CAST(n AS HUGEINT) * payments_per_year * 1000000) END AS interest_c,
+      CASE WHEN method = 'french' THEN floor(lvl * fm * 100 + 0.5)
+           ELSE (2 * pc * m + n) // (2 * n) END AS opening_c,
+      CASE WHEN method = 'french' THEN floor(lvl * fm1 * 100 + 0.5)
+           ELSE (2 * pc * (m - 1) + n) // (2 * n) END AS closing_c
+    FROM (
+      SELECT *,
+        CAST(principal AS DOUBLE) / (CASE WHEN i = 0 THEN n ELSE (1 - pow(1 + i, -n)) / i END) AS lvl,
+        CASE WHEN i = 0 THEN m ELSE (1 - pow(1 + i, -m)) / i END AS fm,
+        CASE WHEN i = 0 THEN m - 1 ELSE (1 - pow(1 + i, -(m - 1))) / i END AS fm1,
+        CAST(principal * 100 AS HUGEINT) AS pc,
+        CAST(annual_rate_pct * 10000 AS HUGEINT) AS r4
+      FROM rolled_rows)
+"""
+
+_SCHEDULE_CTES = f"""
+WITH schedulable AS ({_SCHEDULABLE}),
+calendar AS ({_CALENDAR}),
+schedule_rows AS ({_ROWS}),
+rolled_rows AS ({_ROLLED}),
+amounts AS ({_AMOUNTS}),
+portfolio AS (
+    SELECT contract_id, method, CAST(installment_no AS INTEGER) AS installment_no,
+           CAST(installment_no - 1 AS INTEGER) AS previous_no,
+           CAST(installments - installment_no AS INTEGER) AS remaining,
+           i AS periodic_rate, due_date, effective_date,
+           CAST(CASE WHEN method = 'french' THEN pay_principal_c ELSE pay_principal_c + interest_c END / 100 AS DECIMAL(16,2)) AS payment,
+           CAST(interest_c / 100 AS DECIMAL(16,2)) AS interest,
+           CAST(CASE WHEN method = 'french' THEN pay_principal_c - interest_c ELSE pay_principal_c END / 100 AS DECIMAL(16,2)) AS principal_paid,
+           CAST(opening_c / 100 AS DECIMAL(16,2)) AS opening_balance,
+           CAST(closing_c / 100 AS DECIMAL(16,2)) AS closing_balance
+    FROM amounts)
+"""
+
+_SCHEDULE_COLUMNS = (
+    "contract_id, installment_no, previous_no, remaining, periodic_rate, due_date, effective_date, "
+    "payment, interest, principal_paid, opening_balance, closing_balance"
+)
+
+PORTFOLIO_SCHEDULE = _SCHEDULE_CTES + "SELECT * FROM portfolio"
+FRENCH_SCHEDULE = _SCHEDULE_CTES + f"SELECT {_SCHEDULE_COLUMNS} FROM portfolio WHERE method = 'french'"
+GERMAN_SCHEDULE = _SCHEDULE_CTES + f"SELECT {_SCHEDULE_COLUMNS} FROM portfolio WHERE method = 'german'"
+
+CONTRACT_TOTALS = _SCHEDULE_CTES + """
+SELECT contract_id, method, min(due_date) AS first_due, max(due_date) AS maturity,
+       arg_max(effective_date, installment_no) AS last_effective,
+       CAST(sum(payment) AS DECIMAL(26,2)) AS total_payment,
+       CAST(sum(interest) AS DECIMAL(26,2)) AS total_interest,
+       CAST(sum(principal_paid) AS DECIMAL(26,2)) AS total_principal
+FROM portfolio GROUP BY contract_id, method
+"""
+
+HOLIDAY_SHIFT_REPORT = f"""
+WITH schedulable AS (
+    SELECT * , 0 AS i, 0 AS n FROM loan_contracts
+    WHERE first_installment <= installments AND payments_per_year IN (1, 2, 3, 4, 6, 12)),
+calendar AS ({_CALENDAR}),
+schedule_rows AS ({_ROWS}),
+rolled_rows AS ({_ROLLED})
+SELECT CAST(year(due_date) AS INTEGER) AS year, CAST(rule AS INTEGER) AS rule,
+       count(*) AS installments,
+       CAST(sum(effective_date - due_date) AS BIGINT) AS days_moved,
+       CAST(max(effective_date - due_date) AS INTEGER) AS max_days
+FROM rolled_rows GROUP BY 1, 2
+"""
+
+EXPAND_INSTALLMENTS = """
+SELECT contract_id, CAST(k AS INTEGER) AS installment_no, CAST(k - 1 AS INTEGER) AS previous_no,
+       CAST(installments - k AS INTEGER) AS remaining,
+       CAST(annual_rate_pct AS DOUBLE) / (100.0 * payments_per_year) AS periodic_rate
+FROM (SELECT *, unnest(generate_series(first_installment, installments)) AS k
+      FROM loan_contracts WHERE first_installment <= installments)
+"""
+
+DUE_DATES = """
+SELECT contract_id, CAST(k AS INTEGER) AS installment_no,
+       CAST(CASE WHEN start_date = last_day(start_date)
+                 THEN last_day(start_date + to_months(k * (12 // payments_per_year)))
+                 ELSE start_date + to_months(k * (12 // payments_per_year)) END AS DATE) AS due_date
+FROM (SELECT *, unnest(generate_series(first_installment, installments)) AS k
+      FROM loan_contracts
+      WHERE first_installment <= installments AND payments_per_year IN (1, 2, 3, 4, 6, 12))
+"""
+
+HOLIDAY_CALENDAR = f"""
+SELECT holiday_date, range_end, range_end + 1 AS resume_date, ranges FROM ({_CALENDAR})
+"""
+
+HOLIDAY_OVERLAPS = """
+SELECT a.holiday_id AS holiday_id_a, b.holiday_id AS holiday_id_b, a.year, a.month,
+       (a.day_start = b.day_start AND a.day_end = b.day_end) AS same_range,
+       CAST(least(a.day_end, b.day_end) - greatest(a.day_start, b.day_start) + 1 AS INTEGER) AS overlap_days
+FROM holidays a JOIN holidays b
+  ON a.year = b.year AND a.month = b.month AND a.holiday_id < b.holiday_id
+ AND a.day_start <= b.day_end AND b.day_start <= a.day_end
+ AND a.day_start <= a.day_end AND b.day_start <= b.day_end
+"""
+
+CONTRACT_CHECKS = """
+SELECT contract_id,
+  CASE WHEN principal IS NULL THEN 'principal_null'
+       WHEN annual_rate_pct IS NULL THEN 'rate_null'
+       WHEN payments_per_year IS NULL OR payments_per_year NOT IN (1, 2, 3, 4, 6, 12) THEN 'bad_frequency'
+       WHEN first_installment > installments THEN 'starts_after_end' END AS reason
+FROM loan_contracts
+WHERE principal IS NULL OR annual_rate_pct IS NULL
+   OR payments_per_year IS NULL OR payments_per_year NOT IN (1, 2, 3, 4, 6, 12)
+   OR first_installment > installments
+"""
+
+MATURITY_PROFILE = """
+SELECT CAST(year(CASE WHEN start_date = last_day(start_date)
+                 THEN last_day(start_date + to_months(installments * (12 // payments_per_year)))
+                 ELSE start_date + to_months(installments * (12 // payments_per_year)) END) AS INTEGER) AS maturity_year,
+       method, count(*) AS contracts, CAST(sum(principal) AS DECIMAL(26,2)) AS principal,
+       avg(CAST(annual_rate_pct AS DOUBLE)) AS avg_rate
+FROM loan_contracts
+WHERE principal IS NOT NULL AND annual_rate_pct IS NOT NULL
+  AND payments_per_year IN (1, 2, 3, 4, 6, 12) AND first_installment <= installments
+  AND method IN ('french', 'german')
+GROUP BY 1, 2
+"""
+
+MERGE_UPDATE = """
+WITH latest AS (
+    SELECT contract_id, arg_max(annual_rate_pct, (recorded_at, revision_id)) AS new_rate
+    FROM rate_revisions WHERE annual_rate_pct IS NOT NULL GROUP BY contract_id)
+SELECT c.contract_id, c.start_date, c.installments, c.payments_per_year, c.principal,
+       CASE WHEN l.contract_id IS NOT NULL AND c.annual_rate_pct IS DISTINCT FROM l.new_rate
+            THEN l.new_rate ELSE c.annual_rate_pct END AS annual_rate_pct,
+       c.first_installment, c.method, c.asset_id, c.created_at
+FROM loan_contracts c LEFT JOIN latest l USING (contract_id)
+"""
+
+SHARE_RESIDUALS = """
+SELECT group_id, CAST(100 - sum(share) AS DECIMAL(21,2)) AS residual,
+       count(*) AS members, count(*) FILTER (WHERE share IS NULL) AS null_shares
+FROM expense_shares GROUP BY group_id
+"""
+
+ADJUSTMENT_TARGETS = """
+WITH picked AS (
+    SELECT * FROM expense_shares
+    WHERE group_id IN (SELECT group_id FROM expense_headers WHERE expense_no IS NOT NULL)),
+ranked AS (
+    SELECT *, row_number() OVER (PARTITION BY group_id ORDER BY coalesce(share, 0), member_id, share_id) AS rn,
+           CAST(100 - sum(share) OVER (PARTITION BY group_id) AS DECIMAL(21,2)) AS residual
+    FROM picked)
+SELECT group_id, share_id, member_id, share, residual FROM ranked WHERE rn = 1
+"""
+
+REBALANCE_SHARES = f"""
+WITH targets AS ({ADJUSTMENT_TARGETS})
+SELECT s.share_id, s.group_id, s.member_id,
+       CASE WHEN t.residual IS NOT NULL AND t.residual <> 0
+            THEN CAST(coalesce(s.share, 0) + t.residual AS DECIMAL(9,2)) ELSE s.share END AS share,
+       CASE WHEN t.residual IS NOT NULL AND t.residual <> 0 THEN s.version + 1 ELSE s.version END AS version,
+       s.deleted, s.deleted_by, s.deleted_at
+FROM expense_shares s LEFT JOIN targets t ON t.share_id = s.share_id
+"""
+
+UNBALANCED_GROUPS_REPORT = f"""
+SELECT r.group_id, h.expense_no, h.concept, h.issued_on, r.residual, r.members, r.null_shares
+FROM ({SHARE_RESIDUALS}) r LEFT JOIN expense_headers h USING (group_id)
+WHERE r.residual IS NULL OR r.residual <> 0
+"""
+
+SOFT_DELETE = """
+SELECT asset_id,
+       CASE WHEN (asset_kind = 'nave' OR asset_id = 100000001) AND deleted = 0 THEN 1 ELSE deleted END AS deleted,
+       CASE WHEN (asset_kind = 'nave' OR asset_id = 100000001) AND deleted = 0 THEN 'cascade_run_1' ELSE deleted_by END AS deleted_by,
+       CASE WHEN (asset_kind = 'nave' OR asset_id = 100000001) AND deleted = 0
+            THEN TIMESTAMP '2027-01-01 00:00:00' ELSE deleted_at END AS deleted_at
+FROM assets
+"""
+
+RESTORE = """
+SELECT asset_id,
+       CASE WHEN deleted = 1 THEN 0 ELSE deleted END AS deleted,
+       CASE WHEN deleted = 1 THEN 'restore_run_1' ELSE deleted_by END AS deleted_by,
+       CASE WHEN deleted = 1 THEN TIMESTAMP '2027-01-01 00:00:00' ELSE deleted_at END AS deleted_at
+FROM assets
+"""
+
+DELETION_AUDIT_SUMMARY = " UNION ALL ".join(
+    f"""
+SELECT '{t}' AS table_name, deleted_by,
+       count(*) FILTER (WHERE deleted = 1) AS deleted_rows,
+       count(*) FILTER (WHERE deleted = 0 AND deleted_by IS NOT NULL) AS restored_rows,
+       count(*) FILTER (WHERE deleted = 0 AND deleted_by IS NULL) AS live_rows,
+       max(deleted_at) FILTER (WHERE deleted = 1) AS last_deleted_at
+FROM {t} GROUP BY deleted_by"""
+    for t in ("assets", "asset_units", "commercial_info", "tag_history", "expense_shares")
+)
+
+# Text feed: trim, then accept only the exact formats; the first bad field names the error.
+_PARSED_FEED = """
+    SELECT feed_row_id, received_at,
+      CASE WHEN regexp_matches(cr, '^[0-9]+$') THEN TRY_CAST(cr AS BIGINT) END AS contract_id,
+      CASE WHEN regexp_matches(sd, '^[0-9]{2}/[0-9]{2}/[0-9]{2}$')
+           THEN TRY_CAST(try_strptime(substr(sd, 1, 6) ||
+                CAST(CASE WHEN CAST(substr(sd, 7, 2) AS INTEGER) < 50 THEN 2000 ELSE 1900 END
+                     + CAST(substr(sd, 7, 2) AS INTEGER) AS VARCHAR), '%d/%m/%Y') AS DATE) END AS start_date,
+      CASE WHEN regexp_matches(ni, '^[0-9]+$') THEN TRY_CAST(ni AS INTEGER) END AS installments,
+      CASE WHEN regexp_matches(pp, '^[0-9]+$') THEN TRY_CAST(pp AS INTEGER) END AS payments_per_year,
+      CASE WHEN regexp_matches(pr, '^[0-9]+(,[0-9]{1,2})?$') THEN TRY_CAST(replace(pr, ',', '.') AS DECIMAL(16,2)) END AS principal,
+      CASE WHEN regexp_matches(ra, '^[0-9]+(,[0-9]{1,4})?$') THEN TRY_CAST(replace(ra, ',', '.') AS DECIMAL(9,4)) END AS annual_rate_pct,
+      CASE WHEN regexp_matches(fi, '^[0-9]+$') THEN TRY_CAST(fi AS INTEGER) END AS first_installment,
+      CASE WHEN lower(me) IN ('french', 'german') THEN lower(me) END AS method
+    FROM (
+      SELECT feed_row_id, received_at,
+        nullif(regexp_replace(contract_ref, '^\\s+|\\s+$', '', 'g'), '') AS cr,
+        nullif(regexp_replace(start_date, '^\\s+|\\s+$', '', 'g'), '') AS sd,
+        nullif(regexp_replace(installments, '^\\s+|\\s+$', '', 'g'), '') AS ni,
+        nullif(regexp_replace(payments_per_year, '^\\s+|\\s+$', '', 'g'), '') AS pp,
+        nullif(regexp_replace(principal, '^\\s+|\\s+$', '', 'g'), '') AS pr,
+        nullif(regexp_replace(annual_rate, '^\\s+|\\s+$', '', 'g'), '') AS ra,
+        nullif(regexp_replace(first_installment, '^\\s+|\\s+$', '', 'g'), '') AS fi,
+        nullif(regexp_replace(method, '^\\s+|\\s+$', '', 'g'), '') AS me
+      FROM (SELECT DISTINCT ON (feed_row_id) * FROM contract_feed))
+"""
+
+_WITH_ERROR = f"""
+    SELECT *,
+      CASE WHEN contract_id IS NULL THEN 'contract_ref'
+           WHEN start_date IS NULL THEN 'start_date'
+           WHEN installments IS NULL THEN 'installments'
+           WHEN payments_per_year IS NULL THEN 'payments_per_year'
+           WHEN principal IS NULL THEN 'principal'
+           WHEN annual_rate_pct IS NULL THEN 'annual_rate'
+           WHEN first_installment IS NULL THEN 'first_installment'
+           WHEN method IS NULL THEN 'method' END AS error
+    FROM ({_PARSED_FEED})
+"""
+
+PARSE_CONTRACT_TEXT = f"""
+SELECT feed_row_id, contract_id, start_date, installments, payments_per_year, principal,
+       annual_rate_pct, first_installment, method, error FROM ({_WITH_ERROR})
+"""
+
+CONTRACT_INTAKE = f"""
+SELECT contract_id, start_date, installments, payments_per_year, principal, annual_rate_pct,
+       first_installment, method, feed_row_id
+FROM (SELECT *, row_number() OVER (PARTITION BY contract_id ORDER BY received_at DESC, feed_row_id DESC) AS rn
+      FROM ({_WITH_ERROR}) WHERE error IS NULL)
+WHERE rn = 1
+"""
+
+FEED_REDELIVERIES = f"""
+SELECT contract_id, count(*) AS deliveries, min(received_at) AS first_received,
+       max(received_at) AS last_received,
+       count(DISTINCT (start_date, installments, payments_per_year, principal, annual_rate_pct,
+                       first_installment, method)) > 1 AS differs
+FROM ({_WITH_ERROR}) WHERE error IS NULL
+GROUP BY contract_id HAVING count(*) >= 2
+"""
+
+QUERIES: dict[str, str] = {
+    "portfolio_schedule": PORTFOLIO_SCHEDULE,
+    "french_schedule": FRENCH_SCHEDULE,
+    "german_schedule": GERMAN_SCHEDULE,
+    "contract_totals": CONTRACT_TOTALS,
+    "holiday_shift_report": HOLIDAY_SHIFT_REPORT,
+    "expand_installments": EXPAND_INSTALLMENTS,
+    "due_dates": DUE_DATES,
+    "holiday_calendar": HOLIDAY_CALENDAR,
+    "holiday_overlaps": HOLIDAY_OVERLAPS,
+    "contract_checks": CONTRACT_CHECKS,
+    "maturity_profile": MATURITY_PROFILE,
+    "merge_update": MERGE_UPDATE,
+    "share_residuals": SHARE_RESIDUALS,
+    "adjustment_targets": ADJUSTMENT_TARGETS,
+    "rebalance_shares": REBALANCE_SHARES,
+    "unbalanced_groups_report": UNBALANCED_GROUPS_REPORT,
+    "soft_delete": SOFT_DELETE,
+    "restore": RESTORE,
+    "deletion_audit_summary": DELETION_AUDIT_SUMMARY,
+    "parse_contract_text": PARSE_CONTRACT_TEXT,
+    "contract_intake": CONTRACT_INTAKE,
+    "feed_redeliveries": FEED_REDELIVERIES,
+}
+
+# Columns that identify a row of each query's result.
+KEYS: dict[str, list[str]] = {
+    "portfolio_schedule": ["contract_id", "installment_no"],
+    "french_schedule": ["contract_id", "installment_no"],
+    "german_schedule": ["contract_id", "installment_no"],
+    "contract_totals": ["contract_id"],
+    "holiday_shift_report": ["year", "rule"],
+    "expand_installments": ["contract_id", "installment_no"],
+    "due_dates": ["contract_id", "installment_no"],
+    "holiday_calendar": ["holiday_date"],
+    "holiday_overlaps": ["holiday_id_a", "holiday_id_b"],
+    "contract_checks": ["contract_id"],
+    "maturity_profile": ["maturity_year", "method"],
+    "merge_update": ["contract_id"],
+    "share_residuals": ["group_id"],
+    "adjustment_targets": ["group_id"],
+    "rebalance_shares": ["share_id"],
+    "unbalanced_groups_report": ["group_id"],
+    "soft_delete": ["asset_id"],
+    "restore": ["asset_id"],
+    "deletion_audit_summary": ["table_name", "deleted_by"],
+    "parse_contract_text": ["feed_row_id"],
+    "contract_intake": ["contract_id"],
+    "feed_redeliveries": ["contract_id"],
+}
