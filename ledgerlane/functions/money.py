@@ -41,14 +41,16 @@ def wide(col: Column) -> Column:
     return col.cast(WIDE_INT)
 
 
-def exact_round_div(num: Column, den: Column) -> Column:
+def exact_round_div(num: Column, den: Column, widen: bool = True) -> Column:
     """round(num / den) on integers, halves away from zero, with no float step.
 
-    ``den`` must be positive.  Both sides are widened to ``DECIMAL(38,0)``;
-    the quotient comes back as a bigint.
+    ``den`` must be positive.  With ``widen`` both sides are widened to
+    ``DECIMAL(38,0)`` so products cannot overflow; without it they stay
+    longs, which is much faster when the caller knows the values fit.  The
+    quotient comes back as a bigint.
     """
-    n = wide(num)
-    d = wide(den)
-    two = F.lit(2).cast(WIDE_INT)
+    n = wide(num) if widen else num.cast("bigint")
+    d = wide(den) if widen else den.cast("bigint")
+    two = F.lit(2).cast(WIDE_INT) if widen else F.lit(2).cast("bigint")
     q = F.call_function("div", F.abs(n) * two + d, d * two)
     return F.when(n < 0, -q).otherwise(q)

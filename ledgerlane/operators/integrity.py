@@ -15,7 +15,8 @@ from functools import reduce
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .constraints import CHECK, FOREIGN, PRIMARY, UNIQUE, Constraint, by_name, edge_of
+from ..sources.storage import ensure_checkpoint_dir
+from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, by_name, edge_of, excluding
 
 Tables = dict[str, DataFrame]
 
@@ -148,7 +149,9 @@ def constraint_report(
     spark = next(iter(tables.values())).sparkSession
     cmap = by_name(constraints)
     refs = {cmap[n].ref for n in names if cmap[n].kind == FOREIGN and cmap[n].ref in cmap}
-    counts = violation_counts(tables, constraints, set(names) | refs)
+    # One small row per constraint; materialised once because it is read twice.
+    ensure_checkpoint_dir(spark)
+    counts = violation_counts(tables, constraints, set(names) | refs).checkpoint()
     meta = spark.createDataFrame(
         [
             (
@@ -189,8 +192,6 @@ def validate_tables(
 
     ``exclude`` is a table-name glob whose constraints are skipped.
     """
-    from .constraints import excluding
-
     chosen = [c.name for c in excluding(constraints, exclude) if c.enabled and c.table in tables]
     report = constraint_report(tables, constraints, chosen)
     if strict:

@@ -170,43 +170,85 @@ def annuity_terms(rows: DataFrame) -> DataFrame:
     )
 
 
-def _french_amounts() -> dict[str, Column]:
+def _with_factors(rows: DataFrame) -> DataFrame:
+    """Level payment and the two annuity factors a row needs, computed once.
+
+    Kept as their own projection so the amounts below reuse them instead of
+    re-evaluating the powers per amount.  Only level-payment rows need them.
+    """
     i = F.col("periodic_rate")
     n = _n() - _k0() + 1
     m = F.col("remaining") + 1
-    level = F.col("principal").cast("double") / annuity_factor(i, n)
-    balance = level * annuity_factor(i, m)
-    next_balance = level * annuity_factor(i, m - 1)
+    is_french = F.col("method") == F.lit("french")
+    return rows.withColumns(
+        {
+            "_level": F.when(is_french, F.col("principal").cast("double") / annuity_factor(i, n)),
+            "_f_open": F.when(is_french, annuity_factor(i, m)),
+            "_f_close": F.when(is_french, annuity_factor(i, m - 1)),
+        }
+    )
+
+
+def _french_amounts() -> dict[str, Column]:
+    i = F.col("periodic_rate")
+    level = F.col("_level")
     payment = round_cents(level * 100)
-    interest = round_cents(balance * i * 100)
+    interest = round_cents(level * F.col("_f_open") * i * 100)
     return {
         "payment": payment,
         "interest": interest,
         "principal_paid": payment - interest,
-        "opening_balance": round_cents(balance * 100),
-        "closing_balance": round_cents(next_balance * 100),
+        "opening_balance": round_cents(level * F.col("_f_open") * 100),
+        "closing_balance": round_cents(level * F.col("_f_close") * 100),
     }
 
 
-def _german_amounts() -> dict[str, Column]:
+def _german_cents(wide_ints: bool) -> dict[str, Column]:
     # B = P * m / n with m = remaining + 1; interest = B * rate / (100 * ppy).
     # Rate has four decimals, so rate * 10^4 is an integer and everything
     # below is a ratio of integers rounded once.
     n = _n() - _k0() + 1
     m = F.col("remaining") + 1
-    cents = to_cents(F.col("principal"))
-    rate_e4 = wide(F.col("annual_rate_pct") * F.lit(10000))
-    principal_paid = exact_round_div(cents, n)
-    interest = exact_round_div(cents * wide(m) * rate_e4, wide(n) * wide(_ppy()) * F.lit(1000000))
+    if wide_ints:
+        cents = to_cents(F.col("principal"))
+        rate_e4 = wide(F.col("annual_rate_pct") * F.lit(10000))
+        cast = wide
+    else:
+        cents = (F.col("principal") * F.lit(100)).cast("bigint")
+        rate_e4 = (F.col("annual_rate_pct") * F.lit(10000)).cast("bigint")
+
+        def cast(c):
+            return c.cast("bigint")
+
+    principal_paid = exact_round_div(cents, n, wide_ints)
+    interest = exact_round_div(
+        cents * cast(m) * rate_e4, cast(n) * cast(_ppy()) * F.lit(1000000), wide_ints
+    )
     return {
         "payment": principal_paid + interest,
         "interest": interest,
         "principal_paid": principal_paid,
-        "opening_balance": exact_round_div(cents * wide(m), n),
-        "closing_balance": exact_round_div(cents * wide(m - 1), n),
+        "opening_balance": exact_round_div(cents * cast(m), n, wide_ints),
+        "closing_balance": exact_round_div(cents * cast(m - 1), n, wide_ints),
     }
 
 
+# Below this bound every German product fits a long with room for the rounding terms.
+_LONG_SAFE = 2.0**61
+
+
+def _german_amounts() -> dict[str, Column]:
+    """Exact constant-principal cents: long arithmetic when the products fit, else DECIMAL(38,0)."""
+    bound = (
+        F.abs(F.col("principal").cast("double")) * 100
+        * F.col("installments").cast("double")
+        * (F.abs(F.col("annual_rate_pct").cast("double")) * 10000 + 1)
+    )
+    fits = bound < F.lit(_LONG_SAFE)
+    fast, slow = _german_cents(False), _german_cents(True)
+    return {k: F.when(fits, fast[k]).otherwise(slow[k].cast("bigint")) for k in fast}
+
+
 def amortization_schedule(
     contracts: DataFrame,
     holidays: DataFrame,
@@ -221,7 +263,7 @@ def amortization_schedule(
     projection; the output keeps the contracts' partitioning.
     """
     valid = contracts.filter(schedulable(contracts) & F.col("method").isin(*METHODS))
-    rows = roll_due_dates(due_dates(expand_installments(valid, until, since)), holidays, rules)
+    rows = _with_factors(roll_due_dates(due_dates(expand_installments(valid, until, since)), holidays, rules))
     french = _french_amounts()
     german = _german_amounts()
     is_french = F.col("method") == F.lit("french")
@@ -380,53 +422,57 @@ def _ledger_batches(batches):
     """Carry balances forward for every contract of an Arrow batch at once.
 
     The loop runs over installment steps; each step is one vectorised
-    operation over the contracts still running.  Interest is an exact
-    rounded integer ratio: opening * rate_e4 / (10^6 * payments_per_year).
+    operation over the contracts still running, writing straight into
+    preallocated output columns.  Interest is an exact rounded integer
+    ratio: opening * rate_e4 / (10^6 * payments_per_year).
     """
     for pdf in batches:
         if pdf.empty:
             continue
         ids = pdf["contract_id"].to_numpy(np.int64)
         k0 = pdf["first_installment"].to_numpy(np.int64)
-        last = pdf["installments"].to_numpy(np.int64)
         pay = pdf["payment_c"].to_numpy(np.int64)
         rate = pdf["rate_e4"].to_numpy(np.int64)
         den = pdf["payments_per_year"].to_numpy(np.int64) * 1_000_000
         balance = pdf["principal_c"].to_numpy(np.int64)
+        steps = (pdf["installments"].to_numpy(np.int64) - k0 + 1).clip(min=0)
         # Products beyond 2^62 fall back to Python integers, which are exact.
-        if np.any(np.abs(balance).astype(float) * np.abs(rate).astype(float) * 2 > 2.0**62):
-            balance = balance.astype(object)
-            rate = rate.astype(object)
-            den = den.astype(object)
-        steps = (last - k0 + 1).astype(np.int64)
-        parts = []
-        for t in range(int(steps.max())):
-            live = steps > t
-            if not live.all():
-                ids, k0, last, pay, rate, den, balance, steps = (
-                    a[live] for a in (ids, k0, last, pay, rate, den, balance, steps)
-                )
-            num = balance * rate
-            q = (2 * np.abs(num) + den) // (2 * den)
+        exact = np.any(np.abs(balance).astype(float) * np.abs(rate).astype(float) * 4 > 2.0**62)
+        if exact:
+            balance, rate, den, pay = (a.astype(object) for a in (balance, rate, den, pay))
+        total = int(steps.sum())
+        offsets = np.concatenate(([0], np.cumsum(steps)[:-1]))
+        out_open = np.empty(total, dtype=np.int64)
+        out_interest = np.empty(total, dtype=np.int64)
+        order = np.argsort(-steps, kind="stable")
+        live_count = len(order)
+        for t in range(int(steps.max()) if len(steps) else 0):
+            while live_count and steps[order[live_count - 1]] <= t:
+                live_count -= 1
+            live = order[:live_count]
+            b = balance[live]
+            num = b * rate[live]
+            q = (2 * np.abs(num) + den[live]) // (2 * den[live])
             interest = np.where(num < 0, -q, q)
-            principal = pay - interest
-            closing = balance - principal
-            parts.append(
-                pd.DataFrame(
-                    {
-                        "contract_id": ids,
-                        "installment_no": (k0 + t).astype(np.int32),
-                        "payment_c": pay,
-                        "opening_c": balance.astype(np.int64),
-                        "interest_c": interest.astype(np.int64),
-                        "principal_c": principal.astype(np.int64),
-                        "closing_c": closing.astype(np.int64),
-                    }
-                )
-            )
-            balance = closing
-        if parts:
-            yield pd.concat(parts, ignore_index=True)
+            pos = offsets[live] + t
+            out_open[pos] = b.astype(np.int64)
+            out_interest[pos] = interest.astype(np.int64)
+            balance[live] = b - (pay[live] - interest)
+        row_contract = np.repeat(np.arange(len(ids)), steps)
+        local_step = np.arange(total) - np.repeat(offsets, steps)
+        payment = np.repeat(pay.astype(np.int64), steps)
+        principal = payment - out_interest
+        yield pd.DataFrame(
+            {
+                "contract_id": ids[row_contract],
+                "installment_no": (k0[row_contract] + local_step).astype(np.int32),
+                "payment_c": payment,
+                "opening_c": out_open,
+                "interest_c": out_interest,
+                "principal_c": principal,
+                "closing_c": out_open - principal,
+            }
+        )
 
 
 def roll_forward(contracts: DataFrame) -> DataFrame:

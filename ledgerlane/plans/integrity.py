@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import integrity
 from ..operators.constraints import FOREIGN, Constraint, by_name, from_catalog
-from ..sources.storage import new_output_dir, publish_table, publish_tables
+from ..sources.storage import ensure_checkpoint_dir, new_output_dir, publish_table, publish_tables
 from ..sources.tables import CATALOG_TABLE, CONSTRAINED_TABLES, read_table, read_tables
 
 
@@ -177,7 +177,9 @@ def table_bulk_load_job(
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split every table into clean rows and quarantined rows with the constraints they break."""
     tables, cons, _ = _load(spark, source_dir)
-    bad = integrity.quarantine_rows(tables, cons)
+    ensure_checkpoint_dir(spark)
+    # Quarantined rows are few; materialise them once for all the table splits.
+    bad = integrity.quarantine_rows(tables, cons).checkpoint()
     out = {}
     for name, df in tables.items():
         ids = bad.filter(F.col("table_name") == name).select(F.col("row_id").alias("__rid"), "constraints")
