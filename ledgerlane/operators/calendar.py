@@ -142,18 +142,22 @@ def roll_due_dates(
     The rolled date is not checked again.  The calendar is broadcast after
     a size check; the schedule rows are never shuffled.
     """
-    calendar = broadcast_if_small(holiday_calendar(holidays, rules).select("holiday_date", "resume_date"))
-    on_day = calendar.select(
-        F.col("holiday_date").alias("_hd0"), F.col("resume_date").alias("_resume_same_day")
-    )
-    next_day = calendar.select(
-        F.col("holiday_date").alias("_hd1"), F.col("resume_date").alias("_resume_next_day")
+    calendar = holiday_calendar(holidays, rules).select("holiday_date", "resume_date")
+    # One lookup row per day: where payments resume if the day itself is a
+    # holiday, and if the next day is.  One broadcast, one probe per row.
+    none = F.lit(None).cast("date")
+    lookup = broadcast_if_small(
+        calendar.select(F.col("holiday_date").alias("_day"), F.col("resume_date").alias("_same"), none.alias("_next"))
+        .unionByName(
+            calendar.select(
+                F.date_sub("holiday_date", 1).alias("_day"), none.alias("_same"), F.col("resume_date").alias("_next")
+            )
+        )
+        .groupBy("_day")
+        .agg(F.max("_same").alias("_resume_same_day"), F.max("_next").alias("_resume_next_day"))
     )
     d = F.col(due_col)
-    with_lookups = (
-        rows.join(on_day, d == F.col("_hd0"), "left")
-        .join(next_day, F.date_add(d, 1) == F.col("_hd1"), "left")
-    )
+    with_lookups = rows.join(lookup, d == F.col("_day"), "left")
     fixed_month, fixed_day = rules.fixed_holiday
     is_fixed = (F.month(d) == fixed_month) & (F.dayofmonth(d) == fixed_day)
     next_is_rest = is_weekday(F.date_add(d, 1), rules.rest_day)
@@ -173,5 +177,5 @@ def roll_due_dates(
         .otherwise(d)
     )
     return with_lookups.withColumns({"effective_date": effective, "rule": rule.cast("int")}).drop(
-        "_hd0", "_hd1", "_resume_same_day", "_resume_next_day"
+        "_day", "_resume_same_day", "_resume_next_day"
     )
