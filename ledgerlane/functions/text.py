@@ -23,14 +23,18 @@ def parse_digits(text: Column, type_name: str) -> Column:
     return F.when(t.rlike(r"^[0-9]+$"), t.try_cast(type_name))
 
 
-def parse_decimal_comma(text: Column, scale: int, type_name: str) -> Column:
-    """Digits with at most one decimal comma and ``scale`` decimals, exactly.
+def parse_decimal_comma(text: Column, scale: int, type_name: str, decimal_sep: str = ",") -> Column:
+    """Digits with at most one decimal separator and ``scale`` decimals, exactly.
 
-    Thousands separators, dots and signs are rejected.
+    Thousands separators, other punctuation and signs are rejected.
     """
+    if len(decimal_sep) != 1 or decimal_sep.isdigit():
+        raise ValueError(f"decimal separator must be one non-digit character, not {decimal_sep!r}")
     t = clean(text)
-    pattern = rf"^[0-9]+(,[0-9]{{1,{scale}}})?$"
-    return F.when(t.rlike(pattern), F.regexp_replace(t, ",", ".").try_cast(type_name))
+    sep = "\\" + decimal_sep if decimal_sep in ".^$*+?()[]{}|\\" else decimal_sep
+    pattern = rf"^[0-9]+({sep}[0-9]{{1,{scale}}})?$"
+    plain = t if decimal_sep == "." else F.translate(t, decimal_sep, ".")
+    return F.when(t.rlike(pattern), plain.try_cast(type_name))
 
 
 def parse_short_date(text: Column, pivot: int = 50) -> Column:

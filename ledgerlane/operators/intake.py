@@ -45,7 +45,7 @@ TYPED_COLUMNS = [typed for _, typed in FIELDS]
 CONTRACT_OUTPUT = TYPED_COLUMNS + ["feed_row_id"]
 
 
-def parse_contract_text(raw: DataFrame, century_pivot: int = 50) -> DataFrame:
+def parse_contract_text(raw: DataFrame, century_pivot: int = 50, decimal_sep: str = ",") -> DataFrame:
     """Typed columns plus ``error``, the first field that failed to parse.
 
     Rows keep ``feed_row_id`` and ``received_at``; exact copies are not
@@ -56,8 +56,8 @@ def parse_contract_text(raw: DataFrame, century_pivot: int = 50) -> DataFrame:
         "start_date": parse_short_date(F.col("start_date"), century_pivot),
         "installments": parse_digits(F.col("installments"), "int"),
         "payments_per_year": parse_digits(F.col("payments_per_year"), "int"),
-        "principal": parse_decimal_comma(F.col("principal"), 2, "decimal(16,2)"),
-        "annual_rate_pct": parse_decimal_comma(F.col("annual_rate"), 4, "decimal(9,4)"),
+        "principal": parse_decimal_comma(F.col("principal"), 2, "decimal(16,2)", decimal_sep),
+        "annual_rate_pct": parse_decimal_comma(F.col("annual_rate"), 4, "decimal(9,4)", decimal_sep),
         "first_installment": parse_digits(F.col("first_installment"), "int"),
         "method": parse_choice(F.col("method"), ("french", "german")),
     }
