@@ -255,9 +255,13 @@ def amortization_schedule(
     rules: CalendarRules = CalendarRules(),
     until: str | None = None,
     since: str | None = None,
+    in_cents: bool = False,
 ) -> DataFrame:
     """Schedule of every schedulable French or German contract, by its own method.
 
+    With ``in_cents`` the five amounts come as exact bigint cents (columns
+    suffixed ``_c``) for reports that aggregate them before converting.
+
     Columns are ``SCHEDULE_SCHEMA``.  One scan of the contracts, one
     explode, two broadcast lookups into the holiday calendar and one
     projection; the output keeps the contracts' partitioning.
@@ -267,10 +271,11 @@ def amortization_schedule(
     french = _french_amounts()
     german = _german_amounts()
     is_french = F.col("method") == F.lit("french")
-    amounts = {
-        name: cents_to_money(F.when(is_french, french[name]).otherwise(german[name]))
-        for name in ("payment", "interest", "principal_paid", "opening_balance", "closing_balance")
-    }
+    names = ("payment", "interest", "principal_paid", "opening_balance", "closing_balance")
+    if in_cents:
+        amounts = {f"{name}_c": F.when(is_french, french[name]).otherwise(german[name]) for name in names}
+    else:
+        amounts = {name: cents_to_money(F.when(is_french, french[name]).otherwise(german[name])) for name in names}
     out = rows.withColumns(amounts)
     return out.select(
         "contract_id",

@@ -11,6 +11,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.money import cents_to_money
 from ..operators import calendar, loans
 from ..sources.tables import read_table
 
@@ -27,6 +28,15 @@ def _spread(spark: SparkSession, source_dir: str) -> DataFrame:
     return loans.spread_contracts(_contracts(spark, source_dir))
 
 
+def _schedule_cents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The portfolio schedule with exact bigint cents, for reports that sum amounts."""
+    return loans.amortization_schedule(_spread(spark, source_dir), _holidays(spark, source_dir), in_cents=True)
+
+
+def _money_sum(col: str, precision: int = 26):
+    return cents_to_money(F.sum(col), precision)
+
+
 def holiday_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each holiday date outside August with the day payments resume."""
     return calendar.holiday_calendar(_holidays(spark, source_dir))
@@ -93,10 +103,10 @@ def roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
 def schedule_principal_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far rounded principal repayments miss the amount financed, per contract."""
     contracts = _spread(spark, source_dir)
-    sched = loans.amortization_schedule(contracts, _holidays(spark, source_dir))
+    sched = loans.amortization_schedule(contracts, _holidays(spark, source_dir), in_cents=True)
     totals = sched.groupBy("contract_id", "method").agg(
         F.count(F.lit(1)).alias("installments_generated"),
-        F.sum("principal_paid").cast("decimal(26,2)").alias("principal_paid_total"),
+        _money_sum("principal_paid_c").alias("principal_paid_total"),
     )
     return totals.join(contracts.select("contract_id", "principal"), "contract_id").select(
         "contract_id",
@@ -110,14 +120,14 @@ def schedule_principal_drift(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def contract_totals(spark: SparkSession, source_dir: str) -> DataFrame:
     """Lifetime totals and key dates per scheduled contract."""
-    sched = portfolio_schedule(spark, source_dir)
+    sched = _schedule_cents(spark, source_dir)
     return sched.groupBy("contract_id", "method").agg(
         F.min("due_date").alias("first_due"),
         F.max("due_date").alias("maturity"),
         F.max_by("effective_date", "installment_no").alias("last_effective"),
-        F.sum("payment").cast("decimal(26,2)").alias("total_payment"),
-        F.sum("interest").cast("decimal(26,2)").alias("total_interest"),
-        F.sum("principal_paid").cast("decimal(26,2)").alias("total_principal"),
+        _money_sum("payment_c").alias("total_payment"),
+        _money_sum("interest_c").alias("total_interest"),
+        _money_sum("principal_paid_c").alias("total_principal"),
     )
 
 
@@ -128,21 +138,19 @@ def monthly_cash_flow(spark: SparkSession, source_dir: str) -> DataFrame:
     (task, month) is shuffled.  Distinct contracts per month are counted
     exactly by first reducing to (month, contract) pairs.
     """
-    sched = portfolio_schedule(spark, source_dir).withColumn(
-        "month", F.trunc("effective_date", "month")
-    )
+    sched = _schedule_cents(spark, source_dir).withColumn("month", F.trunc("effective_date", "month"))
     per_contract = sched.groupBy("month", "contract_id").agg(
         F.count(F.lit(1)).alias("n"),
-        F.sum("payment").alias("payment"),
-        F.sum("interest").alias("interest"),
-        F.sum("principal_paid").alias("principal_paid"),
+        F.sum("payment_c").alias("payment_c"),
+        F.sum("interest_c").alias("interest_c"),
+        F.sum("principal_paid_c").alias("principal_paid_c"),
     )
     return per_contract.groupBy("month").agg(
         F.sum("n").cast("long").alias("installments"),
         F.count(F.lit(1)).cast("long").alias("contracts"),
-        F.sum("payment").cast("decimal(26,2)").alias("payment"),
-        F.sum("interest").cast("decimal(26,2)").alias("interest"),
-        F.sum("principal_paid").cast("decimal(26,2)").alias("principal_paid"),
+        _money_sum("payment_c").alias("payment"),
+        _money_sum("interest_c").alias("interest"),
+        _money_sum("principal_paid_c").alias("principal_paid"),
     )
 
 
@@ -151,22 +159,21 @@ AS_OF = dt.date(2026, 12, 31)
 
 def outstanding_balance_at_date(spark: SparkSession, source_dir: str, as_of: dt.date = AS_OF) -> DataFrame:
     """Outstanding principal of each contract on a reporting date."""
-    sched = portfolio_schedule(spark, source_dir)
+    sched = _schedule_cents(spark, source_dir)
     paid = F.col("effective_date") <= F.lit(as_of)
     agg = sched.groupBy("contract_id").agg(
         F.max(F.when(paid, F.col("installment_no"))).alias("last_paid_no"),
         F.count_if(paid).alias("paid_installments"),
-        F.max_by("closing_balance", F.when(paid, F.col("installment_no"))).alias("_closing"),
-        F.min_by("opening_balance", "installment_no").alias("_opening"),
+        F.max_by("closing_balance_c", F.when(paid, F.col("installment_no"))).alias("_closing"),
+        F.min_by("opening_balance_c", "installment_no").alias("_opening"),
     )
     return agg.select(
         "contract_id",
         F.col("last_paid_no").cast("int"),
         F.col("paid_installments").cast("long"),
-        F.when(F.col("last_paid_no").isNull(), F.col("_opening"))
-        .otherwise(F.col("_closing"))
-        .cast("decimal(16,2)")
-        .alias("outstanding"),
+        cents_to_money(
+            F.when(F.col("last_paid_no").isNull(), F.col("_opening")).otherwise(F.col("_closing"))
+        ).alias("outstanding"),
     )
 
 
@@ -183,12 +190,12 @@ def holiday_shift_report(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def interest_by_year(spark: SparkSession, source_dir: str) -> DataFrame:
     """Interest and principal per contract and calendar year of payment."""
-    sched = portfolio_schedule(spark, source_dir)
+    sched = _schedule_cents(spark, source_dir)
     return sched.groupBy("contract_id", F.year("effective_date").alias("year")).agg(
         F.count(F.lit(1)).alias("installments"),
-        F.sum("interest").cast("decimal(26,2)").alias("interest"),
-        F.sum("principal_paid").cast("decimal(26,2)").alias("principal_paid"),
-        F.sum("payment").cast("decimal(26,2)").alias("payment"),
+        _money_sum("interest_c").alias("interest"),
+        _money_sum("principal_paid_c").alias("principal_paid"),
+        _money_sum("payment_c").alias("payment"),
     )
 
 
