@@ -29,7 +29,6 @@ from .constraints import Edge
 Tables = dict[str, DataFrame]
 
 MAX_ROUNDS = 1000
-CHANGE_SCHEMA = "table_name string, row_id bigint"
 
 
 @dataclass(frozen=True)

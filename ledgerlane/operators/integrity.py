@@ -22,10 +22,6 @@ Tables = dict[str, DataFrame]
 
 KEY_SCHEMA = "constraint_name string, table_name string, key_values array<string>, kind string, row_count bigint"
 ROW_SCHEMA = "constraint_name string, table_name string, row_id bigint"
-REPORT_SCHEMA = (
-    "constraint_name string, table_name string, constraint_type string, "
-    "columns array<string>, violations bigint, status string"
-)
 
 
 def row_id(df: DataFrame):

@@ -382,7 +382,8 @@ def revised_portfolio_schedule(
     seeds = revision_seed_contracts(contracts, revisions).withColumn("_until", _n())
     keep = CONTRACT_COLUMNS + ["_until"]
     both = original.select(*keep).unionByName(seeds.select(*keep))
-    return amortization_schedule(both, holidays, rules, until="_until")
+    # The joins above re-partition the contracts; spread them again before expanding.
+    return amortization_schedule(spread_contracts(both), holidays, rules, until="_until")
 
 
 def maturity_dates(contracts: DataFrame) -> DataFrame:
@@ -393,19 +394,23 @@ def maturity_dates(contracts: DataFrame) -> DataFrame:
 
 
 def spread_contracts(contracts: DataFrame, rows_per_task: int = 1_000_000) -> DataFrame:
-    """Hash-partition contracts by id into enough tasks for the rows they expand to.
+    """Range-partition contracts by id into enough tasks for the rows they expand to.
 
     One cheap aggregate over the contracts sizes the expansion, so a task
     generates about ``rows_per_task`` installments however long individual
-    schedules are.  The partitioning on ``contract_id`` carries through the
-    explode, so later per-contract aggregates need no further shuffle.
+    schedules are.  Range partitioning on ``contract_id`` satisfies every
+    later per-contract grouping, so those aggregates need no further
+    shuffle.  It is used rather than hash partitioning because a hash
+    repartition equal to an upstream aggregate's partitioning is dropped by
+    the planner, after which adaptive execution may coalesce that small
+    shuffle into one task, leaving the whole expansion to a single core.
     """
     spark = contracts.sparkSession
     expected = contracts.select(
         F.sum(F.greatest(_n() - _k0() + 1, F.lit(0))).cast("long")
     ).first()[0] or 0
     tasks = max(spark.sparkContext.defaultParallelism, math.ceil(expected / rows_per_task))
-    return contracts.repartition(tasks, "contract_id")
+    return contracts.repartitionByRange(tasks, "contract_id")
 
 
 # --- ledger-style balances -------------------------------------------------

@@ -21,7 +21,7 @@ from .tables import merge_update
 RESIDUAL_TYPE = "decimal(21,2)"
 
 
-def _group_stats(df: DataFrame, group: str, share: str, total) -> list[Column]:
+def _group_stats(share: str, total) -> list[Column]:
     return [
         (F.lit(Decimal(total)) - F.sum(share)).cast(RESIDUAL_TYPE).alias("residual"),
         F.count(F.lit(1)).alias("members"),
@@ -31,7 +31,7 @@ def _group_stats(df: DataFrame, group: str, share: str, total) -> list[Column]:
 
 def share_residuals(df: DataFrame, group: str = "group_id", share: str = "share", total=100) -> DataFrame:
     """``total`` minus the sum of non-NULL shares per group; NULL when all are NULL."""
-    return df.groupBy(group).agg(*_group_stats(df, group, share, total))
+    return df.groupBy(group).agg(*_group_stats(share, total))
 
 
 def selected_groups(headers: DataFrame, selected=None, group: str = "group_id") -> DataFrame:
@@ -71,7 +71,7 @@ def adjustment_targets(
             F.col("version").alias("version"),
         )
     ).alias("t")
-    agg = picked.groupBy(group).agg(smallest, *_group_stats(picked, group, share, total))
+    agg = picked.groupBy(group).agg(smallest, *_group_stats(share, total))
     return agg.select(
         group,
         F.col("t.share_id").alias("share_id"),

@@ -99,10 +99,6 @@ def cascade_soft_delete(spark: SparkSession, source_dir: str) -> DataFrame:
     return changes if changes is not None else spark.createDataFrame([], "table_name string, row_id bigint, was_deleted int")
 
 
-def _tag_edge(edges: list[Edge], child: str) -> Edge:
-    return next(e for e in edges if e.child == child)
-
-
 def delete_unaudited(spark: SparkSession, source_dir: str) -> DataFrame:
     """Tags removed because their asset was marked by the run."""
     tables, edges, soft = _soft(spark, source_dir)

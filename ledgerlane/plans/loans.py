@@ -213,13 +213,13 @@ def revision_impact(spark: SparkSession, source_dir: str) -> DataFrame:
     old_part = revised.select(
         *loans.CONTRACT_COLUMNS, F.col("from_installment").alias("_from")
     )
-    old_rows = loans.amortization_schedule(old_part, holidays, since="_from")
+    old_rows = loans.amortization_schedule(loans.spread_contracts(old_part), holidays, since="_from")
     old = old_rows.groupBy("contract_id").agg(
         F.min_by("payment", "installment_no").alias("old_payment"),
         F.sum("interest").alias("old_interest"),
     )
     seeds = loans.revision_seed_contracts(contracts, revisions)
-    new = loans.amortization_schedule(seeds, holidays).groupBy("contract_id").agg(
+    new = loans.amortization_schedule(loans.spread_contracts(seeds), holidays).groupBy("contract_id").agg(
         F.min_by("payment", "installment_no").alias("new_payment"),
         F.sum("interest").alias("new_interest"),
     )
@@ -283,9 +283,8 @@ def rate_revision_job(spark: SparkSession, source_dir: str, output_dir: str | No
     """
     from ..sources.storage import new_output_dir, publish_table
 
-    contracts = loans.spread_contracts(_contracts(spark, source_dir))
     revisions = read_table(spark, source_dir, "rate_revisions")
-    merged = loans.revised_portfolio_schedule(contracts, revisions, _holidays(spark, source_dir))
+    merged = loans.revised_portfolio_schedule(_contracts(spark, source_dir), revisions, _holidays(spark, source_dir))
     destination = output_dir or new_output_dir(spark, "revised_schedule")
     publish_table(spark, merged, destination, sort_by=["contract_id", "installment_no"])
     return spark.read.parquet(destination)

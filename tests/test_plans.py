@@ -36,10 +36,9 @@ def test_schedule_rows_are_not_shuffled(spark, small_dir):
     # The only exchanges sit below the explode (contracts) or build the broadcast calendar.
     generate_at = text.index("Generate")
     above_generate = text[:generate_at]
-    assert "Exchange hashpartitioning" not in above_generate
-    assert "Exchange rangepartitioning" not in above_generate
+    assert "Exchange" not in above_generate
 
 
 def test_per_contract_totals_reuse_contract_partitioning(spark, small_dir):
     text = _plan(loans.contract_totals(spark, small_dir))
-    assert text.count("Exchange hashpartitioning(contract_id") == 1
+    assert text.count("partitioning(contract_id") == 1

@@ -3,8 +3,6 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
-from pyspark.sql import functions as F
-
 from ledgerlane.operators import integrity, intake, shares
 from ledgerlane.operators.constraints import Constraint
 
