@@ -111,6 +111,8 @@ def rebalance_shares(
             ),
             "version": F.col("target.version") + 1,
         },
+        # One target row per group, and share ids are unique: no key repeats.
+        check_unique_source=False,
     )
 
 

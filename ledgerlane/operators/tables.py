@@ -21,18 +21,21 @@ def merge_update(
     on: list[str],
     assignments: dict[str, Column],
     where: Column | None = None,
-    check_unique_source: bool = False,
+    check_unique_source: bool = True,
 ) -> DataFrame:
     """``MERGE ... WHEN MATCHED [AND where] THEN UPDATE SET ...`` as a left join.
 
     ``assignments`` and ``where`` refer to ``target.<col>`` and
     ``source.<col>``; assignments see the old values.  Unmatched target rows
     pass through; source rows without a target are ignored.  NULL keys never
-    match.  With ``check_unique_source`` a key that occurs twice in the
-    source raises, as a database merge would.
+    match.  A target row matched by two source rows raises, as a database
+    merge would; callers whose source is unique by construction (one row
+    per key from an aggregate) pass ``check_unique_source=False`` to skip
+    that extra pass over the source.
     """
     if check_unique_source:
-        dup = source.groupBy(*on).count().filter(F.col("count") > 1).limit(1).collect()
+        repeated = source.groupBy(*on).count().filter(F.col("count") > 1)
+        dup = repeated.join(target.select(*on), on, "left_semi").limit(1).collect()
         if dup:
             raise ValueError(f"source has more than one row for key {dup[0].asDict()}")
     t = target.alias("target")

@@ -270,6 +270,8 @@ def merge_update(spark: SparkSession, source_dir: str) -> DataFrame:
         on=["contract_id"],
         assignments={"annual_rate_pct": F.col("source.annual_rate_pct")},
         where=~F.col("source.annual_rate_pct").eqNullSafe(F.col("target.annual_rate_pct")),
+        # The latest revision is one row per contract by construction.
+        check_unique_source=False,
     )
 
 

@@ -126,3 +126,18 @@ def test_load_suspends_only_its_keys(spark):
     got = {r.constraint_name: (r.violations, r.status) for r in report.collect()}
     assert got == {"pk_a": (2, "violated"), "fk_ba": (0, "blocked"), "fk_ca": (1, "blocked")}
     assert loaded["a"].count() == 3
+
+
+def test_merge_update_rejects_repeated_source_keys(spark):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from ledgerlane.operators.tables import merge_update
+
+    target = spark.createDataFrame([(1, 10), (2, 20), (3, None)], "id bigint, v int")
+    source = spark.createDataFrame([(1, 11), (3, 33), (4, 44)], "id bigint, v int")
+    out = merge_update(target, source, ["id"], {"v": F.col("source.v")}, where=F.col("target.v").isNotNull())
+    assert sorted(tuple(r) for r in out.collect()) == [(1, 11), (2, 20), (3, None)]
+    twice = source.unionByName(spark.createDataFrame([(1, 12)], "id bigint, v int"))
+    with pytest.raises(ValueError):
+        merge_update(target, twice, ["id"], {"v": F.col("source.v")})
