@@ -389,6 +389,17 @@ def purge(
     return PurgeResult(out, removed, released)
 
 
+def release_blocked(tables: Tables, edges: list[Edge], root: str, actor: str, audit: Audit = AUDIT) -> DataFrame:
+    """Marked rows a purge must keep because unmarked rows still reference them.
+
+    One row per kept row: ``(table_name, row_id, nulled)``, ``nulled`` being
+    its foreign-key columns set to NULL because their parent row is removed
+    (in catalog key order, empty when none).  The tables with those keys
+    nulled are ``purge(...).tables``.
+    """
+    return purge(tables, edges, root, actor, audit).released
+
+
 @dataclass
 class HardDeleteResult:
     tables: Tables

@@ -130,7 +130,7 @@ def purge(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def release_blocked(spark: SparkSession, source_dir: str) -> DataFrame:
     _, edges, soft = _soft(spark, source_dir)
-    return ops.purge(soft.tables, edges, ROOT, DELETE_ACTOR).released
+    return ops.release_blocked(soft.tables, edges, ROOT, DELETE_ACTOR)
 
 
 def _hard(spark: SparkSession, source_dir: str):
