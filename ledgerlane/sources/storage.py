@@ -49,30 +49,18 @@ def new_output_dir(spark: SparkSession, label: str) -> str:
     return f"{shared_dir(spark)}/ledgerlane-output/{label}-{uuid.uuid4().hex[:12]}"
 
 
-def _filesystem(spark: SparkSession, path: str):
+def filesystem(spark: SparkSession, path: str):
+    """The Hadoop file system holding ``path`` (local, HDFS or object store) and the path object."""
     jvm = spark.sparkContext._jvm
     hpath = jvm.org.apache.hadoop.fs.Path(path)
     return hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), hpath
 
 
 def path_exists(spark: SparkSession, path: str) -> bool:
-    fs, hpath = _filesystem(spark, path)
+    fs, hpath = filesystem(spark, path)
     return bool(fs.exists(hpath))
 
 
-def list_subfolders(spark: SparkSession, path: str) -> list[str]:
-    """Names of the visible sub-folders of ``path``; none when it does not exist."""
-    fs, hpath = _filesystem(spark, path)
-    if not fs.exists(hpath):
-        return []
-    names = []
-    for status in fs.listStatus(hpath):
-        name = status.getPath().getName()
-        if status.isDirectory() and not name.startswith(("_", ".")):
-            names.append(name)
-    return sorted(names)
-
-
 def publish_tables(
     spark: SparkSession,
     tables: dict[str, DataFrame],
@@ -93,8 +81,8 @@ def publish_tables(
         keys = (sort_by or {}).get(name)
         out = df.sortWithinPartitions(*keys) if keys else df
         out.write.mode("errorifexists").parquet(f"{staging}/{name}")
-    fs, src = _filesystem(spark, staging)
-    _, dst = _filesystem(spark, destination)
+    fs, src = filesystem(spark, staging)
+    _, dst = filesystem(spark, destination)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {destination}")
@@ -109,8 +97,8 @@ def publish_table(spark: SparkSession, df: DataFrame, destination: str, sort_by:
     staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:8]}"
     out = df.sortWithinPartitions(*sort_by) if sort_by else df
     out.write.mode("errorifexists").parquet(staging)
-    fs, src = _filesystem(spark, staging)
-    _, dst = _filesystem(spark, destination)
+    fs, src = filesystem(spark, staging)
+    _, dst = filesystem(spark, destination)
     fs.mkdirs(dst.getParent())
     if not fs.rename(src, dst):
         raise OSError(f"could not move {staging} to {destination}")
