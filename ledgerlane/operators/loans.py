@@ -517,3 +517,29 @@ def roll_forward(contracts: DataFrame) -> DataFrame:
         cents_to_money(F.col("principal_c")).alias("principal_paid"),
         cents_to_money(F.col("closing_c")).alias("closing_balance"),
     )
+
+
+def ledger_gap(contracts: DataFrame, holidays: DataFrame) -> DataFrame:
+    """How far ledger balances drift from the closed-form schedule, per French contract.
+
+    ``max_gap`` is the largest absolute difference between the two opening
+    balances over the contract's installments, ``gap_installment`` the first
+    installment where it occurs, and ``final_ledger_balance`` what the ledger
+    leaves unpaid (or overpaid, if negative) after the last installment.
+    Both sides are generated from the same contracts and joined on
+    (contract, installment); only the per-contract result is small.
+    """
+    french = contracts.filter(F.col("method") == "french")
+    closed = amortization_schedule(french, holidays).select(
+        "contract_id", "installment_no", F.col("opening_balance").alias("closed_opening")
+    )
+    ledger = roll_forward(french).select(
+        "contract_id", "installment_no", F.col("opening_balance").alias("ledger_opening"), "closing_balance"
+    )
+    both = closed.join(ledger, ["contract_id", "installment_no"])
+    gap = F.abs(F.col("closed_opening") - F.col("ledger_opening"))
+    return both.groupBy("contract_id").agg(
+        F.max(gap).cast("decimal(16,2)").alias("max_gap"),
+        F.min_by("installment_no", F.struct((-gap).alias("g"), F.col("installment_no"))).alias("gap_installment"),
+        F.max_by("closing_balance", "installment_no").alias("final_ledger_balance"),
+    )

@@ -100,6 +100,11 @@ def roll_forward(spark: SparkSession, source_dir: str) -> DataFrame:
     return loans.roll_forward(_spread(spark, source_dir))
 
 
+def schedule_ledger_gap(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per French contract, the largest gap between closed-form and ledger balances."""
+    return loans.ledger_gap(_spread(spark, source_dir), _holidays(spark, source_dir))
+
+
 def schedule_principal_drift(spark: SparkSession, source_dir: str) -> DataFrame:
     """How far rounded principal repayments miss the amount financed, per contract."""
     contracts = _spread(spark, source_dir)

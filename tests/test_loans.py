@@ -175,3 +175,19 @@ def test_contract_checks(spark):
     df = spark.createDataFrame(rows, CONTRACT_SCHEMA)
     got = {r.contract_id: r.reason for r in loans.contract_checks(df).collect()}
     assert got == {1: "principal_null", 2: "rate_null", 3: "bad_frequency", 4: "starts_after_end"}
+
+
+def test_ledger_gap_matches_row_by_row_difference(contracts, holidays, schedule):
+    ledger = {(r.contract_id, r.installment_no): r for r in loans.roll_forward(contracts).collect()}
+    expected = {}
+    for (cid, k), led in sorted(ledger.items()):
+        gap = abs(schedule[(cid, k)].opening_balance - led.opening_balance)
+        best = expected.get(cid)
+        if best is None or gap > best[0]:
+            expected[cid] = (gap, k, None)
+    for (cid, k), led in ledger.items():
+        if k == max(kk for c, kk in ledger if c == cid):
+            expected[cid] = (expected[cid][0], expected[cid][1], led.closing_balance)
+    got = {r.contract_id: (r.max_gap, r.gap_installment, r.final_ledger_balance) for r in loans.ledger_gap(contracts, holidays).collect()}
+    assert got == expected
+    assert got[1][0] >= D("0.01")
