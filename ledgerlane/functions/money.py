@@ -32,8 +32,12 @@ def to_cents(amount: Column) -> Column:
 
 
 def cents_to_money(cents: Column, precision: int = 16) -> Column:
-    """Whole cents back to ``DECIMAL(precision,2)``, exactly."""
-    return (cents.cast(WIDE_INT) * F.lit(ONE_CENT)).cast(f"decimal({precision},2)")
+    """Whole cents back to ``DECIMAL(precision,2)``, exactly.
+
+    The cents are held at the target precision before scaling, which keeps
+    the intermediate decimal narrow (and fails loudly on overflow).
+    """
+    return (cents.cast(f"decimal({precision},0)") * F.lit(ONE_CENT)).cast(f"decimal({precision},2)")
 
 
 def wide(col: Column) -> Column:
