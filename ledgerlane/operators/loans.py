@@ -409,7 +409,8 @@ def spread_contracts(contracts: DataFrame, rows_per_task: int = 1_000_000) -> Da
     expected = contracts.select(
         F.sum(F.greatest(_n() - _k0() + 1, F.lit(0))).cast("long")
     ).first()[0] or 0
-    tasks = max(spark.sparkContext.defaultParallelism, math.ceil(expected / rows_per_task))
+    # At least two tasks per core, so a few long schedules do not leave cores idle.
+    tasks = max(2 * spark.sparkContext.defaultParallelism, math.ceil(expected / rows_per_task))
     return contracts.repartitionByRange(tasks, "contract_id")
 
 
