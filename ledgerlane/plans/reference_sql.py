@@ -111,6 +111,40 @@ SELECT contract_id, method, min(due_date) AS first_due, max(due_date) AS maturit
 FROM portfolio GROUP BY contract_id, method
 """
 
+SCHEDULE_PRINCIPAL_DRIFT = _SCHEDULE_CTES + """
+SELECT p.contract_id, p.method, count(*) AS installments_generated, c.principal,
+       CAST(sum(p.principal_paid) AS DECIMAL(26,2)) AS principal_paid_total,
+       CAST(sum(p.principal_paid) - c.principal AS DECIMAL(26,2)) AS drift
+FROM portfolio p JOIN loan_contracts c USING (contract_id)
+GROUP BY p.contract_id, p.method, c.principal
+"""
+
+MONTHLY_CASH_FLOW = _SCHEDULE_CTES + """
+SELECT CAST(date_trunc('month', effective_date) AS DATE) AS month, count(*) AS installments,
+       count(DISTINCT contract_id) AS contracts,
+       CAST(sum(payment) AS DECIMAL(26,2)) AS payment,
+       CAST(sum(interest) AS DECIMAL(26,2)) AS interest,
+       CAST(sum(principal_paid) AS DECIMAL(26,2)) AS principal_paid
+FROM portfolio GROUP BY 1
+"""
+
+OUTSTANDING_BALANCE_AT_DATE = _SCHEDULE_CTES + """
+SELECT contract_id,
+       CAST(max(installment_no) FILTER (WHERE effective_date <= DATE '2026-12-31') AS INTEGER) AS last_paid_no,
+       count(*) FILTER (WHERE effective_date <= DATE '2026-12-31') AS paid_installments,
+       CAST(coalesce(arg_max(closing_balance, installment_no) FILTER (WHERE effective_date <= DATE '2026-12-31'),
+                     arg_min(opening_balance, installment_no)) AS DECIMAL(16,2)) AS outstanding
+FROM portfolio GROUP BY contract_id
+"""
+
+INTEREST_BY_YEAR = _SCHEDULE_CTES + """
+SELECT contract_id, CAST(year(effective_date) AS INTEGER) AS year, count(*) AS installments,
+       CAST(sum(interest) AS DECIMAL(26,2)) AS interest,
+       CAST(sum(principal_paid) AS DECIMAL(26,2)) AS principal_paid,
+       CAST(sum(payment) AS DECIMAL(26,2)) AS payment
+FROM portfolio GROUP BY 1, 2
+"""
+
 HOLIDAY_SHIFT_REPORT = f"""
 WITH schedulable AS (
     SELECT * , 0 AS i, 0 AS n FROM loan_contracts
@@ -321,6 +355,10 @@ QUERIES: dict[str, str] = {
     "french_schedule": FRENCH_SCHEDULE,
     "german_schedule": GERMAN_SCHEDULE,
     "contract_totals": CONTRACT_TOTALS,
+    "schedule_principal_drift": SCHEDULE_PRINCIPAL_DRIFT,
+    "monthly_cash_flow": MONTHLY_CASH_FLOW,
+    "outstanding_balance_at_date": OUTSTANDING_BALANCE_AT_DATE,
+    "interest_by_year": INTEREST_BY_YEAR,
     "holiday_shift_report": HOLIDAY_SHIFT_REPORT,
     "expand_installments": EXPAND_INSTALLMENTS,
     "due_dates": DUE_DATES,
@@ -347,6 +385,10 @@ KEYS: dict[str, list[str]] = {
     "french_schedule": ["contract_id", "installment_no"],
     "german_schedule": ["contract_id", "installment_no"],
     "contract_totals": ["contract_id"],
+    "schedule_principal_drift": ["contract_id"],
+    "monthly_cash_flow": ["month"],
+    "outstanding_balance_at_date": ["contract_id"],
+    "interest_by_year": ["contract_id", "year"],
     "holiday_shift_report": ["year", "rule"],
     "expand_installments": ["contract_id", "installment_no"],
     "due_dates": ["contract_id", "installment_no"],

@@ -19,6 +19,10 @@ QUERY_FUNCTIONS = {
     "french_schedule": loans.french_schedule,
     "german_schedule": loans.german_schedule,
     "contract_totals": loans.contract_totals,
+    "schedule_principal_drift": loans.schedule_principal_drift,
+    "monthly_cash_flow": loans.monthly_cash_flow,
+    "outstanding_balance_at_date": loans.outstanding_balance_at_date,
+    "interest_by_year": loans.interest_by_year,
     "holiday_shift_report": loans.holiday_shift_report,
     "expand_installments": loans.expand_installments,
     "due_dates": loans.due_dates,
@@ -41,7 +45,15 @@ QUERY_FUNCTIONS = {
 
 # Level-payment amounts are doubles rounded to cents; either engine may land
 # on the other neighbouring cent when the exact value sits on a half cent.
-CENT_TOLERANT = {"portfolio_schedule", "french_schedule", "contract_totals"}
+CENT_TOLERANT = {
+    "portfolio_schedule",
+    "french_schedule",
+    "contract_totals",
+    "schedule_principal_drift",
+    "monthly_cash_flow",
+    "outstanding_balance_at_date",
+    "interest_by_year",
+}
 
 
 def _norm(v):
