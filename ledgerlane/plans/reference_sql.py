@@ -12,7 +12,7 @@ from __future__ import annotations
 _SCHEDULABLE = """
     SELECT *, CAST(annual_rate_pct AS DOUBLE) / (100.0 * payments_per_year) AS i,
            installments - first_installment + 1 AS n
-    FROM loan_contracts
+    FROM {source}
     WHERE principal IS NOT NULL AND annual_rate_pct IS NOT NULL
       AND payments_per_year IN (1, 2, 3, 4, 6, 12)
       AND first_installment <= installments
@@ -74,8 +74,8 @@ _AMOUNTS = """
       FROM rolled_rows)
 """
 
-_SCHEDULE_CTES = f"""
-WITH schedulable AS ({_SCHEDULABLE}),
+_SCHEDULE_CTE_TEMPLATE = f"""
+WITH {{extra}}schedulable AS ({_SCHEDULABLE}),
 calendar AS ({_CALENDAR}),
 schedule_rows AS ({_ROWS}),
 rolled_rows AS ({_ROLLED}),
@@ -93,6 +93,14 @@ portfolio AS (
     FROM amounts)
 """
 
+
+def _schedule_ctes(source: str = "loan_contracts", extra: str = "") -> str:
+    """The schedule CTE chain over contracts read from ``source`` (a table or CTE name)."""
+    return _SCHEDULE_CTE_TEMPLATE.replace("{source}", source).replace("{extra}", extra)
+
+
+_SCHEDULE_CTES = _schedule_ctes()
+
 _SCHEDULE_COLUMNS = (
     "contract_id, installment_no, previous_no, remaining, periodic_rate, due_date, effective_date, "
     "payment, interest, principal_paid, opening_balance, closing_balance"
@@ -145,6 +153,43 @@ SELECT contract_id, CAST(year(effective_date) AS INTEGER) AS year, count(*) AS i
 FROM portfolio GROUP BY 1, 2
 """
 
+# Per contract, the revision that counts, and the contract record that resumes from it.
+_REVISION_SEEDS = """
+latest AS (
+    SELECT contract_id,
+           arg_max(from_installment, (recorded_at, revision_id)) AS r,
+           arg_max(annual_rate_pct, (recorded_at, revision_id)) AS new_rate
+    FROM rate_revisions WHERE annual_rate_pct IS NOT NULL GROUP BY contract_id),
+originals AS (
+    SELECT c.*, l.r, l.new_rate,
+           CAST(c.annual_rate_pct AS DOUBLE) / (100.0 * c.payments_per_year) AS oi,
+           c.installments - c.first_installment + 1 AS on_
+    FROM loan_contracts c JOIN latest l USING (contract_id)
+    WHERE c.principal IS NOT NULL AND c.annual_rate_pct IS NOT NULL
+      AND c.payments_per_year IN (1, 2, 3, 4, 6, 12)
+      AND c.first_installment <= c.installments AND c.method IN ('french', 'german')
+      AND c.first_installment <= l.r AND l.r <= c.installments),
+seeds AS (
+    SELECT contract_id, start_date, installments, payments_per_year,
+           CAST(CASE WHEN method = 'french' THEN
+                  floor(CAST(principal AS DOUBLE)
+                        / (CASE WHEN oi = 0 THEN on_ ELSE (1 - pow(1 + oi, -on_)) / oi END)
+                        * (CASE WHEN oi = 0 THEN installments - r + 1
+                                ELSE (1 - pow(1 + oi, -(installments - r + 1))) / oi END) * 100 + 0.5)
+                ELSE (2 * CAST(principal * 100 AS HUGEINT) * (installments - r + 1) + on_) // (2 * on_) END
+                / 100 AS DECIMAL(16,2)) AS principal,
+           CAST(new_rate AS DECIMAL(9,4)) AS annual_rate_pct,
+           CAST(r AS INTEGER) AS first_installment, method
+    FROM originals),
+"""
+
+REVISION_SEED_CONTRACTS = "WITH " + _REVISION_SEEDS.rstrip().rstrip(",") + """
+SELECT contract_id, start_date, installments, payments_per_year, principal, annual_rate_pct, first_installment, method
+FROM seeds
+"""
+
+RESUME_SCHEDULE = _schedule_ctes("seeds", _REVISION_SEEDS) + "SELECT * FROM portfolio"
+
 HOLIDAY_SHIFT_REPORT = f"""
 WITH schedulable AS (
     SELECT * , 0 AS i, 0 AS n FROM loan_contracts
@@ -355,6 +400,8 @@ QUERIES: dict[str, str] = {
     "french_schedule": FRENCH_SCHEDULE,
     "german_schedule": GERMAN_SCHEDULE,
     "contract_totals": CONTRACT_TOTALS,
+    "revision_seed_contracts": REVISION_SEED_CONTRACTS,
+    "resume_schedule": RESUME_SCHEDULE,
     "schedule_principal_drift": SCHEDULE_PRINCIPAL_DRIFT,
     "monthly_cash_flow": MONTHLY_CASH_FLOW,
     "outstanding_balance_at_date": OUTSTANDING_BALANCE_AT_DATE,
@@ -385,6 +432,8 @@ KEYS: dict[str, list[str]] = {
     "french_schedule": ["contract_id", "installment_no"],
     "german_schedule": ["contract_id", "installment_no"],
     "contract_totals": ["contract_id"],
+    "revision_seed_contracts": ["contract_id"],
+    "resume_schedule": ["contract_id", "installment_no"],
     "schedule_principal_drift": ["contract_id"],
     "monthly_cash_flow": ["month"],
     "outstanding_balance_at_date": ["contract_id"],

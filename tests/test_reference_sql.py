@@ -19,6 +19,8 @@ QUERY_FUNCTIONS = {
     "french_schedule": loans.french_schedule,
     "german_schedule": loans.german_schedule,
     "contract_totals": loans.contract_totals,
+    "revision_seed_contracts": loans.revision_seed_contracts,
+    "resume_schedule": loans.resume_schedule,
     "schedule_principal_drift": loans.schedule_principal_drift,
     "monthly_cash_flow": loans.monthly_cash_flow,
     "outstanding_balance_at_date": loans.outstanding_balance_at_date,
@@ -49,6 +51,8 @@ CENT_TOLERANT = {
     "portfolio_schedule",
     "french_schedule",
     "contract_totals",
+    "revision_seed_contracts",
+    "resume_schedule",
     "schedule_principal_drift",
     "monthly_cash_flow",
     "outstanding_balance_at_date",
