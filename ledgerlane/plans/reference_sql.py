@@ -190,6 +190,29 @@ FROM seeds
 
 RESUME_SCHEDULE = _schedule_ctes("seeds", _REVISION_SEEDS) + "SELECT * FROM portfolio"
 
+RATE_REVISION_JOB = f"""
+SELECT p.* FROM ({PORTFOLIO_SCHEDULE}) p
+LEFT JOIN (SELECT contract_id, first_installment AS r FROM ({REVISION_SEED_CONTRACTS})) s USING (contract_id)
+WHERE s.r IS NULL OR p.installment_no < s.r
+UNION ALL
+SELECT * FROM ({RESUME_SCHEDULE})
+"""
+
+REVISION_IMPACT = f"""
+SELECT s.contract_id, s.method, s.first_installment AS from_installment,
+       c.annual_rate_pct AS old_rate, s.annual_rate_pct AS new_rate,
+       o.old_payment, n.new_payment,
+       CAST(n.new_interest - o.old_interest AS DECIMAL(26,2)) AS interest_change
+FROM ({REVISION_SEED_CONTRACTS}) s
+JOIN loan_contracts c USING (contract_id)
+JOIN (SELECT p.contract_id, arg_min(p.payment, p.installment_no) AS old_payment, sum(p.interest) AS old_interest
+      FROM ({PORTFOLIO_SCHEDULE}) p
+      JOIN ({REVISION_SEED_CONTRACTS}) s2 ON p.contract_id = s2.contract_id AND p.installment_no >= s2.first_installment
+      GROUP BY p.contract_id) o USING (contract_id)
+JOIN (SELECT contract_id, arg_min(payment, installment_no) AS new_payment, sum(interest) AS new_interest
+      FROM ({RESUME_SCHEDULE}) GROUP BY contract_id) n USING (contract_id)
+"""
+
 HOLIDAY_SHIFT_REPORT = f"""
 WITH schedulable AS (
     SELECT * , 0 AS i, 0 AS n FROM loan_contracts
@@ -402,6 +425,8 @@ QUERIES: dict[str, str] = {
     "contract_totals": CONTRACT_TOTALS,
     "revision_seed_contracts": REVISION_SEED_CONTRACTS,
     "resume_schedule": RESUME_SCHEDULE,
+    "rate_revision_job": RATE_REVISION_JOB,
+    "revision_impact": REVISION_IMPACT,
     "schedule_principal_drift": SCHEDULE_PRINCIPAL_DRIFT,
     "monthly_cash_flow": MONTHLY_CASH_FLOW,
     "outstanding_balance_at_date": OUTSTANDING_BALANCE_AT_DATE,
@@ -434,6 +459,8 @@ KEYS: dict[str, list[str]] = {
     "contract_totals": ["contract_id"],
     "revision_seed_contracts": ["contract_id"],
     "resume_schedule": ["contract_id", "installment_no"],
+    "rate_revision_job": ["contract_id", "installment_no"],
+    "revision_impact": ["contract_id"],
     "schedule_principal_drift": ["contract_id"],
     "monthly_cash_flow": ["month"],
     "outstanding_balance_at_date": ["contract_id"],

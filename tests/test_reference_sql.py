@@ -21,6 +21,8 @@ QUERY_FUNCTIONS = {
     "contract_totals": loans.contract_totals,
     "revision_seed_contracts": loans.revision_seed_contracts,
     "resume_schedule": loans.resume_schedule,
+    "rate_revision_job": loans.rate_revision_job,
+    "revision_impact": loans.revision_impact,
     "schedule_principal_drift": loans.schedule_principal_drift,
     "monthly_cash_flow": loans.monthly_cash_flow,
     "outstanding_balance_at_date": loans.outstanding_balance_at_date,
@@ -53,6 +55,8 @@ CENT_TOLERANT = {
     "contract_totals",
     "revision_seed_contracts",
     "resume_schedule",
+    "rate_revision_job",
+    "revision_impact",
     "schedule_principal_drift",
     "monthly_cash_flow",
     "outstanding_balance_at_date",
