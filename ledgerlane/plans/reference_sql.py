@@ -213,6 +213,59 @@ JOIN (SELECT contract_id, arg_min(payment, installment_no) AS new_payment, sum(i
       FROM ({RESUME_SCHEDULE}) GROUP BY contract_id) n USING (contract_id)
 """
 
+ANNUITY_TERMS = """
+SELECT contract_id, CAST(k AS INTEGER) AS installment_no,
+       CASE WHEN i = 0 THEN installments - k + 1 ELSE (1 - pow(1 + i, -(installments - k + 1))) / i END AS factor,
+       CAST(principal AS DOUBLE) / (CASE WHEN i = 0 THEN installments - first_installment + 1
+                                         ELSE (1 - pow(1 + i, -(installments - first_installment + 1))) / i END)
+         AS level_payment
+FROM (SELECT *, CAST(annual_rate_pct AS DOUBLE) / (100.0 * payments_per_year) AS i,
+             unnest(generate_series(first_installment, installments)) AS k
+      FROM loan_contracts
+      WHERE first_installment <= installments AND principal IS NOT NULL AND annual_rate_pct IS NOT NULL
+        AND payments_per_year <> 0)
+"""
+
+SCHEDULE_EXPORT = _SCHEDULE_CTES + """
+SELECT method, count(*) AS rows, count(DISTINCT contract_id) AS contracts FROM portfolio GROUP BY method
+"""
+
+WRITE_TABLES = " UNION ALL ".join(
+    f"SELECT '{t}' AS table_name, count(*) AS rows FROM {t}"
+    for t in ("assets", "asset_units", "commercial_info", "asset_tags", "tag_history")
+)
+
+LIVE_ROWS_WITH_DELETED_PARENT = """
+SELECT 'fk_units_asset' AS constraint_name, 'asset_units' AS table_name, u.unit_id AS row_id,
+       a.asset_id AS parent_id, a.deleted_by AS parent_deleted_by
+FROM asset_units u JOIN assets a ON u.asset_id = a.asset_id WHERE u.deleted = 0 AND a.deleted = 1
+UNION ALL
+SELECT 'fk_units_parent', 'asset_units', u.unit_id, p.unit_id, p.deleted_by
+FROM asset_units u JOIN asset_units p ON u.parent_unit_id = p.unit_id WHERE u.deleted = 0 AND p.deleted = 1
+UNION ALL
+SELECT 'fk_info_asset', 'commercial_info', i.info_id, a.asset_id, a.deleted_by
+FROM commercial_info i JOIN assets a ON i.asset_id = a.asset_id WHERE i.deleted = 0 AND a.deleted = 1
+UNION ALL
+SELECT 'fk_info_unit', 'commercial_info', i.info_id, u.unit_id, u.deleted_by
+FROM commercial_info i JOIN asset_units u ON i.asset_id = u.asset_id AND i.unit_id = u.unit_id
+WHERE i.deleted = 0 AND u.deleted = 1
+UNION ALL
+SELECT 'fk_tags_asset', 'asset_tags', t.tag_id, a.asset_id, a.deleted_by
+FROM asset_tags t JOIN assets a ON t.asset_id = a.asset_id WHERE a.deleted = 1
+"""
+
+ROLL_DUE_DATES = f"""
+WITH schedulable AS (
+    SELECT * , 0 AS i, 0 AS n FROM loan_contracts
+    WHERE first_installment <= installments AND payments_per_year IN (1, 2, 3, 4, 6, 12)),
+calendar AS ({_CALENDAR}),
+schedule_rows AS ({_ROWS}),
+rolled_rows AS ({_ROLLED})
+SELECT contract_id, CAST(installment_no AS INTEGER) AS installment_no, due_date, effective_date,
+       CAST(rule AS INTEGER) AS rule
+FROM rolled_rows
+"""
+
 HOLIDAY_SHIFT_REPORT = f"""
 WITH schedulable AS (
     SELECT * , 0 AS i, 0 AS n FROM loan_contracts
@@ -484,3 +537,37 @@ KEYS: dict[str, list[str]] = {
     "contract_intake": ["contract_id"],
     "feed_redeliveries": ["contract_id"],
 }
+
+
+def _feed_schedule(method: str) -> str:
+    contracts = f"intake_contracts AS ({CONTRACT_INTAKE}),"
+    return _schedule_ctes("intake_contracts", contracts) + (
+        f"SELECT {_SCHEDULE_COLUMNS} FROM portfolio WHERE method = '{method}'"
+    )
+
+
+FRENCH_AMORTIZATION_JOB = _feed_schedule("french")
+GERMAN_AMORTIZATION_JOB = _feed_schedule("german")
+
+QUERIES.update(
+    {
+        "annuity_terms": ANNUITY_TERMS,
+        "roll_due_dates": ROLL_DUE_DATES,
+        "schedule_export": SCHEDULE_EXPORT,
+        "write_tables": WRITE_TABLES,
+        "live_rows_with_deleted_parent": LIVE_ROWS_WITH_DELETED_PARENT,
+        "french_amortization_job": FRENCH_AMORTIZATION_JOB,
+        "german_amortization_job": GERMAN_AMORTIZATION_JOB,
+    }
+)
+KEYS.update(
+    {
+        "annuity_terms": ["contract_id", "installment_no"],
+        "roll_due_dates": ["contract_id", "installment_no"],
+        "schedule_export": ["method"],
+        "write_tables": ["table_name"],
+        "live_rows_with_deleted_parent": ["constraint_name", "row_id", "parent_id"],
+        "french_amortization_job": ["contract_id", "installment_no"],
+        "german_amortization_job": ["contract_id", "installment_no"],
+    }
+)

@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerlane.plans import cascade, intake, loans, reference_sql, shares
+from ledgerlane.plans import cascade, intake, loans, reference_sql, shares, tables
 
 QUERY_FUNCTIONS = {
     "portfolio_schedule": loans.portfolio_schedule,
@@ -45,6 +45,13 @@ QUERY_FUNCTIONS = {
     "parse_contract_text": intake.parse_contract_text,
     "contract_intake": intake.contract_intake,
     "feed_redeliveries": intake.feed_redeliveries,
+    "annuity_terms": loans.annuity_terms,
+    "roll_due_dates": loans.roll_due_dates,
+    "schedule_export": loans.schedule_export,
+    "write_tables": tables.write_tables,
+    "live_rows_with_deleted_parent": cascade.live_rows_with_deleted_parent,
+    "french_amortization_job": intake.french_amortization_job,
+    "german_amortization_job": intake.german_amortization_job,
 }
 
 # Level-payment amounts are doubles rounded to cents; either engine may land
@@ -57,6 +64,7 @@ CENT_TOLERANT = {
     "resume_schedule",
     "rate_revision_job",
     "revision_impact",
+    "french_amortization_job",
     "schedule_principal_drift",
     "monthly_cash_flow",
     "outstanding_balance_at_date",
