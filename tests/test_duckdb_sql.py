@@ -12,7 +12,7 @@ import numpy as np
 import pandas as pd
 import pytest
 
-from ledgerlane.plans import cascade, intake, loans, reference_sql, shares, tables
+from ledgerlane.plans import cascade, intake, loans, duckdb_sql, shares, tables
 
 QUERY_FUNCTIONS = {
     "portfolio_schedule": loans.portfolio_schedule,
@@ -108,11 +108,11 @@ def duck(mid_dir):
     return con
 
 
-@pytest.mark.parametrize("name", sorted(reference_sql.QUERIES))
-def test_matches_reference_sql(spark, mid_dir, duck, name):
-    keys = reference_sql.KEYS[name]
+@pytest.mark.parametrize("name", sorted(duckdb_sql.QUERIES))
+def test_matches_duckdb_sql(spark, mid_dir, duck, name):
+    keys = duckdb_sql.KEYS[name]
     got = QUERY_FUNCTIONS[name](spark, mid_dir).toPandas()
-    want = duck.execute(reference_sql.QUERIES[name]).df()
+    want = duck.execute(duckdb_sql.QUERIES[name]).df()
     assert sorted(got.columns) == sorted(want.columns)
     assert len(got) == len(want)
     got, want = _frame(got, keys), _frame(want[got.columns], keys)
