@@ -6,12 +6,14 @@ one row per record with the figures that identify the operator's result.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..sources.storage import ensure_checkpoint_dir
+from ..sources.storage import ensure_checkpoint_dir, new_output_dir
 from ..sources.tables import read_table
-from . import mixing, personal, quality
+from . import archive, html_text, mixing, personal, quality, tokens, toxicity
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -40,3 +42,44 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     found = personal.accept(found, personal.train(found))
     counts = [personal.count_kind(F.col("__base"), kind).alias(f"n_{kind}") for kind in personal.KINDS[:4]]
     return found.select("doc_id", *counts, F.sha2(personal.described(F.col("__base")), 256).alias("base_sha256"), personal.described(F.col("__accepted")).alias("spans"))
+
+
+def token_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's tokens and of the bytes they decode to."""
+    ranks = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_multi_50k.tiktoken")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    coded = tokens.decode(tokens.encode(docs, ranks), ranks)
+    return coded.select(
+        "doc_id",
+        F.size("ids").cast("long").alias("n_tokens"),
+        F.sha2(F.array_join(F.col("ids").cast("array<string>"), ","), 256).alias("ids_sha256"),
+        F.sha2("data", 256).alias("decoded_sha256"),
+    )
+
+
+def archived_pages(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Archive all pages, read the archives back and describe every record."""
+    folder = new_output_dir(spark, "archives")
+    archive.write_archives(read_table(spark, source_dir, "pages"), folder)
+    chunks = archive.read_archives(spark, folder, with_data=False)
+    return chunks.filter("last").select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def page_texts(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The main text of every page."""
+    texts = html_text.extract(read_table(spark, source_dir, "pages"))
+    return texts.select("page_id", "url", "text", F.length("text").cast("long").alias("n_chars"))
+
+
+def _fold(folds: int) -> Column:
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % folds
+
+
+def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity of every document; a third of the labels is held out for measuring."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    labels = read_table(spark, source_dir, "labels").filter(_fold(3) != 1)
+    model = toxicity.train(toxicity.sample(docs, labels))
+    held_out = F.coalesce(_fold(3) == 1, F.lit(False))
+    scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
+    return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
