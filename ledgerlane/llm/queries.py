@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir, new_output_dir
 from ..sources.tables import read_table
-from . import archive, html_text, mixing, personal, quality, tokens, toxicity
+from . import archive, html_text, language_model, mixing, nearest, personal, quality, tokens, toxicity
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -83,3 +83,16 @@ def toxicity_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     held_out = F.coalesce(_fold(3) == 1, F.lit(False))
     scored = toxicity.score(docs.select("doc_id", held_out.alias("held_out"), "text"), model)
     return scored.select("*", (F.col("score") >= 0.7).cast("int").alias("predicted"))
+
+
+def nearest_vectors(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 5 nearest rows of every 50th vector, among all."""
+    vectors = nearest.quantized(read_table(spark, source_dir, "embeddings"))
+    return nearest.top_k(vectors, vectors.filter(F.col("id") % 50 == 0))
+
+
+def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely every document is to a model that learns from nine tenths of them."""
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    docs = docs.select("doc_id", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"), "text")
+    return language_model.score(docs, ~F.col("held_out"))

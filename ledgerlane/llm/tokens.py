@@ -14,7 +14,6 @@ from __future__ import annotations
 import base64
 from collections.abc import Iterator
 from functools import lru_cache
-from itertools import chain
 from pathlib import Path
 
 import numpy as np
@@ -25,7 +24,7 @@ from pyspark.sql import functions as F
 
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 # Each worker forgets the pieces it has seen once it knows this many.
-CACHED_PIECES = 400_000
+CACHED_PIECES = 300_000
 # Pieces up to this many bytes are merged together, longer ones each by itself.
 SHORT_PIECE = 65
 
@@ -98,8 +97,12 @@ def _pairs(rank_file: bytes) -> tuple[np.ndarray, np.ndarray]:
     return np.ascontiguousarray(keys), np.ascontiguousarray(joined)
 
 
-def merge_together(pieces: list[bytes], rank_file: bytes) -> list[list[int]]:
-    """``merge`` for many short pieces at once: row r of every array belongs to piece r."""
+def merge_together(pieces: list[bytes], rank_file: bytes) -> list[bytes]:
+    """``merge`` for many short pieces at once: row r of every array belongs to piece r.
+
+    The ids of a piece are given as the bytes of 32-bit integers, which take a
+    fraction of a list's memory and join without a loop.
+    """
     ranks, (keys, joined) = vocabulary(rank_file), _pairs(rank_file)
     longest = max(map(len, pieces))
     leaves = 1 << max(0, longest - 2).bit_length()
@@ -142,39 +145,40 @@ def merge_together(pieces: list[bytes], rank_file: bytes) -> list[list[int]]:
         left = before[rows, at]
         some = left >= 0
         put(rows[some], left[some], pair(token[rows[some], left[some]], rank[some], left[some]))
-    ids = token[live].tolist()
-    ends = np.cumsum(live.sum(axis=1)).tolist()
+    ids = token[live].astype(np.int32).tobytes()
+    ends = (4 * np.cumsum(live.sum(axis=1))).tolist()
     return [ids[a:b] for a, b in zip([0, *ends], ends)]
 
 
 @lru_cache(maxsize=2)
-def _known_pieces(rank_file: bytes) -> dict[str, list[int]]:
+def _known_pieces(rank_file: bytes) -> dict[str, bytes]:
     return {}
 
 
-def encode_texts(texts: list[str], rank_file: bytes) -> list[list[int]]:
+def encode_texts(texts: list[str], rank_file: bytes) -> pa.ListArray:
     """Token ids of each text; pieces seen before are looked up."""
     ranks, known = vocabulary(rank_file), _known_pieces(rank_file)
     if len(known) > CACHED_PIECES:
         known.clear()
     split = [regex.findall(SPLIT, text) for text in texts]
     groups: dict[int, list[str]] = {}
-    long: dict[str, list[int]] = {}
+    long: dict[str, bytes] = {}
     for piece in set().union(*split).difference(known):
         raw = piece.encode()
         if raw in ranks:
-            known[piece] = [ranks[raw]]
+            known[piece] = np.int32(ranks[raw]).tobytes()
         elif len(raw) > SHORT_PIECE:
-            long[piece] = merge(raw, ranks)
+            long[piece] = np.array(merge(raw, ranks), np.int32).tobytes()
         else:
             groups.setdefault((len(raw) - 2).bit_length(), []).append(piece)
     for pieces in groups.values():
         known.update(zip(pieces, merge_together([p.encode() for p in pieces], rank_file), strict=True))
     known.update(long)
-    ids = [list(chain.from_iterable(map(known.__getitem__, pieces))) for pieces in split]
+    ids = [b"".join(map(known.__getitem__, pieces)) for pieces in split]
     for piece in long:
         del known[piece]
-    return ids
+    ends = np.cumsum([0, *map(len, ids)]) // 4
+    return pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(np.frombuffer(b"".join(ids), np.int32)))
 
 
 def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids") -> DataFrame:
@@ -186,7 +190,7 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids"
         for batch in batches:
             for part in range(0, batch.num_rows, 256):
                 rows = batch.slice(part, 256)
-                found = pa.array(encode_texts([t or "" for t in rows.column("__text").to_pylist()], rank_file), pa.list_(pa.int32()))
+                found = encode_texts([t or "" for t in rows.column("__text").to_pylist()], rank_file)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], found], [*names, ids])
 
     fields = [docs.schema[c] for c in names]
@@ -200,7 +204,7 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", data: str = "da
     names = [c for c in encoded.columns if c != data]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens = {rank: token for token, rank in vocabulary(rank_file).items()}
+        tokens = {rank: token for token, rank in vocabulary(rank_file).items()}  # ranks may have gaps
         for batch in batches:
             rows = batch.column(names.index(ids))
             found = pa.array([b"".join(map(tokens.__getitem__, rows[i].values.tolist() if rows[i].is_valid else ())) for i in range(len(rows))], pa.binary())
