@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir, new_output_dir
 from ..sources.tables import read_table
-from . import archive, html_text, language_model, mixing, nearest, personal, quality, tokens, toxicity
+from . import archive, html_text, language_model, mixing, nearest, ngram_join, personal, quality, tokens, toxicity
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -96,3 +96,8 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
     docs = docs.select("doc_id", F.coalesce(_fold(10) == 0, F.lit(False)).alias("held_out"), "text")
     return language_model.score(docs, ~F.col("held_out"))
+
+
+def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The group of near copies every document belongs to."""
+    return ngram_join.join_groups(read_table(spark, source_dir, "documents"))
