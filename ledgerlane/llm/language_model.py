@@ -16,6 +16,7 @@ sent to all tasks.
 
 from __future__ import annotations
 
+import zlib
 from collections.abc import Iterator
 
 import numpy as np
@@ -30,7 +31,7 @@ from .wordhash import mix, slices, word_hashes
 SMOOTHING = 0.1
 GROUP_TEXTS = 2048
 PART_TEXTS = 4096
-SLICE_WORDS = 3_000_000
+SLICE_WORDS = 1_000_000
 # Keys are a part number and 40 more bits, the last of which tells words from pairs.
 KEY_BYTES = 5
 END = np.uint64(0x5851F42D4C957F2D)
@@ -70,6 +71,15 @@ def _unpack(data: bytes) -> np.ndarray:
     return out.reshape(-1).view("<u8")
 
 
+def _pack_totals(totals: np.ndarray) -> bytes:
+    """Most totals are small: byte by byte, their upper bytes are long runs of zeros."""
+    return zlib.compress(np.ascontiguousarray(totals.astype("<i8").view(np.uint8).reshape(-1, 8).T).tobytes(), 1)
+
+
+def _unpack_totals(data: bytes) -> np.ndarray:
+    return np.ascontiguousarray(np.frombuffer(zlib.decompress(data), np.uint8).reshape(8, -1).T).reshape(-1).view("<i8")
+
+
 def _requests(parts: int):
     """From ``group, train, text`` rows to one row of packed keys for each part and slice of the rows."""
 
@@ -120,18 +130,18 @@ def _add_up(requests: pd.DataFrame) -> pd.DataFrame:
     totals = np.bincount(place, read("counts"), len(distinct)).astype(np.int64)
     words = totals[(distinct & np.uint64(1)) == 0]
     part = requests["part"].iloc[0]
-    rows = [(-1, part, np.array([words.sum(), (words > 0).sum()]).tobytes())]
+    rows = [(-1, part, _pack_totals(np.array([words.sum(), (words > 0).sum()])))]
     asked = np.unique(group.astype(np.int64) * len(distinct) + place)
     group, place = np.divmod(asked, len(distinct))
     cuts = np.flatnonzero(np.concatenate([[True], group[1:] != group[:-1], [True]]))
-    rows += [(int(group[a]), part, totals[place[a:b]].tobytes()) for a, b in zip(cuts, cuts[1:])]
+    rows += [(int(group[a]), part, _pack_totals(totals[place[a:b]])) for a, b in zip(cuts, cuts[1:])]
     return pd.DataFrame(rows, columns=["group", "part", "totals"])
 
 
 def _looked_up(texts: pa.Array, answers: pa.Table, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
     """Training counts of each token, of its context and of both together, and where each text begins."""
     answers = answers.sort_by("part")
-    totals = np.concatenate([np.frombuffer(x.as_py(), np.int64) for x in answers.column("totals")])
+    totals = np.concatenate([_unpack_totals(x.as_py()) for x in answers.column("totals")])
     word, pair, starts = keys_of(texts, parts)
     distinct, place = np.unique(np.concatenate([word, pair]), return_inverse=True)
     if len(distinct) != len(totals):
@@ -185,7 +195,7 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
     rows = docs.select(*[F.col(f"`{c}`") for c in names], group.cast("int").alias("group"), F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     requests = rows.select("group", "train", "text").mapInArrow(_requests(parts), "part long, groups binary, sizes binary, keys binary, counts binary")
     answers = requests.groupBy("part").applyInPandas(_add_up, "group long, part long, totals binary").checkpoint()
-    summed = [np.frombuffer(r.totals, np.int64) for r in answers.filter("group = -1").select("totals").toLocalIterator()]
+    summed = [_unpack_totals(r.totals) for r in answers.filter("group = -1").select("totals").toLocalIterator()]
     n_train, n_distinct = (int(x) for x in np.sum(summed, axis=0)) if summed else (0, 0)
     smooth = n_train + SMOOTHING * (n_distinct + 1)
     answers = answers.filter("group >= 0").withColumn("group", F.col("group").cast("int"))

@@ -28,6 +28,9 @@ from .wordhash import mix, slices, word_hashes
 WORDS = 5
 SIMILARITY = 80  # per cent
 FRAGMENTS = 4
+# Much finer fragments are only measured: their sizes bound what two sets can share.
+# A set has as many as keep 4 to 8 shingles in each, and 16 at least.
+MEASURED_BITS = 4
 # Shingles found this often count as frequent and come last in the order.  The list
 # is sent to tasks and so is bounded; the order changes the work, never the result.
 FREQUENT_LEAST = 12
@@ -89,7 +92,7 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``id, n, d1, d2, first``: size and digest of each set, and its first places in the global order.
+    """``id, n, d1, d2, sizes, first``: of each set its size, digest, fragment sizes and first places in the order.
 
     Sets of the required similarity share one of these places.
     """
@@ -111,11 +114,17 @@ def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 digest = [np.zeros(len(rows), np.uint64) for _ in range(2)]
                 for d, salt in zip(digest, (1, 2)):
                     np.add.at(d, text, mix(hashes + np.uint64(salt)))
+                bits = np.maximum(np.frexp(n)[1] - 3, MEASURED_BITS)
+                begins = np.concatenate([[0], np.cumsum(1 << bits)])
+                fine = begins[text] + (hashes >> (64 - bits[text]).astype(np.uint64)).astype(np.int64)
+                sizes = np.minimum(np.bincount(fine, minlength=begins[-1]), 255).astype(np.uint8)
+                buffers = [None, pa.py_buffer(begins.astype(np.int32)), pa.py_buffer(sizes)]
+                sizes = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text[first], minlength=len(rows)))])
                 kept = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(place[by_place][first].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), *[pa.array(d.view(np.int64)) for d in digest], kept], ["id", "n", "d1", "d2", "first"])
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), *[pa.array(d.view(np.int64)) for d in digest], sizes, kept], ["id", "n", "d1", "d2", "sizes", "first"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, n long, d1 long, d2 long, first array<long>")
+    return docs.select("id", "text").mapInArrow(run, "id long, n long, d1 long, d2 long, sizes binary, first array<long>")
 
 
 def _enough(overlap: Column | np.ndarray, n_a: Column, n_b: Column) -> Column:
@@ -124,17 +133,21 @@ def _enough(overlap: Column | np.ndarray, n_a: Column, n_b: Column) -> Column:
 
 
 def _can_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Drop pairs whose first places leave too few shingles to share."""
+    """Drop pairs whose fragment sizes differ by more than similar sets can."""
+
+    def apart(a: np.ndarray, b: np.ndarray) -> int:
+        if len(a) < len(b):
+            a, b = b, a
+        a = a.reshape(len(b), -1).sum(axis=1, dtype=np.int64)
+        return int(np.abs(a - b).sum())
+
     for batch in batches:
-        columns = [batch.column(c).to_numpy() for c in ("n_a", "n_b")]
-        kept = []
-        for first_a, first_b, n_a, n_b in zip(batch.column("first_a"), batch.column("first_b"), *columns):
-            x, y = (np.asarray(v.values).view(np.uint64) for v in (first_a, first_b))
-            upto = min(x[-1], y[-1])  # as far as both are known
-            x, y = x[x <= upto], y[y <= upto]
-            shared = int((y[np.minimum(np.searchsorted(y, x), len(y) - 1)] == x).sum()) if len(y) else 0
-            kept.append(bool(_enough(shared + min(n_a - len(x), n_b - len(y)), n_a, n_b)))
-        yield pa.RecordBatch.from_arrays([batch.column(c).filter(pa.array(kept, pa.bool_())) for c in ("a", "b", "n_a", "n_b")], ["a", "b", "n_a", "n_b"])
+        n = batch.column("n_a").to_numpy() + batch.column("n_b").to_numpy()
+        sizes = ([np.frombuffer(x, np.uint8) for x in batch.column(c).to_pylist()] for c in ("sizes_a", "sizes_b"))
+        # Shingles in one set only number n - 2 * overlap.
+        only = np.array([apart(a, b) for a, b in zip(*sizes)], np.int64)
+        kept = pa.array(_enough((n - only) / 2, n, 0))
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(kept) for c in ("a", "b", "n_a", "n_b")], ["a", "b", "n_a", "n_b"])
 
 
 def _fragments(docs: DataFrame) -> DataFrame:
@@ -165,9 +178,9 @@ def _partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBa
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
     """Those of the pairs ``a, b`` that are similar enough, by summing the overlaps of all fragments."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("first").alias(f"first_{c}"))
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sizes").alias(f"sizes_{c}"))
     sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(_enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
-    open_pairs = sized.select("a", "b", "n_a", "n_b", "first_a", "first_b").mapInArrow(_can_be_similar, "a long, b long, n_a long, n_b long").checkpoint()
+    open_pairs = sized.select("a", "b", "n_a", "n_b", "sizes_a", "sizes_b").mapInArrow(_can_be_similar, "a long, b long, n_a long, n_b long").checkpoint()
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     parts = _fragments(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")).checkpoint()
     met = open_pairs.join(parts.select(F.col("id").alias("a"), "fragment", F.col("hashes").alias("x")), "a").join(
@@ -207,8 +220,8 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     described = described_sets(docs, frequent_shingles(docs))
     every = described.select("id", "n", "d1", "d2").checkpoint()
-    sets = described.filter("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min_by("first", "id").alias("first"))
-    sets = sets.select("id", "n", "first").checkpoint()
+    sets = described.filter("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min_by(F.struct("sizes", "first"), "id").alias("x"))
+    sets = sets.select("id", "n", "x.sizes", "x.first").checkpoint()
 
     place = Window.partitionBy("h")
     met = sets.select("id", F.explode("first").alias("h")).select("id", "h", F.min("id").over(place).alias("hub"), F.max("id").over(place).alias("last"))
