@@ -30,7 +30,7 @@ from .wordhash import mix, slices, word_hashes
 
 SMOOTHING = 0.1
 GROUP_TEXTS = 2048
-PART_TEXTS = 4096
+PART_TEXTS = 1024
 SLICE_WORDS = 1_000_000
 # Keys are a part number and 40 more bits, the last of which tells words from pairs.
 KEY_BYTES = 5
