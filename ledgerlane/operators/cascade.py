@@ -28,7 +28,6 @@ from .constraints import Edge
 
 Tables = dict[str, DataFrame]
 
-MAX_ROUNDS = 1000
 
 
 @dataclass(frozen=True)
@@ -102,7 +101,6 @@ def walk(
     edges: list[Edge],
     start: Tables,
     eligible: dict[str, Column] | None = None,
-    max_rounds: int = MAX_ROUNDS,
 ) -> Tables:
     """Rows reachable from ``start`` along ``edges``, parent to child, per table.
 
@@ -122,8 +120,6 @@ def walk(
     depth = 0
     while frontier:
         depth += 1
-        if depth > max_rounds:
-            raise RuntimeError(f"no fixed point after {max_rounds} rounds")
         found: Tables = {}
         for e in edges:
             if e.parent not in frontier or e.child not in tables:
@@ -148,12 +144,12 @@ def walk(
 
 
 def dependent_rows(
-    tables: Tables, edges: list[Edge], root: str, seed, audit: Audit = AUDIT, max_rounds: int = MAX_ROUNDS
+    tables: Tables, edges: list[Edge], root: str, seed, audit: Audit = AUDIT
 ) -> DataFrame:
     """Every row reachable from the seed, as ``(table_name, row_id, depth)``; changes nothing."""
     narrow = _narrow(tables, edges, audit)
     start = {root: _seed_rows(tables[root], seed).select(*narrow[root].columns)}
-    reached = walk(narrow, edges, start, max_rounds=max_rounds)
+    reached = walk(narrow, edges, start)
     parts = [
         rows.select(F.lit(t).alias("table_name"), F.col(rid_name(narrow[t])).cast("bigint").alias("row_id"), F.col("__depth").cast("int").alias("depth"))
         for t, rows in reached.items()
@@ -231,7 +227,6 @@ def cascade_soft_delete(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
-    max_rounds: int = MAX_ROUNDS,
 ) -> CascadeResult:
     """Soft-delete live seed rows, then every audited row under a row marked by ``actor``.
 
@@ -252,7 +247,7 @@ def cascade_soft_delete(
         pre = narrow[t].filter(audit.marked(actor))
         start[t] = pre.unionByName(seeds) if t == root else pre
     eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in audited}
-    reached = walk(narrow, follow, start, eligible, max_rounds)
+    reached = walk(narrow, follow, start, eligible)
     changed = {}
     for t, rows in reached.items():
         r = rid_name(narrow[t])
@@ -429,10 +424,9 @@ def cascade_hard_delete(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
-    max_rounds: int = MAX_ROUNDS,
 ) -> HardDeleteResult:
     """Physical deletion: mark, remove unaudited children, mark their orphans, purge."""
-    soft = cascade_soft_delete(tables, edges, root, seed, actor, now, audit, max_rounds)
+    soft = cascade_soft_delete(tables, edges, root, seed, actor, now, audit)
     return finish_hard_delete(soft, edges, root, actor, now, audit)
 
 
@@ -467,7 +461,6 @@ def resume_hard_delete(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
-    max_rounds: int = MAX_ROUNDS,
 ) -> HardDeleteResult:
     """Finish a physical deletion that stopped part-way.
 
@@ -483,7 +476,7 @@ def resume_hard_delete(
     audited = [t for t in tables if audit.on(tables[t])]
     start = {t: narrow[t].filter(audit.marked(actor)) for t in audited}
     eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in audited}
-    reached = walk(narrow, follow, start, eligible, max_rounds)
+    reached = walk(narrow, follow, start, eligible)
     changed = {}
     out = dict(tables)
     for t, rows in reached.items():
@@ -501,7 +494,6 @@ def cascade_restore(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
-    max_rounds: int = MAX_ROUNDS,
 ) -> CascadeResult:
     """Restore deleted seed rows, then deleted audited rows under live rows restored by ``actor``.
 
@@ -521,7 +513,7 @@ def cascade_restore(
         pre = narrow[t].filter(F.coalesce(restored_by_actor, F.lit(False)))
         start[t] = pre.unionByName(seeds) if t == root else pre
     eligible = {t: F.col(audit.flag) == 1 for t in audited}
-    reached = walk(narrow, follow, start, eligible, max_rounds)
+    reached = walk(narrow, follow, start, eligible)
     changed = {}
     out = dict(tables)
     r_root = rid_name(narrow[root])

@@ -14,10 +14,8 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir
 
-MAX_ROUNDS = 64
 
-
-def ancestry(nodes: DataFrame, node: str, parent: str, max_rounds: int = MAX_ROUNDS) -> DataFrame:
+def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     """``node, root, depth, in_cycle`` for every row of ``nodes``.
 
     A node whose parent is NULL or names no existing node is a root at
@@ -41,7 +39,7 @@ def ancestry(nodes: DataFrame, node: str, parent: str, max_rounds: int = MAX_ROU
         "id", "ptr", "dist", F.col("rid").isNotNull().alias("done")
     ).checkpoint()
     resolved = state.filter("done").count()
-    for _ in range(max_rounds):
+    while True:
         hop = state.select(
             F.col("id").alias("hid"), F.col("ptr").alias("hptr"), F.col("dist").alias("hdist"), F.col("done").alias("hdone")
         )
@@ -56,8 +54,6 @@ def ancestry(nodes: DataFrame, node: str, parent: str, max_rounds: int = MAX_ROU
         if now == resolved:
             break
         resolved = now
-    else:
-        raise RuntimeError(f"hierarchy not resolved after {max_rounds} rounds")
     return state.select(
         F.col("id").alias(node),
         F.when(F.col("done"), F.col("ptr")).alias("root"),

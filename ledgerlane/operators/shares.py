@@ -61,7 +61,6 @@ def adjustment_targets(
     total=100,
 ) -> DataFrame:
     """The one row of each selected group that absorbs its residual."""
-    picked = shares.join(selected_groups(headers, selected, group), group, "left_semi")
     smallest = F.min(
         F.struct(
             F.coalesce(F.col(share), F.lit(Decimal("0"))).alias("rank_share"),
@@ -71,8 +70,9 @@ def adjustment_targets(
             F.col("version").alias("version"),
         )
     ).alias("t")
-    agg = picked.groupBy(group).agg(smallest, *_group_stats(share, total))
-    return agg.select(
+    # Aggregated before groups are selected, so that a large group's rows are never sent to one task.
+    agg = shares.groupBy(group).agg(smallest, *_group_stats(share, total))
+    return agg.join(selected_groups(headers, selected, group), group, "left_semi").select(
         group,
         F.col("t.share_id").alias("share_id"),
         F.col("t.member_id").alias(member),

@@ -178,3 +178,11 @@ def test_resume_finishes_a_stopped_run(registry):
     resumed = ops.resume_hard_delete(stopped, edges, "asset", "run", NOW)
     for t in tables:
         assert sorted(r.id for r in resumed.tables[t].collect()) == sorted(r.id for r in full.tables[t].collect())
+
+
+def test_deep_chains_resolve_without_a_round_limit(spark):
+    from ledgerlane.operators.hierarchy import ancestry
+
+    chain = spark.createDataFrame([(i, i - 1 if i else None) for i in range(90)], "unit long, above long")
+    depths = {r.unit: (r.root, r.depth) for r in ancestry(chain, "unit", "above").collect()}
+    assert depths == {i: (0, i) for i in range(90)}

@@ -141,3 +141,12 @@ def test_merge_update_rejects_repeated_source_keys(spark):
     twice = source.unionByName(spark.createDataFrame([(1, 12)], "id bigint, v int"))
     with pytest.raises(ValueError):
         merge_update(target, twice, ["id"], {"v": F.col("source.v")})
+
+
+def test_large_groups_are_summed_before_they_are_shuffled(spark, small_dir):
+    from ledgerlane.operators import shares as share_ops
+    from ledgerlane.sources.tables import read_table
+
+    rows, headers = (read_table(spark, small_dir, t) for t in ("expense_shares", "expense_headers"))
+    plan = share_ops.adjustment_targets(rows, headers)._jdf.queryExecution().sparkPlan().toString()
+    assert plan.index("Join") < plan.index("partial_min")  # the join stands above the aggregate
