@@ -8,8 +8,9 @@ fragments: the overlap of a pair is counted in each fragment separately and
 summed per pair, which keeps the rows of very long documents small.
 
 Groups of near copies are not expanded into all pairs.  Documents that meet are
-first compared with one hub; what that leaves in different components is then
-compared pair by pair, so no link between components is missed.
+first compared with one hub.  What that leaves in different components is then
+compared pair by pair, so no link between components is missed; here the sizes of
+two sets and how early they meet rule out most copies with many changes.
 """
 
 from __future__ import annotations
@@ -36,6 +37,8 @@ MEASURED_BITS = 4
 FREQUENT_LEAST = 12
 FREQUENT_MOST = 500_000
 TASK_SHINGLES = 8_000_000
+# Size classes for each power of e: sets of one class differ by 5 per cent at most.
+SIZE_CLASSES = 20
 # Up to this many identifiers (a few MB) are sent to the texts, beyond it texts move to them.
 BROADCAST_IDS = 500_000
 FACTORS = np.random.default_rng(11).integers(1, 2**63, WORDS + 1, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -92,7 +95,8 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
 
 
 def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
-    """``id, n, d1, d2, sizes, first``: of each set its size, digest, fragment sizes and first places in the order.
+    """``id, n, d1, d2, rare, sizes, first``: of each set its size, digest, number of shingles
+    that are not frequent, fragment sizes and first places in the order.
 
     Sets of the required similarity share one of these places.
     """
@@ -105,9 +109,12 @@ def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 hashes, text = shingle_sets(rows.column("text"))
                 n = np.bincount(text, minlength=len(rows))
                 place = hashes >> np.uint64(1)
+                rare = n
                 if len(known):
                     at = np.minimum(np.searchsorted(known, hashes), len(known) - 1)
-                    place = np.where(known[at] == hashes, order[at].astype(np.uint64) | np.uint64(1 << 63), place)
+                    often = known[at] == hashes
+                    place = np.where(often, order[at].astype(np.uint64) | np.uint64(1 << 63), place)
+                    rare = n - np.bincount(text[often], minlength=len(rows))
                 by_place = np.lexsort((place, text))
                 ends = np.cumsum(n)
                 first = np.arange(len(text)) - np.repeat(ends - n, n) < np.repeat(n - -(-SIMILARITY * n // 100) + 1, n)
@@ -122,9 +129,9 @@ def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 sizes = pa.Array.from_buffers(pa.binary(), len(rows), buffers)
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text[first], minlength=len(rows)))])
                 kept = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(place[by_place][first].view(np.int64)))
-                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), *[pa.array(d.view(np.int64)) for d in digest], sizes, kept], ["id", "n", "d1", "d2", "sizes", "first"])
+                yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), *[pa.array(d.view(np.int64)) for d in digest], pa.array(rare), sizes, kept], ["id", "n", "d1", "d2", "rare", "sizes", "first"])
 
-    return docs.select("id", "text").mapInArrow(run, "id long, n long, d1 long, d2 long, sizes binary, first array<long>")
+    return docs.select("id", "text").mapInArrow(run, "id long, n long, d1 long, d2 long, rare long, sizes binary, first array<long>")
 
 
 def _enough(overlap: Column | np.ndarray, n_a: Column, n_b: Column) -> Column:
@@ -209,6 +216,35 @@ def components(links: DataFrame) -> DataFrame:
             return state
 
 
+def _size_class(n: Column) -> Column:
+    return F.floor(F.log(n) * SIZE_CLASSES).cast("int")
+
+
+def pairs_between(places: DataFrame) -> DataFrame:
+    """``a, b`` of different components ``c`` that may be similar, from rows ``id, n, i, h, c``.
+
+    ``i`` is how many of a set's ``n`` shingles come before place ``h``.  If two
+    sets first meet there, they share what is left of either at most.  So the
+    smaller set of a pair need only be found by its earliest places, and the
+    larger one by more of them the smaller its partner is.  Components meet
+    first and their members then, so a large component is not compared with itself.
+    """
+    left = F.col("n") - F.col("i")
+    smaller = places.filter(_enough(left, F.col("n"), F.col("n"))).withColumn("size", _size_class(F.col("n")))
+    sizes = F.sequence(_size_class(F.col("n") * SIMILARITY / 100) - 1, _size_class(F.col("n")))
+    # One less than the smallest size of a class, against rounding.
+    least = F.exp(F.col("size") / SIZE_CLASSES) - 1
+    larger = places.withColumn("size", F.explode(sizes)).filter(_enough(left, F.col("n"), least))
+    side = lambda rows, c: rows.select("h", "size", F.col("c").alias(f"c_{c}"), F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("i").alias(f"i_{c}"))
+    smaller, larger = side(smaller, "a").checkpoint(), side(larger, "b").checkpoint()
+    cell = ["h", "size"]
+    apart = smaller.select(*cell, "c_a").distinct().join(larger.select(*cell, "c_b").distinct(), cell).filter("c_a <> c_b")
+    met = apart.join(smaller, [*cell, "c_a"]).join(larger, [*cell, "c_b"])
+    n_a, n_b = F.col("n_a"), F.col("n_b")
+    possible = (n_a <= n_b) & _enough(F.least(n_a - F.col("i_a"), n_b - F.col("i_b")), n_a, n_b)
+    return met.filter(possible).select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct()
+
+
 def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> DataFrame:
     """``key, n_shingles, component_id`` for every document.
 
@@ -220,21 +256,22 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     docs = docs.select(F.col(key).cast("long").alias("id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
     described = described_sets(docs, frequent_shingles(docs))
     every = described.select("id", "n", "d1", "d2").checkpoint()
-    sets = described.filter("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min_by(F.struct("sizes", "first"), "id").alias("x"))
-    sets = sets.select("id", "n", "x.sizes", "x.first").checkpoint()
+    sets = described.filter("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min_by(F.struct("rare", "sizes", "first"), "id").alias("x"))
+    sets = sets.select("id", "n", "x.rare", "x.sizes", "x.first").checkpoint()
 
+    # The text with the fewest shingles of its own is the likeliest original of its copies.
     place = Window.partitionBy("h")
-    met = sets.select("id", F.explode("first").alias("h")).select("id", "h", F.min("id").over(place).alias("hub"), F.max("id").over(place).alias("last"))
-    met = met.filter("hub <> last").select("id", "h", "hub").checkpoint()
+    hub = F.min(F.struct("rare", "id")).over(place)["id"]
+    met = sets.select("id", F.col("n").cast("int").alias("n"), "rare", F.posexplode("first").alias("i", "h"))
+    met = met.select("id", "n", "i", "h", hub.alias("hub"), F.count("id").over(place).alias("k"))
+    met = met.filter("k > 1").drop("k").checkpoint()
     links = similar_pairs(met.filter("id <> hub").select(F.col("hub").alias("a"), F.col("id").alias("b")).distinct(), sets, docs).checkpoint()
 
     # Places where all documents are in one component by now have no link left to find.
-    grouped = met.join(components(links), "id", "left").select("id", "h", "hub", F.coalesce("component", "id").alias("c"))
+    grouped = met.join(components(links), "id", "left").select("id", "n", "i", "h", "hub", F.coalesce("component", "id").alias("c"))
     mixed = grouped.groupBy("h").agg(F.min("c").alias("low"), F.max("c").alias("high")).filter("low <> high").select("h")
-    rest = grouped.filter("id <> hub").join(mixed, "h").select("id", "h", "c").checkpoint()
-    other = rest.select(F.col("id").alias("b"), F.col("h").alias("h2"), F.col("c").alias("c2"))
-    pairs = rest.join(other, (F.col("h") == F.col("h2")) & (F.col("id") < F.col("b")) & (F.col("c") != F.col("c2")))
-    more = similar_pairs(pairs.select(F.col("id").alias("a"), "b").distinct(), sets, docs).checkpoint()
+    rest = grouped.filter("id <> hub").drop("hub").join(mixed, "h")
+    more = similar_pairs(pairs_between(rest), sets, docs).checkpoint()
     found = components(links.unionByName(more)) if not more.isEmpty() else components(links)
 
     classes = every.filter("n > 0").groupBy("n", "d1", "d2").agg(F.min("id").alias("first_id"))

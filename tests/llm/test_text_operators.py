@@ -58,7 +58,22 @@ def test_clean_documents_of_a_failing_host_stay(spark):
     assert [r.doc_id for r in quality.keep_good(docs).collect()] == [99]
 
 
-def test_join_finds_the_components_of_all_pairs(spark, texts):
+def edited_copies():
+    """Copies of one text with ever more changed words, copies of those, and shortened ones."""
+    rng = random.Random(8)
+    made = [[f"w{i}" for i in range(120)]]
+    for i in range(260):
+        words = list(made[0] if i % 3 else rng.choice(made))
+        for _ in range(rng.randrange(7)):
+            words[rng.randrange(len(words))] = f"x{rng.randrange(400)}"
+        made.append(words[: rng.choice([130, 130, 108, 97, 90])])
+    rng.shuffle(made)
+    return [" ".join(w) for w in made]
+
+
+@pytest.mark.parametrize("kind", ["odd", "copies"])
+def test_join_finds_the_components_of_all_pairs(spark, texts, kind):
+    texts = texts if kind == "odd" else edited_copies()
     sets = [shingles(t) for t in texts]
     group = list(range(len(texts)))
     for i, a in enumerate(sets):
