@@ -22,9 +22,14 @@ import regex
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .wordhash import slices
+
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
-# Each worker forgets the pieces it has seen once it knows this many.
-CACHED_PIECES = 300_000
+# A task forgets the pieces it has seen once it knows this many, and all of them when it ends.
+CACHED_PIECES = 200_000
+# Texts are tokenized about this many bytes at a time, and decoded this many rows at a time.
+SLICE_BYTES = 1 << 19
+SLICE_ROWS = 256
 # Pieces up to this many bytes are merged together, longer ones each by itself.
 SHORT_PIECE = 65
 
@@ -188,10 +193,12 @@ def encode(docs: DataFrame, rank_path: str, text: str = "text", ids: str = "ids"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in range(0, batch.num_rows, 256):
-                rows = batch.slice(part, 256)
+            for rows in slices(batch, "__text", SLICE_BYTES):
                 found = encode_texts([t or "" for t in rows.column("__text").to_pylist()], rank_file)
                 yield pa.RecordBatch.from_arrays([*rows.columns[:-1], found], [*names, ids])
+        # Workers outlive their tasks and should not hold memory that the next stage needs.
+        _known_pieces(rank_file).clear()
+        pa.default_memory_pool().release_unused()
 
     fields = [docs.schema[c] for c in names]
     schema = docs.select(*[F.col(f"`{f.name}`") for f in fields], F.array().cast("array<int>").alias(ids)).schema
@@ -206,9 +213,12 @@ def decode(encoded: DataFrame, rank_path: str, ids: str = "ids", data: str = "da
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = {rank: token for token, rank in vocabulary(rank_file).items()}  # ranks may have gaps
         for batch in batches:
-            rows = batch.column(names.index(ids))
-            found = pa.array([b"".join(map(tokens.__getitem__, rows[i].values.tolist() if rows[i].is_valid else ())) for i in range(len(rows))], pa.binary())
-            yield pa.RecordBatch.from_arrays([*batch.columns, found], [*names, data])
+            for start in range(0, batch.num_rows, SLICE_ROWS):
+                part = batch.slice(start, SLICE_ROWS)
+                rows = part.column(names.index(ids))
+                found = pa.array([b"".join(map(tokens.__getitem__, row.values.tolist() if row.is_valid else ())) for row in rows], pa.binary())
+                yield pa.RecordBatch.from_arrays([*part.columns, found], [*names, data])
+        pa.default_memory_pool().release_unused()
 
     kept = encoded.select(*[F.col(f"`{c}`") for c in names])
     return kept.mapInArrow(run, kept.select("*", F.lit(b"").alias(data)).schema)
