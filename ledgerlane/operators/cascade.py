@@ -9,8 +9,8 @@ table with the distinct parent keys of the rows found in the previous
 round, anti-joins what was already visited and checkpoints the new
 frontier to the shared checkpoint folder, so lineage stays one round deep
 and a lost executor only repeats the current round.  Rounds stop at a
-fixed point, which also covers self-references and cycles, and a round
-limit raises rather than truncating.  No business row reaches the driver;
+fixed point, which also covers self-references and cycles, however deep
+the data.  No business row reaches the driver;
 the driver only asks whether a frontier is empty.
 """
 
@@ -29,7 +29,6 @@ from .constraints import Edge
 Tables = dict[str, DataFrame]
 
 
-
 @dataclass(frozen=True)
 class Audit:
     """Names of the audit columns: deleted flag (0/1), actor and time."""
@@ -73,11 +72,16 @@ def referencing(child: DataFrame, edge: Edge, parents: DataFrame) -> DataFrame:
     return _matches(child, edge.child_columns, _keys(parents, edge.parent_columns, "__p"), "__p")
 
 
-def _seed_rows(df: DataFrame, seed) -> DataFrame:
+def _seed_rows(df: DataFrame, seed, match_on: str | None = None) -> DataFrame:
+    """Rows named by a predicate or by a frame of row ids; ``match_on`` adds every row sharing that column's value."""
     if isinstance(seed, DataFrame):
         key = seed.columns[0]
-        return df.join(seed.select(F.col(key).alias(rid_name(df))).distinct(), rid_name(df), "left_semi")
-    return df.filter(F.coalesce(seed, F.lit(False)))
+        rows = df.join(seed.select(F.col(key).alias(rid_name(df))).distinct(), rid_name(df), "left_semi")
+    else:
+        rows = df.filter(F.coalesce(seed, F.lit(False)))
+    if match_on:
+        return df.join(rows.select(match_on).dropna().distinct(), match_on, "left_semi").select(*df.columns)
+    return rows
 
 
 def _narrow(tables: Tables, edges: list[Edge], audit: Audit) -> Tables:
@@ -162,15 +166,20 @@ def _stamp(df: DataFrame, ids: DataFrame, values: dict[str, Column]) -> DataFram
     """Set ``values`` on the rows of ``df`` whose row id is in ``ids``."""
     rid = rid_name(df)
     hits = ids.select(F.col(ids.columns[0]).alias(rid)).distinct().withColumn("__hit", F.lit(True))
-    joined = df.join(hits, rid, "left")
+    return df.join(hits, rid, "left").select(*_stamped(df, F.col("__hit"), values))
+
+
+def _stamped(df: DataFrame, hit: Column, values: dict[str, Column]) -> list[Column]:
+    """The columns of ``df``, with ``values`` where ``hit`` is true."""
     types = dict(df.dtypes)
-    cols = []
-    for c in df.columns:
-        if c in values:
-            cols.append(F.when(F.col("__hit"), values[c].cast(types[c])).otherwise(F.col(c)).alias(c))
-        else:
-            cols.append(F.col(c))
-    return joined.select(*cols)
+    return [F.when(hit, values[c].cast(types[c])).otherwise(F.col(c)).alias(c) if c in values else F.col(c) for c in df.columns]
+
+
+def _stamp_seed(df: DataFrame, seed, match_on: str | None, state: Column, values: dict[str, Column]) -> DataFrame:
+    """Set ``values`` on seed rows in the given state; a plain predicate needs no join."""
+    if isinstance(seed, DataFrame) or match_on:
+        return _stamp(df, _seed_rows(df, seed, match_on).filter(state).select(rid_name(df)), values)
+    return df.select(*_stamped(df, seed & state, values))
 
 
 def _deleted_values(audit: Audit, actor: str, now: dt.datetime) -> dict[str, Column]:
@@ -179,8 +188,7 @@ def _deleted_values(audit: Audit, actor: str, now: dt.datetime) -> dict[str, Col
 
 def soft_delete(df: DataFrame, seed, actor: str, now: dt.datetime, audit: Audit = AUDIT) -> DataFrame:
     """Stamp flag, actor and time on seed rows that are still live."""
-    live = _seed_rows(df, seed).filter(F.col(audit.flag) == 0).select(rid_name(df))
-    return _stamp(df, live, _deleted_values(audit, actor, now))
+    return _stamp_seed(df, seed, None, F.col(audit.flag) == 0, _deleted_values(audit, actor, now))
 
 
 def restore(
@@ -190,11 +198,8 @@ def restore(
 
     ``match_on`` widens the seed to every row sharing that column's value.
     """
-    seeds = _seed_rows(df, seed)
-    if match_on:
-        seeds = df.join(seeds.select(match_on).dropna().distinct(), match_on, "left_semi")
-    ids = seeds.filter(F.col(audit.flag) == 1).select(rid_name(df))
-    return _stamp(df, ids, {audit.flag: F.lit(0), audit.actor: F.lit(actor), audit.at: timestamp(now)})
+    values = {audit.flag: F.lit(0), audit.actor: F.lit(actor), audit.at: timestamp(now)}
+    return _stamp_seed(df, seed, match_on, F.col(audit.flag) == 1, values)
 
 
 @dataclass
@@ -305,7 +310,13 @@ class PurgeResult:
 
 
 def purge(
-    tables: Tables, edges: list[Edge], root: str, actor: str, audit: Audit = AUDIT
+    tables: Tables,
+    edges: list[Edge],
+    root: str,
+    actor: str,
+    audit: Audit = AUDIT,
+    gone: Tables | None = None,
+    required: dict[str, set[str]] | None = None,
 ) -> PurgeResult:
     """Remove rows marked by ``actor`` from the root and the audited tables below it.
 
@@ -314,7 +325,12 @@ def purge(
     whose parent row is removed is set to NULL.  Marked rows that only
     reference each other, cycles included, go together.  Rows deleted by
     other actors are not marked and stay.
+
+    ``gone`` holds rows removed before, whose keys are set to NULL likewise.
+    ``required`` names, per table, columns that may not be NULL, besides the
+    row id: reading a table in which one would have to be fails.
     """
+    gone, required = gone or {}, required or {}
     spark = next(iter(tables.values())).sparkSession
     scope = [t for t in tables_below(root, edges) if t in tables and audit.on(tables[t])]
     marked = {t: tables[t].filter(F.coalesce(audit.marked(actor), F.lit(False))) for t in scope}
@@ -346,9 +362,10 @@ def purge(
         if t in kept_blocked:
             nulls = []
             for e in edges:
-                if e.child != t or e.parent not in removed:
+                absent = removed.get(e.parent, gone.get(e.parent))
+                if e.child != t or absent is None:
                     continue
-                hit = referencing(kept_blocked[t], e, removed[e.parent]).select(rid)
+                hit = referencing(kept_blocked[t], e, absent).select(rid)
                 nulls.append((e, hit))
             kb = kept_blocked[t].select(rid)
             tags = kb.withColumn("__cols", F.array().cast("array<string>"))
@@ -370,8 +387,11 @@ def purge(
             sel = []
             for c in tables[t].columns:
                 if c in fk_cols:
+                    null = F.lit(None)
+                    if c == rid or c in required.get(t, ()):
+                        null = F.raise_error(F.lit(f"{t}.{c} refers to a removed row and may not be null"))
                     sel.append(
-                        F.when(F.coalesce(F.array_contains("nulled", c), F.lit(False)), F.lit(None).cast(types[c]))
+                        F.when(F.coalesce(F.array_contains("nulled", c), F.lit(False)), null.cast(types[c]))
                         .otherwise(F.col(c))
                         .alias(c)
                     )
@@ -424,14 +444,50 @@ def cascade_hard_delete(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
+    required: dict[str, set[str]] | None = None,
 ) -> HardDeleteResult:
-    """Physical deletion: mark, remove unaudited children, mark their orphans, purge."""
+    """Physical deletion: mark, remove unaudited children, mark their orphans, purge.
+
+    Rows below those orphans and removed children go as well, however deep,
+    so no key is left that names a removed row.  ``required`` is as in ``purge``.
+    """
     soft = cascade_soft_delete(tables, edges, root, seed, actor, now, audit)
-    return finish_hard_delete(soft, edges, root, actor, now, audit)
+    return finish_hard_delete(soft, edges, root, actor, now, audit, required)
+
+
+def _clear_below(current: Tables, edges: list[Edge], removed: Tables, orphans: Tables, actor: str, now: dt.datetime, audit: Audit) -> None:
+    """Remove unaudited rows and mark audited ones below ``removed`` and ``orphans``, updating all three."""
+
+    def opens(e: Edge) -> bool:
+        # Audited children of removed rows are orphans already.
+        return e.child in current and (e.parent in orphans or e.parent in removed and not audit.on(current[e.child]))
+
+    if not any(opens(e) for e in edges):
+        return
+    narrow = _narrow(current, edges, audit)
+    start = {t: rows.select(*narrow[t].columns) for t, rows in removed.items()}
+    start |= {t: narrow[t].join(rows.select(rid_name(narrow[t])).distinct(), rid_name(narrow[t]), "left_semi") for t, rows in orphans.items()}
+    eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in current if audit.on(current[t])}
+    for t, rows in walk(narrow, edges, start, eligible).items():
+        rid, below = rid_name(current[t]), rows.filter(F.col("__depth") > 0)
+        if t in eligible:
+            marked = below.select(rid, F.col(audit.flag).alias("was_deleted"))
+            orphans[t] = orphans[t].unionByName(marked, allowMissingColumns=True) if t in orphans else marked
+            current[t] = _stamp(current[t], marked, _deleted_values(audit, actor, now))
+        else:
+            lost = current[t].join(below.select(rid), rid, "left_semi")
+            removed[t] = removed[t].unionByName(lost) if t in removed else lost
+            current[t] = current[t].join(below.select(rid), rid, "left_anti")
 
 
 def finish_hard_delete(
-    soft: CascadeResult, edges: list[Edge], root: str, actor: str, now: dt.datetime, audit: Audit = AUDIT
+    soft: CascadeResult,
+    edges: list[Edge],
+    root: str,
+    actor: str,
+    now: dt.datetime,
+    audit: Audit = AUDIT,
+    required: dict[str, set[str]] | None = None,
 ) -> HardDeleteResult:
     """The physical steps after marking: shared by a full run and a resumed one."""
     current = dict(soft.tables)
@@ -450,7 +506,8 @@ def finish_hard_delete(
     for e in edges:
         if e.parent in shrunk and e.child in current and audit.on(current[e.child]):
             current[e.child], orphans[e.child] = mark_orphans(current[e.child], e, current[e.parent], actor, now, audit)
-    result = purge(current, edges, root, actor, audit)
+    _clear_below(current, edges, removed_unaudited, orphans, actor, now, audit)
+    result = purge(current, edges, root, actor, audit, removed_unaudited, required)
     return HardDeleteResult(result.tables, soft, removed_unaudited, orphans, result)
 
 
@@ -465,10 +522,10 @@ def resume_hard_delete(
     """Finish a physical deletion that stopped part-way.
 
     Whatever the stopped run committed is already in ``tables``: rows it
-    marked carry the actor, rows it purged are gone.  Marking restarts
-    from every row the actor marked, so levels already done are not
-    repeated and levels not reached are completed; children whose marked
-    parent was already purged are found as orphans below audited parents.
+    marked carry the actor.  Marking restarts from every row the actor
+    marked, so levels already done are not repeated and levels not reached
+    are completed.  Marked rows must still be there: a child whose parent
+    is gone cannot be told from one that never had a parent, and stays.
     Running it on a finished state changes nothing.
     """
     narrow = _narrow(tables, edges, audit)
@@ -494,15 +551,17 @@ def cascade_restore(
     actor: str,
     now: dt.datetime,
     audit: Audit = AUDIT,
+    match_on: str | None = None,
 ) -> CascadeResult:
     """Restore deleted seed rows, then deleted audited rows under live rows restored by ``actor``.
 
     Seed rows get the current time; revived children get a NULL time.
     Children are revived whoever deleted them, even when another parent
-    is still deleted.  ``changed`` holds ``(row id, deleted_at)``.
+    is still deleted.  ``match_on`` widens the seed as in ``restore``.
+    ``changed`` holds ``(row id, deleted_at)``.
     """
     narrow = _narrow(tables, edges, audit)
-    seeds = _seed_rows(tables[root], seed).select(*narrow[root].columns).filter(F.col(audit.flag) == 1).checkpoint()
+    seeds = _seed_rows(tables[root], seed, match_on).select(*narrow[root].columns).filter(F.col(audit.flag) == 1).checkpoint()
     if seeds.isEmpty():
         return CascadeResult(dict(tables), {})
     follow = _audited_edges(tables, edges, audit)

@@ -38,22 +38,19 @@ def ancestry(nodes: DataFrame, node: str, parent: str) -> DataFrame:
     state = state.join(roots, F.col("ptr") == F.col("rid"), "left").select(
         "id", "ptr", "dist", F.col("rid").isNotNull().alias("done")
     ).checkpoint()
-    resolved = state.filter("done").count()
-    while True:
-        hop = state.select(
-            F.col("id").alias("hid"), F.col("ptr").alias("hptr"), F.col("dist").alias("hdist"), F.col("done").alias("hdone")
-        )
-        nxt = state.join(hop, F.col("ptr") == F.col("hid"), "left").select(
-            "id",
-            F.when(F.col("done"), F.col("ptr")).otherwise(F.col("hptr")).alias("ptr"),
-            F.when(F.col("done"), F.col("dist")).otherwise(F.col("dist") + F.col("hdist")).alias("dist"),
-            (F.col("done") | F.coalesce(F.col("hdone"), F.lit(False))).alias("done"),
+    # Resolved rows all point at their root, so only the others are joined again.
+    done, rest = state.filter("done"), state.filter("not done")
+    while not rest.isEmpty():
+        hop = done.unionByName(rest).toDF("hid", "hptr", "hdist", "hdone")
+        moved = rest.join(hop, F.col("ptr") == F.col("hid")).select(
+            "id", F.col("hptr").alias("ptr"), (F.col("dist") + F.col("hdist")).alias("dist"), F.col("hdone").alias("done")
         ).checkpoint()
-        now = nxt.filter("done").count()
-        state = nxt
-        if now == resolved:
+        rest = moved.filter("not done")
+        resolved = moved.filter("done")
+        if resolved.isEmpty():
             break
-        resolved = now
+        done = done.unionByName(resolved)
+    state = done.unionByName(rest)
     return state.select(
         F.col("id").alias(node),
         F.when(F.col("done"), F.col("ptr")).alias("root"),

@@ -429,61 +429,70 @@ LEDGER_SCHEMA = T.StructType(
 )
 
 
+# A contract has some ten thousand installments at most, so a task holds little more than this.
+LEDGER_ROWS = 1_000_000
+
+
 def _ledger_batches(batches):
-    """Carry balances forward for every contract of an Arrow batch at once.
+    """Ledger rows of every contract, about ``LEDGER_ROWS`` at a time."""
+    for pdf in batches:
+        rows = (pdf["installments"] - pdf["first_installment"] + 1).clip(lower=0)
+        for _, part in pdf.groupby(rows.cumsum() // LEDGER_ROWS):
+            yield _carried(part)
+
+
+def _carried(pdf):
+    """Carry balances forward for all given contracts at once.
 
     The loop runs over installment steps; each step is one vectorised
     operation over the contracts still running, writing straight into
     preallocated output columns.  Interest is an exact rounded integer
     ratio: opening * rate_e4 / (10^6 * payments_per_year).
     """
-    for pdf in batches:
-        if pdf.empty:
-            continue
-        ids = pdf["contract_id"].to_numpy(np.int64)
-        k0 = pdf["first_installment"].to_numpy(np.int64)
-        pay = pdf["payment_c"].to_numpy(np.int64)
-        rate = pdf["rate_e4"].to_numpy(np.int64)
-        den = pdf["payments_per_year"].to_numpy(np.int64) * 1_000_000
-        balance = pdf["principal_c"].to_numpy(np.int64)
-        steps = (pdf["installments"].to_numpy(np.int64) - k0 + 1).clip(min=0)
-        # Products beyond 2^62 fall back to Python integers, which are exact.
-        exact = np.any(np.abs(balance).astype(float) * np.abs(rate).astype(float) * 4 > 2.0**62)
-        if exact:
-            balance, rate, den, pay = (a.astype(object) for a in (balance, rate, den, pay))
-        total = int(steps.sum())
-        offsets = np.concatenate(([0], np.cumsum(steps)[:-1]))
-        out_open = np.empty(total, dtype=np.int64)
-        out_interest = np.empty(total, dtype=np.int64)
-        order = np.argsort(-steps, kind="stable")
-        live_count = len(order)
-        for t in range(int(steps.max()) if len(steps) else 0):
-            while live_count and steps[order[live_count - 1]] <= t:
-                live_count -= 1
-            live = order[:live_count]
-            b = balance[live]
-            num = b * rate[live]
-            q = (2 * np.abs(num) + den[live]) // (2 * den[live])
-            interest = np.where(num < 0, -q, q)
-            pos = offsets[live] + t
-            out_open[pos] = b.astype(np.int64)
-            out_interest[pos] = interest.astype(np.int64)
-            balance[live] = b - (pay[live] - interest)
-        row_contract = np.repeat(np.arange(len(ids)), steps)
-        local_step = np.arange(total) - np.repeat(offsets, steps)
-        payment = np.repeat(pay.astype(np.int64), steps)
-        principal = payment - out_interest
-        yield pd.DataFrame(
-            {
-                "contract_id": ids[row_contract],
-                "installment_no": (k0[row_contract] + local_step).astype(np.int32),
-                "payment_c": payment,
-                "opening_c": out_open,
-                "interest_c": out_interest,
-                "principal_c": principal,
-                "closing_c": out_open - principal,
-            }
-        )
+    ids = pdf["contract_id"].to_numpy(np.int64)
+    k0 = pdf["first_installment"].to_numpy(np.int64)
+    pay = pdf["payment_c"].to_numpy(np.int64)
+    rate = pdf["rate_e4"].to_numpy(np.int64)
+    den = pdf["payments_per_year"].to_numpy(np.int64) * 1_000_000
+    balance = pdf["principal_c"].to_numpy(np.int64)
+    steps = (pdf["installments"].to_numpy(np.int64) - k0 + 1).clip(min=0)
+    # Products beyond 2^62 fall back to Python integers, which are exact.
+    exact = np.any(np.abs(balance).astype(float) * np.abs(rate).astype(float) * 4 > 2.0**62)
+    if exact:
+        balance, rate, den, pay = (a.astype(object) for a in (balance, rate, den, pay))
+    total = int(steps.sum())
+    offsets = np.concatenate(([0], np.cumsum(steps)[:-1]))
+    out_open = np.empty(total, dtype=np.int64)
+    out_interest = np.empty(total, dtype=np.int64)
+    order = np.argsort(-steps, kind="stable")
+    live_count = len(order)
+    for t in range(int(steps.max()) if len(steps) else 0):
+        while live_count and steps[order[live_count - 1]] <= t:
+            live_count -= 1
+        live = order[:live_count]
+        b = balance[live]
+        num = b * rate[live]
+        q = (2 * np.abs(num) + den[live]) // (2 * den[live])
+        interest = np.where(num < 0, -q, q)
+        pos = offsets[live] + t
+        out_open[pos] = b.astype(np.int64)
+        out_interest[pos] = interest.astype(np.int64)
+        balance[live] = b - (pay[live] - interest)
+    row_contract = np.repeat(np.arange(len(ids)), steps)
+    local_step = np.arange(total) - np.repeat(offsets, steps)
+    payment = np.repeat(pay.astype(np.int64), steps)
+    principal = payment - out_interest
+    return pd.DataFrame(
+        {
+            "contract_id": ids[row_contract],
+            "installment_no": (k0[row_contract] + local_step).astype(np.int32),
+            "payment_c": payment,
+            "opening_c": out_open,
+            "interest_c": out_interest,
+            "principal_c": principal,
+            "closing_c": out_open - principal,
+        }
+    )
 
 
 def roll_forward(contracts: DataFrame) -> DataFrame:

@@ -186,3 +186,51 @@ def test_deep_chains_resolve_without_a_round_limit(spark):
     chain = spark.createDataFrame([(i, i - 1 if i else None) for i in range(90)], "unit long, above long")
     depths = {r.unit: (r.root, r.depth) for r in ancestry(chain, "unit", "above").collect()}
     assert depths == {i: (0, i) for i in range(90)}
+
+
+@pytest.mark.parametrize("notes_audited", [False, True])
+def test_hard_delete_leaves_no_dangling_key_on_deep_graphs(spark, notes_audited):
+    """Tags are unaudited; the notes below them and the details below those are both of one kind."""
+    extra = (0, None, None) if notes_audited else ()
+    columns = f", {AUDIT}" if notes_audited else ""
+    tables = {
+        "asset": spark.createDataFrame(_live(1, 2), f"id bigint, {AUDIT}"),
+        "tag": spark.createDataFrame([(10, 1), (11, 2)], "id bigint, asset_id bigint"),
+        "note": spark.createDataFrame([(20, 10, *extra), (21, 11, *extra)], f"id bigint, tag_id bigint{columns}"),
+        "detail": spark.createDataFrame([(30, 20, *extra), (31, 21, *extra), (32, None, *extra)], f"id bigint, note_id bigint{columns}"),
+    }
+    keys = [Constraint(f"pk_{t}", t, "P", ("id",)) for t in tables]
+    links = [Constraint(f"fk_{c}", c, "R", (f"{p}_id",), f"pk_{p}") for p, c in [("asset", "tag"), ("tag", "note"), ("note", "detail")]]
+    edges = enabled_edges(keys + links, set(tables))
+    result = ops.cascade_hard_delete(tables, edges, "asset", _seed(), "run", NOW)
+    left = {t: sorted(r.id for r in rows.collect()) for t, rows in result.tables.items()}
+    assert left == {"asset": [2], "tag": [11], "note": [21], "detail": [31, 32]}
+    removed = {(r.table_name, r.row_id) for r in result.actions().collect()}
+    assert removed == {("asset", 1), ("tag", 10), ("note", 20), ("detail", 30)}
+
+
+def test_purge_refuses_to_null_a_required_key(spark, registry):
+    tables, edges = registry
+    marked = {t: df.withColumns({"deleted": F.lit(1), "deleted_by": F.lit("run")}) if t in ("asset", "unit") else df for t, df in tables.items()}
+    marked["tag"] = tables["tag"].limit(0)
+    assert ops.purge(marked, edges, "asset", "run").tables["unit"].filter("id = 13").first().asset_id is None
+    with pytest.raises(Exception, match="unit.asset_id refers to a removed row"):
+        ops.purge(marked, edges, "asset", "run", required={"unit": {"asset_id"}}).tables["unit"].collect()
+
+
+def test_a_predicate_is_stamped_without_a_join(registry):
+    asset = registry[0]["asset"]
+    deleted = ops.soft_delete(asset, _seed(), "run", NOW)
+    back = ops.restore(deleted, _seed(), "run", NOW)
+    assert "Join" not in back._jdf.queryExecution().executedPlan().toString()
+    assert [(r.id, r.deleted, r.deleted_by) for r in deleted.orderBy("id").collect()] == [(1, 1, "run"), (2, 0, None)]
+    assert {r.deleted for r in back.collect()} == {0}
+
+
+def test_restore_takes_every_row_that_shares_a_value(spark):
+    lots = spark.createDataFrame([(1, "x", 1, "a", None), (2, "x", 1, "b", None), (3, "y", 1, "a", None), (4, None, 1, "a", None)], f"id bigint, lot string, {AUDIT}")
+    unit = spark.createDataFrame([(10, 2, 1, "b", None), (11, 3, 1, "a", None)], f"id bigint, lot_id bigint, {AUDIT}")
+    edges = enabled_edges([Constraint("pk", "lots", "P", ("id",)), Constraint("fk", "unit", "R", ("lot_id",), "pk")], {"lots", "unit"})
+    assert sorted(r.id for r in ops.restore(lots, _seed(), "run", NOW, match_on="lot").filter("deleted = 0").collect()) == [1, 2]
+    result = ops.cascade_restore({"lots": lots, "unit": unit}, edges, "lots", _seed(), "run", NOW, match_on="lot")
+    assert {(r.table_name, r.row_id) for r in result.changes().collect()} == {("lots", 1), ("lots", 2), ("unit", 10)}

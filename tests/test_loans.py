@@ -3,6 +3,7 @@ from __future__ import annotations
 import datetime as dt
 from decimal import Decimal
 
+import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
@@ -191,3 +192,28 @@ def test_ledger_gap_matches_row_by_row_difference(contracts, holidays, schedule)
     got = {r.contract_id: (r.max_gap, r.gap_installment, r.final_ledger_balance) for r in loans.ledger_gap(contracts, holidays).collect()}
     assert got == expected
     assert got[1][0] >= D("0.01")
+
+
+def test_ledger_comes_in_bounded_batches_and_is_exact_for_large_principals(monkeypatch):
+    n = 400
+    frame = pd.DataFrame(
+        {
+            "contract_id": range(n),
+            "first_installment": 1,
+            "installments": 30,
+            "payments_per_year": 12,
+            "payment_c": 35 * 10**13,
+            "principal_c": [9_999_999_999_999_999 - i for i in range(n)],
+            "rate_e4": 51_234,
+        }
+    )
+    whole = pd.concat(loans._ledger_batches([frame]), ignore_index=True)
+    monkeypatch.setattr(loans, "LEDGER_ROWS", 1000)
+    parts = list(loans._ledger_batches([frame]))
+    assert len(parts) > 10 and max(map(len, parts)) <= 1030
+    pd.testing.assert_frame_equal(pd.concat(parts, ignore_index=True), whole)
+    balance = 9_999_999_999_999_999
+    for row in whole[whole.contract_id == 0].itertuples():
+        interest = int((D(balance) * 51_234 / 12_000_000).quantize(D(1), "ROUND_HALF_UP"))
+        assert (row.opening_c, row.interest_c) == (balance, interest)
+        balance -= 35 * 10**13 - interest
