@@ -85,6 +85,7 @@ def _requests(parts: int):
 
     def send(held: list[tuple[np.ndarray, np.ndarray, np.ndarray]]) -> pd.DataFrame:
         key, group, count = (np.concatenate(x) for x in zip(*held))
+        held.clear()
         major = ((key >> np.uint64(40)) << np.uint64(32)) | group.astype(np.uint64)
         order = np.lexsort((key, major))
         key, major, count = key[order], major[order], count[order]
@@ -99,20 +100,25 @@ def _requests(parts: int):
         return pd.DataFrame(rows, columns=["part", "groups", "sizes", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, n = [], 0
+        # Words and pairs have no key in common; one after the other they take half the memory.
+        words, pairs, n = [], [], 0
         for batch in batches:
             for rows in slices(batch, "text"):
                 word, pair, starts = keys_of(rows.column("text"), parts)
                 lengths = np.diff(starts)
                 group = np.repeat(rows.column("group").to_numpy(), lengths)
                 count = np.repeat(rows.column("train").to_numpy(zero_copy_only=False).astype(np.int32), lengths)
-                held += [(word, group, count), (pair, group, count)]
+                words.append((word, group, count))
+                pairs.append((pair, group, count))
                 n += len(word)
                 if n > SLICE_WORDS:
-                    yield pa.RecordBatch.from_pandas(send(held), preserve_index=False)
-                    held, n = [], 0
-        if held:
-            yield pa.RecordBatch.from_pandas(send(held), preserve_index=False)
+                    for held in (words, pairs):
+                        yield pa.RecordBatch.from_pandas(send(held), preserve_index=False)
+                    n = 0
+        for held in (words, pairs):
+            if held:
+                yield pa.RecordBatch.from_pandas(send(held), preserve_index=False)
+        pa.default_memory_pool().release_unused()
 
     return run
 
