@@ -1,10 +1,11 @@
 """Document quality rules, backed by the record of the host a document is from.
 
-Every document is measured and held against fixed rules.  Failures are then
-counted per host and each host's failure rate is shrunk towards the corpus by
-a beta prior fitted to all hosts, so that a host seen a few times is not
-condemned on thin evidence.  On a host that mostly fails, a document must also
-pass the stricter rules; clean documents stay wherever they come from.
+Every document is measured and held against the strictest rules.  Failures are
+then counted per host and each host's failure rate is shrunk towards the corpus
+by a beta prior fitted to all hosts, so that a host seen a few times is not
+condemned on thin evidence.  The rate sets the limits for the host's documents:
+from the lenient ones where nothing fails to the strictest where most fails.
+Documents that pass the strictest rules stay wherever they come from.
 
 All measures are built-in column functions in one projection over the text:
 no shuffle carries text, and hosts are aggregated map-side first, so a host
@@ -20,7 +21,9 @@ from .columns import WORD, let, total, words
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# Stricter limits for documents of failing hosts.
+MAX_SYMBOLS_PERCENT = 20
+MAX_DUP_LINES = 10
+# The limits tighten with a host's failure rate and are down to these at HOST_FAILURE_RATE.
 STRICT_REPEAT_PERCENT = 30
 STRICT_SYMBOLS_PERCENT = 10
 STRICT_DUP_LINES = 5
@@ -91,23 +94,25 @@ def base_failed() -> Column:
     return (F.col("n_words") < MIN_WORDS) | (100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words"))
 
 
-def strict_failed() -> Column:
+def failed(strictness: Column) -> Column:
+    """Whether a document breaks a rule, with limits from lenient (0) to strictest (1)."""
+    limit = lambda most, least: most - strictness * (most - least)
     return (
         base_failed()
-        | (100 * F.col("n_repeat_words") > STRICT_REPEAT_PERCENT * F.col("n_words"))
-        | (100 * F.col("n_symbols") > STRICT_SYMBOLS_PERCENT * F.col("n_words"))
-        | (F.col("n_dup_lines") > STRICT_DUP_LINES)
+        | (100 * F.col("n_repeat_words") > limit(MAX_REPEAT_PERCENT, STRICT_REPEAT_PERCENT) * F.col("n_words"))
+        | (100 * F.col("n_symbols") > limit(MAX_SYMBOLS_PERCENT, STRICT_SYMBOLS_PERCENT) * F.col("n_words"))
+        | (F.col("n_dup_lines") > limit(MAX_DUP_LINES, STRICT_DUP_LINES))
     )
 
 
 def host_rates(measured: DataFrame, host: str) -> DataFrame:
     """``__host, host_failure_rate`` for every host, shrunk by an empirical beta prior.
 
-    The prior has the mean and (by moments) the spread of the hosts' own
+    A failure is a document that breaks any of the strictest rules.  The prior has the mean and (by moments) the spread of the hosts' own
     rates; with one host, or hosts that all agree, it weighs as one document.
     """
     hosts = measured.groupBy(F.col(f"`{host}`").alias("__host")).agg(
-        F.count(F.lit(1)).alias("n"), F.sum(base_failed().cast("long")).alias("k")
+        F.count(F.lit(1)).alias("n"), F.sum(failed(F.lit(1.0)).cast("long")).alias("k")
     )
     overall = hosts.agg(
         (F.sum("k") / F.sum("n")).alias("m"), F.coalesce(F.var_samp(F.col("k") / F.col("n")), F.lit(0.0)).alias("v")
@@ -123,12 +128,12 @@ def judge(measured: DataFrame, rates: DataFrame, host: str) -> DataFrame:
     """Add ``base_failed``, ``host_failure_rate`` and ``kept`` to measured documents."""
     kept = [F.col(f"`{c}`") for c in measured.columns if c not in ("base_failed", "host_failure_rate", "kept")]
     joined = measured.select(*kept).join(rates, F.col(f"`{host}`").eqNullSafe(F.col("__host")), "left")
-    bad_host = F.col("host_failure_rate") > HOST_FAILURE_RATE
+    strictness = F.least(F.lit(1.0), F.col("host_failure_rate") / HOST_FAILURE_RATE)
     return joined.select(
         *kept,
         base_failed().alias("base_failed"),
         "host_failure_rate",
-        (~base_failed() & ~(bad_host & strict_failed())).alias("kept"),
+        (~failed(strictness)).alias("kept"),
     )
 
 

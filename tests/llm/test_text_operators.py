@@ -58,6 +58,15 @@ def test_clean_documents_of_a_failing_host_stay(spark):
     assert [r.doc_id for r in quality.keep_good(docs).collect()] == [99]
 
 
+def test_limits_follow_the_record_of_the_host(spark):
+    clean = " ".join(f"word{i}" for i in range(100))
+    texts = {"clean": clean, "some": clean + " #" * 17, "junk": clean + " #" * 60}
+    hosts = {"good": ["clean"] * 40 + ["some", "junk"], "bad": ["clean"] * 3 + ["some"] + ["junk"] * 40}
+    rows = [(i, texts[kind], kind, host, None) for i, (host, kind) in enumerate((h, k) for h, kinds in hosts.items() for k in kinds)]
+    kept = Counter((r.source, r.lang) for r in quality.keep_good(spark.createDataFrame(rows, DOCS)).collect())
+    assert kept == {("good", "clean"): 40, ("good", "some"): 1, ("bad", "clean"): 3}
+
+
 def edited_copies():
     """Copies of one text with ever more changed words, copies of those, and shortened ones."""
     rng = random.Random(8)
