@@ -2,8 +2,10 @@
 
 Fixed patterns find e-mail addresses, IP addresses, payment cards and
 international phone numbers; what they accept always stands.  Other number-like
-spans are only candidates.  Three labelers (pattern, gazetteer, context) vote
-on every span; expectation-maximisation estimates from the votes alone how
+spans are only candidates: grouped numbers, long runs of digits, account and
+passport numbers with letters, and the parts of what a fixed pattern matched but
+its check refused, as two cards side by side.  Four labelers (pattern, gazetteer,
+context, check digits) vote on every span; expectation-maximisation estimates from the votes alone how
 reliable each labeler is and how likely a span is personal.  These soft labels
 then train the final classifier, a naive Bayes model over the shape and
 surroundings of a span, which decides on the candidates.
@@ -28,11 +30,20 @@ EMAIL = r"(?:\G|(?<![A-Za-z0-9._%+-]))[A-Za-z0-9._%+-]++@[A-Za-z0-9-]++(?:\.[A-Z
 IP = r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++"
 CARD = r"[0-9](?:[\x20-]?[0-9])++"
 PHONE = r"\+[0-9][\x20().0-9-]+[0-9]"
-CANDIDATE = r"(?<![0-9A-Za-z.,+-])\(?[0-9]{2,4}\)?(?:[\x20./-][0-9]{2,5}){1,4}(?![0-9A-Za-z]|[.,-][0-9])"
+# An international phone number that runs on into other numbers, an account number in groups of four,
+# a run of digits and capitals with five digits at least, and digits in groups.
+LONG_PHONE = r"\+[0-9](?:[\x20().-]{0,3}[0-9]){8,14}(?![0-9])"
+GROUPED_ACCOUNT = r"[A-Z]{2}[0-9]{2}\x20[A-Z0-9]{4}(?:\x20(?=[A-Z]{0,3}[0-9])[A-Z0-9]{4}){1,6}(?:\x20(?=[A-Z]{0,2}[0-9])[A-Z0-9]{1,3})?"
+RUN = r"(?=(?:[A-Z]{0,6}[0-9]){5})[A-Z0-9]{7,34}"
+GROUPS = r"\(?[0-9]{2,4}\)?(?:[\x20./-][0-9]{2,5}){1,4}"
+CANDIDATE = rf"{LONG_PHONE}|(?<![0-9A-Za-z.,+-])(?:{GROUPED_ACCOUNT}|{RUN}|{GROUPS})(?![0-9A-Za-z]|[.,-][0-9])"
+CARD_DIGITS = range(12, 20)
 
 PART = r"0*(?:25[0-5]|2[0-4][0-9]|1[0-9]{2}|[1-9]?[0-9])"
-PHONE_SHAPE = r"^\(?[0-9]{3}\)?[\x20./-][0-9]{3,4}[\x20./-][0-9]{3,4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
-DATE_SHAPE = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{4}[\x20/-][0-9]{2,4})$"
+ACCOUNT_SHAPE = r"^[A-Z]{2}[0-9]{2}(?:\x20?[A-Z0-9]){11,30}$"
+CARD_SHAPE = r"^[0-9]{4}([\x20-]?)[0-9]{4}\1[0-9]{4}\1[0-9]{1,7}$|^[0-9]{4}([\x20-])[0-9]{6}\2[0-9]{4,5}$"
+PHONE_SHAPE = r"^\+|^0?[0-9]{10}$|^\(?[0-9]{3}\)?[\x20./-][0-9]{3,4}[\x20./-][0-9]{3,4}$|^[0-9]{3}-[0-9]{2}-[0-9]{4}$"
+DATE_SHAPE = r"^(?:[0-9]{4}[./-][0-9]{1,2}[./-][0-9]{1,2}|[0-9]{1,2}[./-][0-9]{1,2}[./-][0-9]{2,4}|[0-9]{4}[\x20/-][0-9]{2,4}|(?:19|20)[0-9]{2}(?:0[1-9]|1[0-2])(?:[0-2][0-9]|3[01])(?:[0-9]{4}|[0-9]{6})?)$"
 # Dialling and area prefixes that personal numbers commonly start with, and leading digits of years.
 PERSONAL_PREFIXES = r"^(?:0[1-9]|555|800|888|877|866|212|310|415|646|917)"
 YEAR_PREFIXES = r"^(?:19|20)[0-9]{2}(?![0-9])"
@@ -77,6 +88,34 @@ def _luhn(digits: Column) -> Column:
     return total(F.transform(F.sequence(F.lit(0), F.length(digits) - 1), value)) % 10 == 0
 
 
+def _account_check(account: Column) -> Column:
+    """Whether an international account number leaves 1 when divided by 97, letters counting from 10."""
+    plain = F.replace(account, F.lit(" "), F.lit(""))
+    turned = F.concat(F.substring(plain, 5, 34), F.substring(plain, 1, 4))
+    digits = F.transform(F.split(turned, ""), lambda c: F.when(c.rlike("[A-Z]"), F.ascii(c) - 55).otherwise(c.try_cast("int")))
+    return F.aggregate(digits, F.lit(0), lambda acc, d: F.when(d.isNull(), acc).otherwise((acc * F.when(d > 9, 100).otherwise(10) + d) % 97).cast("int")) == 1
+
+
+def _card_parts(text: Column) -> Column:
+    """Whole groups inside refused card matches that have the length and check digit of a card."""
+    refused = F.filter(_found(text, CARD, "card"), lambda s: let(_digits(s["match"]), lambda d: (F.length(d) > CARD_DIGITS[0]) & ~F.when(F.length(d) < CARD_DIGITS.stop, _luhn(d)).otherwise(False)))
+
+    def parts(s: Column) -> Column:
+        begins = F.filter(F.sequence(F.lit(0), F.length(s["match"]) - CARD_DIGITS[0]), lambda i: (i == 0) | F.substring(s["match"], i, F.lit(1)).isin(" ", "-"))
+
+        def at(i: Column) -> Column:
+            # A card has a separator after each digit at most; one more character shows where a group ends.
+            ahead = F.substring(s["match"], i + 1, F.lit(2 * CARD_DIGITS[-1]))
+            found = lambda x: F.array(*[F.regexp_extract(x, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in CARD_DIGITS])
+            whole = F.filter(let(ahead, found), lambda m: F.when(m != "", _luhn(_digits(m))).otherwise(False))
+            start = s["start"] + i
+            return F.transform(whole, lambda m: F.struct(start.alias("start"), F.lit(KINDS.index("number")).alias("kind"), (start + F.length(m)).alias("end"), m.alias("match")))
+
+        return F.flatten(F.transform(begins, at))
+
+    return F.flatten(F.transform(refused, parts))
+
+
 def base_spans(text: Column) -> Column:
     """Spans of the fixed patterns that pass their checks, in order of start and kind."""
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
@@ -97,7 +136,8 @@ def detect(docs: DataFrame, text: str = "text") -> DataFrame:
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
     free = lambda s, base: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
-    more = F.when(body.rlike("[0-9]{2}"), _found(body, CANDIDATE, "number")).otherwise(none)
+    parts = F.when(body.rlike(r"[0-9](?:[\x20-]?[0-9]){12}"), _card_parts(body)).otherwise(none)
+    more = F.when(body.rlike("[0-9]{2}|(?:[0-9][A-Z]+){4}[0-9]"), F.array_distinct(F.concat(_found(body, CANDIDATE, "number"), parts))).otherwise(none)
     spans = let(F.col("__base"), lambda base: F.concat(base, F.filter(more, lambda s: free(s, base))))
 
     def observed(s: Column) -> Column:
@@ -105,13 +145,19 @@ def detect(docs: DataFrame, text: str = "text") -> DataFrame:
         vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
         digits = _digits(s["match"])
         fixed = s["kind"] < KINDS.index("number")
+        card = s["match"].rlike(r"^[0-9\x20-]+$") & F.length(digits).between(CARD_DIGITS[0], CARD_DIGITS[-1])
+        checked = F.when(card, _luhn(digits)).when(s["match"].rlike(ACCOUNT_SHAPE), _account_check(s["match"]))
+        # On its own, a card beside another number would have passed the fixed pattern and gets the same votes.
+        fixed = fixed | F.when(card & s["match"].rlike(CARD_SHAPE), _luhn(digits)).otherwise(False)
+        shaped = s["match"].rlike(PHONE_SHAPE) | s["match"].rlike(ACCOUNT_SHAPE)
         return F.struct(
             s["start"].alias("start"),
             s["kind"].alias("kind"),
             s["end"].alias("end"),
-            vote(fixed | s["match"].rlike(PHONE_SHAPE), s["match"].rlike(DATE_SHAPE)).alias("pattern"),
+            vote(fixed | shaped & ~s["match"].rlike(DATE_SHAPE), s["match"].rlike(DATE_SHAPE)).alias("pattern"),
             vote(fixed & ~digits.rlike(YEAR_PREFIXES) | digits.rlike(PERSONAL_PREFIXES), digits.rlike(YEAR_PREFIXES)).alias("gazetteer"),
             vote(before.rlike(CUES), before.rlike(COUNTER_CUES)).alias("context"),
+            vote(checked, ~checked).alias("check"),
             F.least(F.length(digits), F.lit(20)).alias("length"),
             F.least(F.size(F.split(s["match"], "[^0-9]+")), F.lit(6)).alias("groups"),
         )
@@ -119,7 +165,7 @@ def detect(docs: DataFrame, text: str = "text") -> DataFrame:
     return docs.select("*", base_spans(body).alias("__base")).select("*", F.transform(spans, observed).alias("__spans"))
 
 
-VOTES = ("pattern", "gazetteer", "context")
+VOTES = ("pattern", "gazetteer", "context", "check")
 FEATURES = (*VOTES, "length", "groups")
 
 
@@ -150,7 +196,7 @@ def label_model(counts: dict[tuple[int, ...], int]) -> dict[tuple[int, ...], flo
 def train(detected: DataFrame) -> tuple[Column, Column] | None:
     """The classifier: prior log odds, and log odds per feature value; None without spans."""
     spans = detected.select(F.explode("__spans").alias("s")).select("s.*")
-    rows = spans.groupBy(*FEATURES).count().collect()  # at most 3 * 3 * 3 * 21 * 7 rows
+    rows = spans.groupBy(*FEATURES).count().collect()  # at most 3 * 3 * 3 * 3 * 21 * 7 rows
     if not rows:
         return None
     counts: dict[tuple[int, ...], int] = {}

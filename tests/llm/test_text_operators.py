@@ -102,6 +102,16 @@ def test_personal_data_is_found_and_masked(spark):
     assert masked[1] == "card <card>, tel <phone>." and masked[3] is None and masked[4] == ""
 
 
+def test_numbers_beyond_the_fixed_patterns_are_masked(spark):
+    # Made-up numbers; the cards, the account and the passport belong to nobody.
+    rng = random.Random(6)
+    usual = [f"call {n} or +1 (375) 555-{n:04} or card 4111 1111 1111 1111 on 2024-01-{n % 28 + 1:02}, order {rng.randrange(10**7, 10**8)}" for n in range(300)]
+    hidden = ["7536784127813050 4845168114407329", "4111 1111 1111 1111 5500 0000 0000 0004", "phone: 2125550123", "iban DE89370400440532013000", "iban: DE89 3704 0044 0532 0130 00", "passport C01X00T47"]
+    masked = {r.doc_id: r.text for r in personal.redact(documents(spark, [f"so {h} it is" for h in hidden] + usual)).collect()}
+    assert [masked[i] for i, h in enumerate(hidden) if re.search("[0-9]", masked[i])] == []
+    assert all(re.search("2024-01-[0-9]{2}, order [0-9]{8}$", masked[i]) for i in range(len(hidden), len(masked)))
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 40)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
