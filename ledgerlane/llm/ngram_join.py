@@ -139,6 +139,11 @@ def _enough(overlap: Column | np.ndarray, n_a: Column, n_b: Column) -> Column:
     return (100 + SIMILARITY) * overlap >= SIMILARITY * (n_a + n_b)
 
 
+# Both sets of a pair: identifiers, digests that tell apart texts under one identifier, and sizes.
+SIDES = ["a", "b", "d_a", "d_b", "n_a", "n_b"]
+SIDES_SCHEMA = ", ".join(f"{c} long" for c in SIDES)
+
+
 def _can_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Drop pairs whose fragment sizes differ by more than similar sets can."""
 
@@ -154,11 +159,11 @@ def _can_be_similar(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatc
         # Shingles in one set only number n - 2 * overlap.
         only = np.array([apart(a, b) for a, b in zip(*sizes)], np.int64)
         kept = pa.array(_enough((n - only) / 2, n, 0))
-        yield pa.RecordBatch.from_arrays([batch.column(c).filter(kept) for c in ("a", "b", "n_a", "n_b")], ["a", "b", "n_a", "n_b"])
+        yield pa.RecordBatch.from_arrays([batch.column(c).filter(kept) for c in SIDES], SIDES)
 
 
 def _fragments(docs: DataFrame) -> DataFrame:
-    """``id, fragment, hashes``: each set cut at fixed points of the order."""
+    """``id, digest, fragment, hashes``: each set cut at fixed points of the order."""
     width = -(-(1 << 64) // FRAGMENTS)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -170,31 +175,36 @@ def _fragments(docs: DataFrame) -> DataFrame:
                 for i, key in enumerate(rows.column("id").to_pylist()):
                     own = hashes[cuts[i] : cuts[i + 1]]
                     ends = [0, *np.searchsorted(own, np.array([width * f for f in range(1, FRAGMENTS)], np.uint64)), len(own)]
-                    out += [{"id": key, "fragment": f, "hashes": own[a:b].tobytes()} for f, (a, b) in enumerate(zip(ends, ends[1:]))]
-                yield pa.RecordBatch.from_pylist(out, pa.schema([("id", pa.int64()), ("fragment", pa.int32()), ("hashes", pa.binary())]))
+                    digest = int(mix(own + np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
+                    out += [{"id": key, "digest": digest, "fragment": f, "hashes": own[a:b].tobytes()} for f, (a, b) in enumerate(zip(ends, ends[1:]))]
+                yield pa.RecordBatch.from_pylist(out, pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("fragment", pa.int32()), ("hashes", pa.binary())]))
 
-    return docs.select("id", "text").mapInArrow(run, "id long, fragment int, hashes binary")
+    return docs.select("id", "text").mapInArrow(run, "id long, digest long, fragment int, hashes binary")
 
 
 def _partial_overlaps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         sets = ([np.frombuffer(v.as_py(), np.uint64) for v in batch.column(c)] for c in ("x", "y"))
         n = [len(np.intersect1d(x, y, assume_unique=True)) for x, y in zip(*sets)]
-        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in ("a", "b", "n_a", "n_b")], pa.array(n, pa.int64())], ["a", "b", "n_a", "n_b", "n"])
+        yield pa.RecordBatch.from_arrays([*[batch.column(c) for c in (*SIDES, "fragment")], pa.array(n, pa.int64())], [*SIDES, "fragment", "n"])
 
 
 def similar_pairs(pairs: DataFrame, sets: DataFrame, docs: DataFrame) -> DataFrame:
-    """Those of the pairs ``a, b`` that are similar enough, by summing the overlaps of all fragments."""
-    side = lambda c: sets.select(F.col("id").alias(c), F.col("n").alias(f"n_{c}"), F.col("sizes").alias(f"sizes_{c}"))
+    """Those of the pairs ``a, b`` that are similar enough, by summing the overlaps of all fragments.
+
+    A row that is repeated in ``docs`` repeats its fragments; each counts once.
+    """
+    side = lambda c: sets.select(F.col("id").alias(c), F.col("d1").alias(f"d_{c}"), F.col("n").alias(f"n_{c}"), F.col("sizes").alias(f"sizes_{c}"))
     sized = pairs.join(side("a"), "a").join(side("b"), "b").filter(_enough(F.least("n_a", "n_b"), F.col("n_a"), F.col("n_b")))
-    open_pairs = sized.select("a", "b", "n_a", "n_b", "sizes_a", "sizes_b").mapInArrow(_can_be_similar, "a long, b long, n_a long, n_b long").checkpoint()
+    open_pairs = sized.select(*SIDES, "sizes_a", "sizes_b").mapInArrow(_can_be_similar, SIDES_SCHEMA).checkpoint()
     ids = open_pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct().checkpoint()
     parts = _fragments(docs.join(broadcast_if_small(ids, BROADCAST_IDS), "id", "left_semi")).checkpoint()
-    met = open_pairs.join(parts.select(F.col("id").alias("a"), "fragment", F.col("hashes").alias("x")), "a").join(
-        parts.select(F.col("id").alias("b"), "fragment", F.col("hashes").alias("y")), ["b", "fragment"]
+    met = open_pairs.join(parts.select(F.col("id").alias("a"), F.col("digest").alias("d_a"), "fragment", F.col("hashes").alias("x")), ["a", "d_a"]).join(
+        parts.select(F.col("id").alias("b"), F.col("digest").alias("d_b"), "fragment", F.col("hashes").alias("y")), ["b", "d_b", "fragment"]
     )
-    counted = met.select("a", "b", "n_a", "n_b", "x", "y").mapInArrow(_partial_overlaps, "a long, b long, n_a long, n_b long, n long")
-    summed = counted.groupBy("a", "b", "n_a", "n_b").agg(F.sum("n").alias("n"))
+    counted = met.select(*SIDES, "fragment", "x", "y").mapInArrow(_partial_overlaps, f"{SIDES_SCHEMA}, fragment int, n long")
+    once = [F.coalesce(F.max(F.when(F.col("fragment") == f, F.col("n"))), F.lit(0)) for f in range(FRAGMENTS)]
+    summed = counted.groupBy(*SIDES).agg(sum(once[1:], once[0]).alias("n"))
     return summed.filter(_enough(F.col("n"), F.col("n_a"), F.col("n_b"))).select("a", "b")
 
 
@@ -257,7 +267,7 @@ def join_groups(docs: DataFrame, text: str = "text", key: str = "doc_id") -> Dat
     described = described_sets(docs, frequent_shingles(docs))
     every = described.select("id", "n", "d1", "d2").checkpoint()
     sets = described.filter("n > 0 and id is not null").groupBy("n", "d1", "d2").agg(F.min("id").alias("id"), F.min_by(F.struct("rare", "sizes", "first"), "id").alias("x"))
-    sets = sets.select("id", "n", "x.rare", "x.sizes", "x.first").checkpoint()
+    sets = sets.select("id", "d1", "n", "x.rare", "x.sizes", "x.first").checkpoint()
 
     # The text with the fewest shingles of its own is the likeliest original of its copies.
     place = Window.partitionBy("h")

@@ -94,6 +94,17 @@ def test_join_finds_the_components_of_all_pairs(spark, texts, kind):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in rows} == {i: (len(s), group[i]) for i, s in enumerate(sets)}
 
 
+def test_repeated_rows_do_not_link_different_documents(spark):
+    words = lambda name, begin, end: [f"{name}{i}" for i in range(begin, end)]
+    whole, start, end = words("w", 0, 1000), words("w", 0, 780) + words("x", 0, 220), words("y", 0, 220) + words("w", 220, 1000)
+    other = [f"v{w}" for w in whole], [f"v{w}" for w in start], [f"v{w}" for w in end]
+    # Document 1 is there twice; document 3 has two texts, each as far from document 4.
+    rows = [(0, start), (1, whole), (1, whole), (3, other[1]), (3, other[2]), (4, other[0])]
+    docs = spark.createDataFrame([(i, " ".join(w), None, None, None) for i, w in rows], DOCS)
+    assert {(r.doc_id, r.component_id) for r in ngram_join.join_groups(docs).collect()} == {(i, i) for i, _ in rows}
+    assert sorted(r.doc_id for r in ngram_join.keep_one(docs).collect()) == [0, 1, 3, 4]
+
+
 def test_personal_data_is_found_and_masked(spark):
     texts = ["mail a@b.c_d@e.f or 1.2.3.4.5.6.7.8", "card 4111 1111 1111 1111, tel +1 (375) 555-3132.", "300.1.1.1 and 4111 1111 1111 1112", None, ""]
     found = personal.detect(documents(spark, texts)).select("doc_id", personal.described(F.col("__base")).alias("s")).collect()
