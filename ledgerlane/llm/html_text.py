@@ -27,9 +27,12 @@ STOP_WORDS = frozenset(
     porque que se sin sobre su sus también un una y ya""".split()
 )
 SKIPPED = "script|style|noscript|template|iframe|object|svg|canvas|head|textarea|select"
-# Quoted attribute values are bounded so that stray quotes cost no more than linear time.
+# A quoted value may hold tags.  One that does must end like a value; otherwise its quote was
+# never closed, the next quote belongs to another tag, and the tag ends at its first ">".
+VALUE = r"""=\s*+(?:"[^"<>]*+"|'[^'<>]*+'|"[^"]*+"(?=[\s/>])|'[^']*+'(?=[\s/>]))"""
+# Possessive repeats never go back, so a tag takes linear time however long its values are.
 TOKEN = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b[^>]*>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*)((?:[^<>\"']+|\"[^\"]{{0,4000}}\"|'[^']{{0,4000}}'){{0,200}}+|[^<>]*)>|<[!?/][^>]*>|[^<]+|<",
+    rf"<!--.*?(?:-->|\Z)|<({SKIPPED})\b(?:[^>=]++|{VALUE}|=)*+>.*?(?:</\1\s*>|\Z)|<(/?)([a-z][a-z0-9:-]*+)((?:[^<>=]++|{VALUE}|=)*+)(>?)|<[!?/][^>]*>|[^<]+|<",
     re.I | re.S,
 )
 BLOCKS = frozenset(
@@ -41,8 +44,9 @@ BLOCKS = frozenset(
 UNNESTED = frozenset("dd dt li option p td th tr".split())
 VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
 BOILERPLATE = frozenset("aside button dialog footer form menu nav".split())
-ROLES = re.compile(r"""\brole\s*=\s*["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)""", re.I)
-NAMED = re.compile(r"""\b(?:class|id)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)""", re.I)
+ROLES = re.compile(r"""["']?(?:navigation|banner|contentinfo|complementary|search|dialog|alert)""", re.I)
+# Other quoted values are matched too, so that nothing inside them counts as an attribute.
+ATTRIBUTE = re.compile(r"""\b(class|id|role)\s*=\s*("[^"]*"|'[^']*'|[^\s>]+)|"[^"]*"|'[^']*'""", re.I)
 # Words that sites use to name the parts around an article.
 PARTS = frozenset(
     """ad ads advert advertisement advertising adverts banner breadcrumb breadcrumbs comment comments consent cookie cookies disqus
@@ -61,8 +65,9 @@ def _boilerplate(name: str, attributes: str, in_article: bool) -> bool:
         return True
     if not attributes:
         return False
-    names = " ".join(NAMED.findall(attributes)).lower()
-    return bool(ROLES.search(attributes)) or not PARTS.isdisjoint(re.findall("[a-z]+", names))
+    found = ATTRIBUTE.findall(attributes)
+    names = " ".join(value for key, value in found if key.lower() in ("class", "id")).lower()
+    return any(key.lower() == "role" and ROLES.match(value) for key, value in found) or not PARTS.isdisjoint(re.findall("[a-z]+", names))
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, str]]:
@@ -83,9 +88,9 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
 
     for token in TOKEN.finditer(page):
         name = token[3]
-        if name is None:
+        if name is None or not (token[2] or token[5]):
             raw = token[0]
-            if raw[0] != "<" or raw == "<":
+            if raw[0] != "<" or raw == "<" or name:
                 text = html.unescape(raw)
                 parts.append(text)
                 linked += len(text) * in_link

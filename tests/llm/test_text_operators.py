@@ -161,6 +161,15 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<article>hi<p>there\n you") == "hi\nthere you" and html_text.main_text("") == ""
 
 
+def test_long_attribute_values_stay_out_of_the_text():
+    inner = '<p class=sidebar>no</p> > ' * 400
+    page = f"""<div data-a='{inner}' data-b="{inner}"><article title="{inner}"><p>The story</p></article></div><p>around</p>"""
+    assert html_text.main_text(page) == "The story"
+    # Quotes that are never closed, or only by the next tag, end with their own tag.
+    assert html_text.main_text(f"<article><p class='a>{'one ' * 2000}</p><p class=\"b>two</p><a href=\"x\">three</a>") == f"{'one ' * 2000}".strip() + "\ntwo\nthree"
+    assert html_text.main_text("<article>1 <b and 2 <p>three") == "1 <b and 2\nthree"
+
+
 def test_archives_give_back_every_payload(spark, out_dir, monkeypatch):
     monkeypatch.setattr(archive, "SEGMENT_CHARS", 10)
     pages = {1: "abc\r\n\r\ndef\r\n\r\r\n\r\n" * 9, 2: None, 3: "", 4: "é" * 30, 5: "\r\n", 6: "é" * 30, 7: "1234567\r\n\r\n"}
