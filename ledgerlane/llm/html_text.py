@@ -11,6 +11,7 @@ from __future__ import annotations
 import html
 import re
 from collections.abc import Iterator
+from dataclasses import dataclass
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -53,6 +54,10 @@ PARTS = frozenset(
     footer gdpr login masthead menu modal nav navbar navigation newsletter notice pagination pager popup promo promoted recommended
     related replies reply respond share sharing sidebar signup social sponsor sponsored subscribe subscription toolbar widget""".split()
 )
+# Those of them that hold articles of their own.
+LISTED = frozenset("comment comments disqus recommended related replies reply respond".split())
+# On these elements such words tell what else the page has.
+WHOLE = frozenset("html body main article".split())
 
 SHORT_WORDS = 10
 LONG_WORDS = 30
@@ -60,14 +65,44 @@ STOPS_LOW, STOPS_HIGH = 0.15, 0.30
 MAX_LINKED = 0.4
 
 
-def _boilerplate(name: str, attributes: str, in_article: bool) -> bool:
-    if name in BOILERPLATE or (name == "header" and not in_article):
-        return True
+@dataclass(slots=True)
+class Element:
+    name: str
+    parent: Element | None = None
+    around: bool = False
+    parts: frozenset[str] = frozenset()
+    region: str = "open"
+
+
+def _marks(attributes: str) -> tuple[bool, frozenset[str]]:
+    """Whether the role is one of a part around the article, and the words of ``PARTS`` in class and id."""
     if not attributes:
-        return False
+        return False, frozenset()
     found = ATTRIBUTE.findall(attributes)
     names = " ".join(value for key, value in found if key.lower() in ("class", "id")).lower()
-    return any(key.lower() == "role" and ROLES.match(value) for key, value in found) or not PARTS.isdisjoint(re.findall("[a-z]+", names))
+    return any(key.lower() == "role" and ROLES.match(value) for key, value in found), PARTS.intersection(re.findall("[a-z]+", names))
+
+
+def _lift(stack: list[Element], name: str, parts: frozenset[str], seen: bool) -> None:
+    """Elements around an article or main element are its layout, whatever their names.
+
+    Comments and links to other pages can be articles as well: ones named so or
+    inside another article lift nothing, and later ones lift no list of them.
+    """
+    if name == "main" or (parts.isdisjoint(LISTED) and all(e.name != "article" for e in stack)):
+        for e in stack:
+            if name == "main" or not seen or e.parts.isdisjoint(LISTED):
+                e.parts = frozenset()
+
+
+def _set_regions(elements: list[Element]) -> None:
+    """Regions from the outermost element inwards."""
+    for e in elements:
+        outer = e.parent.region
+        if outer == "around" or e.around or e.parts or (e.name == "header" and outer != "article"):
+            e.region = "around"
+        else:
+            e.region = "article" if e.name in ("article", "main") else outer
 
 
 def blocks(page: str) -> Iterator[tuple[str, int, str]]:
@@ -76,14 +111,16 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
     The region is ``around`` for parts that are never the article,
     ``article`` inside an article element, and ``open`` elsewhere.
     """
-    stack: list[tuple[str, str]] = [("", "open")]
-    parts, linked, in_link = [], 0, False
+    stack = [Element("")]
+    elements: list[Element] = []
+    found: list[tuple[str, int, Element]] = []
+    pieces, linked, in_link, seen = [], 0, False, False
 
-    def flush() -> Iterator[tuple[str, int, str]]:
+    def flush() -> None:
         nonlocal linked
-        if text := " ".join("".join(parts).split()):
-            yield text, linked, stack[-1][1]
-        parts.clear()
+        if text := " ".join("".join(pieces).split()):
+            found.append((text, linked, stack[-1]))
+        pieces.clear()
         linked = 0
 
     for token in TOKEN.finditer(page):
@@ -92,7 +129,7 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
             raw = token[0]
             if raw[0] != "<" or raw == "<" or name:
                 text = html.unescape(raw)
-                parts.append(text)
+                pieces.append(text)
                 linked += len(text) * in_link
             continue
         name = name.lower()
@@ -100,27 +137,29 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
         if name == "a":
             in_link = not closing
         elif name == "br":
-            parts.append(" ")
-        if name not in BLOCKS and not (token[4] and not closing and name not in VOID and _boilerplate(name, token[4], True)):
+            pieces.append(" ")
+        role, parts = (False, frozenset()) if closing or name in VOID else _marks(token[4])
+        if name not in BLOCKS and not role and not parts:
             # Inline tags matter only where they open a named part or close one.
-            if not closing or all(n != name for n, _ in stack):
+            if not closing or all(e.name != name for e in stack):
                 continue
-        yield from flush()
+        flush()
         if closing:
-            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i][0] == name), 0)
+            depth = next((i for i in range(len(stack) - 1, 0, -1) if stack[i].name == name), 0)
             if depth:
                 del stack[depth:]
         elif name not in VOID:
-            if stack[-1][0] == name and name in UNNESTED or stack[-1][0] == "p":
+            if stack[-1].name == name and name in UNNESTED or stack[-1].name == "p":
                 stack.pop()
-            region = stack[-1][1]
-            if region != "around":
-                if _boilerplate(name, token[4], region == "article"):
-                    region = "around"
-                elif name in ("article", "main"):
-                    region = "article"
-            stack.append((name, region))
-    yield from flush()
+            if name in ("article", "main"):
+                _lift(stack, name, parts, seen)
+                seen = True
+            stack.append(Element(name, stack[-1], role or name in BOILERPLATE, frozenset() if name in WHOLE else parts))
+            elements.append(stack[-1])
+    flush()
+    _set_regions(elements)
+    for text, linked, element in found:
+        yield text, linked, element.region
 
 
 def _first_pass(text: str, linked: int, region: str) -> bool | None:

@@ -161,6 +161,22 @@ def test_main_text_leaves_out_what_surrounds_the_article():
     assert html_text.main_text("<article>hi<p>there\n you") == "hi\nthere you" and html_text.main_text("") == ""
 
 
+@pytest.mark.parametrize(
+    "page",
+    [
+        "<body class='right-sidebar'><article><p>The story</p></article><div class=sidebar>more</div></body>",
+        "<html class=has-banner><body><article class='post has-banner'>The story</article></body></html>",
+        "<div class='layout sidebar-left'><div class=widget>more</div><main id=comments-open><p>The story</main></div>",
+        "<div class='page comments-open'><article>The story</article></div><ol class=comments><li><article id=c1>I agree</article></ol>",
+        "<article>The story<div class=comments><article>I agree</article></div></article>",
+        "<body class=modal-open><div>The story</div><div id=comments><article class=comment>I agree</article></div>",
+    ],
+)
+def test_names_on_the_layout_do_not_drop_the_article(page):
+    story = "The story of the man who was in the house and did not want to leave"
+    assert html_text.main_text(page.replace("The story", story)) == story
+
+
 def test_long_attribute_values_stay_out_of_the_text():
     inner = '<p class=sidebar>no</p> > ' * 400
     page = f"""<div data-a='{inner}' data-b="{inner}"><article title="{inner}"><p>The story</p></article></div><p>around</p>"""
