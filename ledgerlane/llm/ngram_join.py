@@ -36,7 +36,10 @@ MEASURED_BITS = 4
 # is sent to tasks and so is bounded; the order changes the work, never the result.
 FREQUENT_LEAST = 12
 FREQUENT_MOST = 500_000
-TASK_SHINGLES = 8_000_000
+# A task looks for repeated shingles among this many at a time (16 MB).
+TASK_SHINGLES = 2_000_000
+# Texts are cut into shingles about this many bytes at a time.
+SLICE_BYTES = 1 << 19
 # Size classes for each power of e: sets of one class differ by 5 per cent at most.
 SIZE_CLASSES = 20
 # Up to this many identifiers (a few MB) are sent to the texts, beyond it texts move to them.
@@ -73,21 +76,27 @@ def frequent_shingles(docs: DataFrame) -> np.ndarray:
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found, n = [np.zeros(0, np.uint64)], 0
+        held, n = np.empty(TASK_SHINGLES, np.uint64), 0
 
         def repeated() -> pa.RecordBatch:
-            hashes, counts = np.unique(np.concatenate(found), return_counts=True)
-            return pa.record_batch({"h": hashes[counts > 1].view(np.int64), "n": counts[counts > 1]})
+            own = held[:n]
+            own.sort()
+            again, counts = np.unique(own[1:][own[1:] == own[:-1]], return_counts=True)
+            return pa.record_batch({"h": again.view(np.int64), "n": counts + 1})
 
         for batch in batches:
-            for rows in slices(batch, "text"):
-                found.append(shingle_sets(rows.column("text"))[0])
-                n += len(found[-1])
-                if n > TASK_SHINGLES:
-                    yield repeated()
-                    found, n = [], 0
-        if found:
-            yield repeated()
+            for rows in slices(batch, "text", SLICE_BYTES):
+                new = shingle_sets(rows.column("text"))[0]
+                while len(new):
+                    taken = new[: len(held) - n]
+                    held[n : n + len(taken)] = taken
+                    n, new = n + len(taken), new[len(taken) :]
+                    if n == len(held):
+                        yield repeated()
+                        n = 0
+        yield repeated()
+        # Workers outlive their tasks and should not hold memory that the next stage needs.
+        pa.default_memory_pool().release_unused()
 
     often = docs.select("text").mapInArrow(run, "h long, n long").groupBy("h").agg(F.sum("n").alias("n")).filter(F.col("n") >= FREQUENT_LEAST)
     rows = often.orderBy(F.col("n").desc(), "h").limit(FREQUENT_MOST).toPandas()
@@ -105,7 +114,7 @@ def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 hashes, text = shingle_sets(rows.column("text"))
                 n = np.bincount(text, minlength=len(rows))
                 place = hashes >> np.uint64(1)
@@ -130,6 +139,7 @@ def described_sets(docs: DataFrame, frequent: np.ndarray) -> DataFrame:
                 offsets = np.concatenate([[0], np.cumsum(np.bincount(text[first], minlength=len(rows)))])
                 kept = pa.ListArray.from_arrays(pa.array(offsets, pa.int32()), pa.array(place[by_place][first].view(np.int64)))
                 yield pa.RecordBatch.from_arrays([rows.column("id"), pa.array(n), *[pa.array(d.view(np.int64)) for d in digest], pa.array(rare), sizes, kept], ["id", "n", "d1", "d2", "rare", "sizes", "first"])
+        pa.default_memory_pool().release_unused()
 
     return docs.select("id", "text").mapInArrow(run, "id long, n long, d1 long, d2 long, rare long, sizes binary, first array<long>")
 
@@ -168,7 +178,7 @@ def _fragments(docs: DataFrame) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for rows in slices(batch, "text"):
+            for rows in slices(batch, "text", SLICE_BYTES):
                 hashes, text = shingle_sets(rows.column("text"))
                 cuts = np.searchsorted(text, np.arange(len(rows) + 1))
                 out = []
@@ -178,6 +188,7 @@ def _fragments(docs: DataFrame) -> DataFrame:
                     digest = int(mix(own + np.uint64(1)).sum(dtype=np.uint64).view(np.int64))
                     out += [{"id": key, "digest": digest, "fragment": f, "hashes": own[a:b].tobytes()} for f, (a, b) in enumerate(zip(ends, ends[1:]))]
                 yield pa.RecordBatch.from_pylist(out, pa.schema([("id", pa.int64()), ("digest", pa.int64()), ("fragment", pa.int32()), ("hashes", pa.binary())]))
+        pa.default_memory_pool().release_unused()
 
     return docs.select("id", "text").mapInArrow(run, "id long, digest long, fragment int, hashes binary")
 
