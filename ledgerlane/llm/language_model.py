@@ -38,6 +38,8 @@ END = np.uint64(0x5851F42D4C957F2D)
 BUCKETS = 48
 RATIO_BINS = 8
 EM_ROUNDS = 100
+# The mixture weights are learned on a tenth of the training texts, but on this many at least.
+WEIGHING_TEXTS = 1000
 
 
 def keys_of(texts: pa.Array, parts: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -96,7 +98,7 @@ def _requests(parts: int):
         rows = []
         for a, b in zip(cuts, cuts[1:]):
             groups, sizes = np.unique(major[a:b] & np.uint64(0xFFFFFFFF), return_counts=True)
-            rows.append((int(part[a]), groups.astype(np.int32).tobytes(), sizes.astype(np.int32).tobytes(), _pack(key[a:b]), count[a:b].astype(np.int32).tobytes()))
+            rows.append((int(part[a]), _pack_totals(groups), _pack_totals(sizes), _pack(key[a:b]), _pack_totals(count[a:b])))
         return pd.DataFrame(rows, columns=["part", "groups", "sizes", "keys", "counts"])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -129,7 +131,7 @@ def _add_up(requests: pd.DataFrame) -> pd.DataFrame:
     The row of group -1 has the part's number of training tokens and of
     distinct ones.
     """
-    read = lambda column: np.concatenate([np.frombuffer(x, np.int32) for x in requests[column]])
+    read = lambda column: np.concatenate([_unpack_totals(x) for x in requests[column]])
     keys = np.concatenate([_unpack(x) for x in requests["keys"]])
     group = np.repeat(read("groups"), read("sizes"))
     distinct, place = np.unique(keys, return_inverse=True)
@@ -169,7 +171,8 @@ def fit_weights(ratios: pd.DataFrame) -> np.ndarray:
 
     ``ratios`` has, for held-out tokens, the ``bucket``, the binned logarithm
     ``bin`` of pair estimate over word estimate (null if the pair is unseen)
-    and the number ``n`` of tokens.
+    and the number ``n`` of tokens.  Buckets that no token is in take their
+    weight from the buckets around them.
     """
     weights = np.zeros(BUCKETS)
     for bucket, rows in ratios.groupby("bucket"):
@@ -179,6 +182,9 @@ def fit_weights(ratios: pd.DataFrame) -> np.ndarray:
             share = weight * ratio / (weight * ratio + 1 - weight)
             weight = min(1 - 1e-6, (n * share).sum() / n.sum())
         weights[int(bucket)] = weight if bucket else 0.0
+    learned = np.unique(ratios.loc[ratios["bucket"] > 0, "bucket"]).astype(int)
+    if len(learned):
+        weights[1:] = np.interp(np.arange(1, BUCKETS), learned, weights[learned])
     return weights
 
 
@@ -194,12 +200,14 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
     groups = max(1, -(-n_docs // GROUP_TEXTS))
     parts = parts or max(8, -(-n_docs // PART_TEXTS))
     names = [c for c in docs.columns if c != text]
-    place = F.xxhash64(F.lit(1), F.col(key))
-    # Weights are learned on a tenth of the training texts, which have groups of their own.
-    weighing = F.coalesce(train, F.lit(False)) & (F.pmod(F.xxhash64(F.lit(2), F.col(key)), F.lit(10)) == 0)
-    group = F.pmod(place, F.lit(groups)) * 2 + weighing.cast("int")
-    rows = docs.select(*[F.col(f"`{c}`") for c in names], group.cast("int").alias("group"), F.coalesce(train, F.lit(False)).alias("train"), F.coalesce(F.col(text), F.lit("")).alias("text"))
-    requests = rows.select("group", "train", "text").mapInArrow(_requests(parts), "part long, groups binary, sizes binary, keys binary, counts binary")
+    # The text is hashed as well, so that rows without a key spread over all groups.
+    drawn = lambda seed, n: F.pmod(F.xxhash64(F.lit(seed), F.col(key), F.col(text)), F.lit(n))
+    train = F.coalesce(train, F.lit(False))
+    # The texts that weights are learned on have groups of their own.
+    weighing = train & (drawn(2, max(1, n_docs)) < max(WEIGHING_TEXTS, n_docs // 10))
+    group = drawn(1, groups) * 2 + weighing.cast("int")
+    rows = docs.select(*[F.col(f"`{c}`") for c in names], group.cast("int").alias("__group"), train.alias("__train"), F.coalesce(F.col(text), F.lit("")).alias("__text"))
+    requests = rows.select(F.col("__group").alias("group"), F.col("__train").alias("train"), F.col("__text").alias("text")).mapInArrow(_requests(parts), "part long, groups binary, sizes binary, keys binary, counts binary")
     answers = requests.groupBy("part").applyInPandas(_add_up, "group long, part long, totals binary").checkpoint()
     summed = [_unpack_totals(r.totals) for r in answers.filter("group = -1").select("totals").toLocalIterator()]
     n_train, n_distinct = (int(x) for x in np.sum(summed, axis=0)) if summed else (0, 0)
@@ -207,7 +215,7 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
     answers = answers.filter("group >= 0").withColumn("group", F.col("group").cast("int"))
 
     def ratios(texts: pa.Table, found: pa.Table) -> pa.Table:
-        word, context, pair, _ = _looked_up(texts.column("text").combine_chunks(), found, parts)
+        word, context, pair, _ = _looked_up(texts.column("__text").combine_chunks(), found, parts)
         word, context, pair = word - 1, context - 1, pair - 1  # the token itself is held out
         bucket = _bucket(context)
         with np.errstate(divide="ignore", invalid="ignore"):
@@ -217,12 +225,12 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
         frame = frame.groupby(["bucket", "bin"], dropna=False).size().reset_index(name="n")
         return pa.Table.from_pandas(frame.astype({"bucket": "int64", "bin": "float64"}), preserve_index=False)
 
-    held_out = rows.filter(weighing).select("group", "text").groupBy("group").cogroup(answers.filter("group % 2 = 1").groupBy("group"))
+    held_out = rows.filter("__group % 2 = 1").select("__group", "__text").groupBy("__group").cogroup(answers.filter("group % 2 = 1").groupBy("group"))
     binned = held_out.applyInArrow(ratios, "bucket long, bin double, n long").groupBy("bucket", "bin").agg(F.sum("n").alias("n"))
     weights = fit_weights(binned.toPandas().replace({np.nan: None}).astype({"bin": "float64"}))  # a bounded grid
 
     def scores(texts: pa.Table, found: pa.Table) -> pa.Table:
-        word, context, pair, starts = _looked_up(texts.column("text").combine_chunks(), found, parts)
+        word, context, pair, starts = _looked_up(texts.column("__text").combine_chunks(), found, parts)
         base = (word + SMOOTHING) / smooth if smooth else np.ones(len(word))
         weight = weights[_bucket(context)]
         mixed = weight * pair / np.maximum(context, 1) + (1 - weight) * base
@@ -233,4 +241,4 @@ def score(docs: DataFrame, train: Column, text: str = "text", key: str = "doc_id
 
     zero = [F.lit(0).cast("long").alias(c) for c in ("n_tokens", "n_known", "train_tokens")] + [F.lit(0.0).alias(c) for c in ("base_score", "score")]
     schema = docs.select(*[F.col(f"`{c}`") for c in names], *zero).schema
-    return rows.drop("train").groupBy("group").cogroup(answers.groupBy("group")).applyInArrow(scores, schema)
+    return rows.drop("__train").groupBy("__group").cogroup(answers.groupBy("group")).applyInArrow(scores, schema)

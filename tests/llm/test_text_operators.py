@@ -229,3 +229,11 @@ def test_tokens_match_the_public_library_and_decode_back(spark, texts):
     for r in tokens.decode(tokens.encode(documents(spark, texts), path), path).collect():
         text = texts[r.doc_id] or ""
         assert r.ids == same.encode_ordinary(text) and bytes(r.data) == text.encode()
+
+
+def test_language_model_mixes_on_small_tables_and_keeps_all_columns(spark):
+    texts = ["one two one two three", "one two four", "one two one two", "five one two", None, ""]
+    docs = documents(spark, texts).withColumnsRenamed({"lang": "group", "source": "train"}).withColumn("id", F.lit(1))
+    rows = language_model.score(docs, F.lit(True)).collect()
+    assert {r.doc_id for r in rows} == set(range(6)) and rows[0].train in ("a", "b", None)
+    assert all(r.score > r.base_score for r in rows if r.doc_id < 4)
