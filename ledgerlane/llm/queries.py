@@ -6,14 +6,16 @@ one row per record with the figures that identify the operator's result.
 
 from __future__ import annotations
 
+import hashlib
 import os
 
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir, new_output_dir
 from ..sources.tables import read_table
-from . import archive, html_text, language_model, mixing, nearest, ngram_join, personal, quality, tokens, toxicity
+from . import archive, centroids, chunk_tokens, filter_audit, html_text, language_model, mixing, nearest, ngram_join, personal, quality, tokens, toxicity
 
 
 def document_quality(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -101,3 +103,39 @@ def language_scores(spark: SparkSession, source_dir: str) -> DataFrame:
 def similar_documents(spark: SparkSession, source_dir: str) -> DataFrame:
     """The group of near copies every document belongs to."""
     return ngram_join.join_groups(read_table(spark, source_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, source_dir: str, k: int = 8, rounds: int = 10, seed: int = 3) -> DataFrame:
+    """The cluster of every vector, how far it is from its centroid, and how tight clusters are."""
+    ensure_checkpoint_dir(spark)
+    vectors = centroids.usable(read_table(spark, source_dir, "embeddings"))
+    drawn = F.sha2(F.concat(F.lit(f"{seed}:"), F.col("vec_id").cast("string")).cast("binary"), 256)
+    means = centroids.refine(vectors, centroids.first_centroids(vectors, k, drawn), rounds)
+    found = centroids.assign(vectors, means).checkpoint()
+    sums = found.groupBy("cluster").agg(F.sum(F.col("distance").cast("decimal(28,0)")).alias("s")).collect()  # k rows at most
+    total = sum(int(r.s) for r in sums)
+    digest = lambda c: hashlib.sha256(",".join(map(str, means[c])).encode()).hexdigest()
+    figures = [(r.cluster, int(r.s), total, digest(r.cluster)) for r in sums]
+    clusters = spark.createDataFrame(figures, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
+
+
+@F.pandas_udf("string")
+def _ids_sha256(ids: pd.Series) -> pd.Series:
+    return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
+
+
+def shared_chunk_ids(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Digests of every document's tokens, encoded by shared chunks, and of the text they decode to."""
+    definition = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    docs = read_table(spark, source_dir, "documents").select("doc_id", "text")
+    coded = chunk_tokens.decode(chunk_tokens.encode(docs, definition), definition)
+    return coded.select(
+        "doc_id", F.size("ids").cast("long").alias("n_tokens"), _ids_sha256("ids").alias("ids_sha256"), F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256")
+    )
+
+
+def filter_interactions(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What five filters remove from every source, in each order they could run in."""
+    docs, labels = (read_table(spark, source_dir, t) for t in ("documents", "labels"))
+    return filter_audit.audit(filter_audit.failures(docs, labels))
