@@ -20,6 +20,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -112,6 +113,7 @@ class ChunkEncoder:
 
     def __init__(self, definition: str):
         self.definition = definition
+        self.vocabulary = encoding(definition)
         self.known: dict[bytes, bytes] = {}
         self.size = 0
 
@@ -119,7 +121,7 @@ class ChunkEncoder:
         """Ids of one part as 32-bit integers."""
         if len(part) > LONG_PART:
             return np.array(_library(self.definition).encode(part.decode(), add_special_tokens=False).ids, np.int32).tobytes()
-        return encoding(self.definition).encode_to_numpy(part.decode(), allowed_special="all").tobytes()
+        return self.vocabulary.encode_to_numpy(part.decode(), allowed_special="all").tobytes()
 
     def encode(self, texts: pa.Array) -> pa.ListArray:
         raw = [t.encode() for t in texts.fill_null("").to_pylist()]
@@ -173,7 +175,10 @@ def decode(encoded: DataFrame, path: str, ids: str = "ids", text: str = "text")
         for batch in batches:
             for start in range(0, batch.num_rows, SLICE_ROWS):
                 rows = batch.slice(start, SLICE_ROWS)
-                found = [vocabulary.decode(x or []) for x in rows.column(names.index(ids)).to_pylist()]
+                column = rows.column(names.index(ids))
+                flat = column.flatten().to_numpy()
+                ends = np.cumsum([0, *pc.list_value_length(column).fill_null(0).to_pylist()]).tolist()
+                found = [vocabulary.decode(flat[a:b].tolist()) for a, b in zip(ends, ends[1:])]
                 yield pa.RecordBatch.from_arrays([*rows.columns, pa.array(found, pa.string())], [*names, text])
         pa.default_memory_pool().release_unused()
 
