@@ -4,14 +4,13 @@ Rows are identified by their table's first column.  Foreign keys are the
 enabled ``Edge`` list; a child row is adjacent to a parent row when all its
 key columns are non-NULL and equal the parent's key position by position.
 
-The walk over rows is a frontier loop: each round semi-joins every child
-table with the distinct parent keys of the rows found in the previous
-round, anti-joins what was already visited and checkpoints the new
-frontier to the shared checkpoint folder, so lineage stays one round deep
-and a lost executor only repeats the current round.  Rounds stop at a
-fixed point, which also covers self-references and cycles, however deep
-the data.  No business row reaches the driver;
-the driver only asks whether a frontier is empty.
+The walk over rows is a frontier loop over a narrow table of links
+(``operators.links``): the tables are read once, before the first round,
+and every round's new rows are checkpointed to the shared checkpoint
+folder, so lineage stays one round deep and a lost executor only repeats
+the current round.  Rounds stop at a fixed point, which also covers
+self-references and cycles, however deep the data.  No business row
+reaches the driver; the driver only counts what a round found.
 """
 
 from __future__ import annotations
@@ -24,6 +23,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir
+from . import links
 from .constraints import Edge
 
 Tables = dict[str, DataFrame]
@@ -105,46 +105,25 @@ def walk(
     edges: list[Edge],
     start: Tables,
     eligible: dict[str, Column] | None = None,
+    audit: Audit = AUDIT,
 ) -> Tables:
     """Rows reachable from ``start`` along ``edges``, parent to child, per table.
 
     ``start`` rows have depth 0; every other row gets its least number of
     edges from a start row.  ``eligible`` restricts, per child table, which
     rows may be entered (others are neither returned nor walked through).
-    Returns, per table, the rows found with a ``__depth`` column.
+    Returns, per table with rows, their identifiers, deleted flag (if the
+    table has one) and ``__depth``.
     """
-    spark = next(iter(tables.values())).sparkSession
-    ensure_checkpoint_dir(spark)
-    visited: Tables = {}
-    frontier: Tables = {}
-    for t, rows in start.items():
-        rows = rows.dropDuplicates([rid_name(tables[t])]).withColumn("__depth", F.lit(0))
-        visited[t] = rows
-        frontier[t] = rows
-    depth = 0
-    while frontier:
-        depth += 1
-        found: Tables = {}
-        for e in edges:
-            if e.parent not in frontier or e.child not in tables:
-                continue
-            child = tables[e.child]
-            if eligible and e.child in eligible:
-                child = child.filter(eligible[e.child])
-            hit = referencing(child, e, frontier[e.parent])
-            found[e.child] = hit if e.child not in found else found[e.child].unionByName(hit)
-        frontier = {}
-        for t, rows in found.items():
-            rid = rid_name(tables[t])
-            rows = rows.dropDuplicates([rid])
-            if t in visited:
-                rows = rows.join(visited[t].select(rid), rid, "left_anti")
-            rows = rows.withColumn("__depth", F.lit(depth)).checkpoint()
-            if rows.isEmpty():
-                continue
-            frontier[t] = rows
-            visited[t] = visited[t].unionByName(rows) if t in visited else rows
-    return visited
+    edges = [e for e in edges if e.child in tables and e.parent in tables]
+    found = links.walk(links.links(tables, edges, eligible, audit.flag), links.nodes(tables, edges, start, audit.flag))
+    present = {r.table_name for r in found.select("table_name").distinct().collect()}  # one row per table
+    out = {}
+    for t in [t for t in tables if t in present]:
+        rid, flag = tables[t].columns[0], [F.col("flag").alias(audit.flag)] if audit.on(tables[t]) else []
+        types = dict(tables[t].dtypes)
+        out[t] = found.filter(F.col("table_name") == t).select(F.col("row_id").cast(types[rid]).alias(rid), *flag, F.col("depth").alias("__depth"))
+    return out
 
 
 def dependent_rows(
@@ -153,7 +132,7 @@ def dependent_rows(
     """Every row reachable from the seed, as ``(table_name, row_id, depth)``; changes nothing."""
     narrow = _narrow(tables, edges, audit)
     start = {root: _seed_rows(tables[root], seed).select(*narrow[root].columns)}
-    reached = walk(narrow, edges, start)
+    reached = walk(narrow, edges, start, audit=audit)
     parts = [
         rows.select(F.lit(t).alias("table_name"), F.col(rid_name(narrow[t])).cast("bigint").alias("row_id"), F.col("__depth").cast("int").alias("depth"))
         for t, rows in reached.items()
@@ -252,7 +231,7 @@ def cascade_soft_delete(
         pre = narrow[t].filter(audit.marked(actor))
         start[t] = pre.unionByName(seeds) if t == root else pre
     eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in audited}
-    reached = walk(narrow, follow, start, eligible)
+    reached = walk(narrow, follow, start, eligible, audit)
     changed = {}
     for t, rows in reached.items():
         r = rid_name(narrow[t])
@@ -468,7 +447,7 @@ def _clear_below(current: Tables, edges: list[Edge], removed: Tables, orphans: T
     start = {t: rows.select(*narrow[t].columns) for t, rows in removed.items()}
     start |= {t: narrow[t].join(rows.select(rid_name(narrow[t])).distinct(), rid_name(narrow[t]), "left_semi") for t, rows in orphans.items()}
     eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in current if audit.on(current[t])}
-    for t, rows in walk(narrow, edges, start, eligible).items():
+    for t, rows in walk(narrow, edges, start, eligible, audit).items():
         rid, below = rid_name(current[t]), rows.filter(F.col("__depth") > 0)
         if t in eligible:
             marked = below.select(rid, F.col(audit.flag).alias("was_deleted"))
@@ -533,7 +512,7 @@ def resume_hard_delete(
     audited = [t for t in tables if audit.on(tables[t])]
     start = {t: narrow[t].filter(audit.marked(actor)) for t in audited}
     eligible = {t: ~F.coalesce(audit.marked(actor), F.lit(False)) for t in audited}
-    reached = walk(narrow, follow, start, eligible)
+    reached = walk(narrow, follow, start, eligible, audit)
     changed = {}
     out = dict(tables)
     for t, rows in reached.items():
@@ -572,7 +551,7 @@ def cascade_restore(
         pre = narrow[t].filter(F.coalesce(restored_by_actor, F.lit(False)))
         start[t] = pre.unionByName(seeds) if t == root else pre
     eligible = {t: F.col(audit.flag) == 1 for t in audited}
-    reached = walk(narrow, follow, start, eligible)
+    reached = walk(narrow, follow, start, eligible, audit)
     changed = {}
     out = dict(tables)
     r_root = rid_name(narrow[root])

@@ -16,7 +16,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir
-from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, by_name, edge_of, excluding
+from . import links
+from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, by_name, edge_of, enabled_edges, excluding
 
 Tables = dict[str, DataFrame]
 
@@ -261,3 +262,40 @@ def quarantine_rows(tables: Tables, constraints: list[Constraint]) -> DataFrame:
     return rows.groupBy("table_name", "row_id").agg(
         F.array_sort(F.collect_set("constraint_name")).alias("constraints")
     )
+
+
+def inconsistent_rows(tables: Tables, constraints: list[Constraint]) -> DataFrame:
+    """The rows to set aside so that every enabled constraint holds on the others.
+
+    ``(table_name, row_id, direct, constraints, lost_keys)``, one row per
+    identifier.  ``direct`` rows break a constraint as the tables stand;
+    ``constraints`` names what they break.  The others only lose a parent that
+    was set aside, or lose one that way in turn: their foreign keys match no
+    remaining row.  A key is lost when the last row that is known by it goes.
+    ``lost_keys`` names the foreign keys of a row that match nothing in the end.
+
+    The search starts at the direct rows and follows links, so its rounds read
+    what is below them, not the tables.
+    """
+    edges = enabled_edges(constraints, set(tables))
+    ensure_checkpoint_dir(next(iter(tables.values())).sparkSession)
+    direct = quarantine_rows(tables, constraints).checkpoint()
+    rows = links.nodes(tables, edges, tables)
+    linked = links.links(tables, edges)
+    holders = links.held_keys(rows).checkpoint()
+    gone = links.walk(linked, rows.join(direct, links.NODE, "left_semi"), links.shared_keys(holders)).select(*links.NODE).checkpoint()
+
+    named = linked.join(gone, links.NODE, "left_semi").select("edge", *links.KEY, *links.NODE).checkpoint()
+    remaining = holders.join(named.select(*links.KEY).distinct(), links.KEY, "left_semi").join(gone, links.NODE, "left_anti")
+    names = F.array(*[F.lit(e.name) for e in edges]).cast("array<string>")
+    lost = named.join(remaining, links.KEY, "left_anti").groupBy(*links.NODE).agg(F.array_sort(F.collect_set(F.get(names, F.col("edge")))).alias("lost_keys"))
+    # Rows without an identifier are no one's parent; they are set aside if they break something themselves.
+    aside = gone.unionByName(direct.filter("row_id is null").select(*links.NODE))
+    on = [F.col(f"a.{c}").eqNullSafe(F.col(f"d.{c}")) for c in links.NODE]
+    none = F.array().cast("array<string>")
+    return aside.alias("a").join(direct.alias("d"), on, "left").join(lost.alias("l"), [F.col(f"a.{c}") == F.col(f"l.{c}") for c in links.NODE], "left").select(
+        *[F.col(f"a.{c}").alias(c) for c in links.NODE],
+        F.col("constraints").isNotNull().alias("direct"),
+        F.coalesce("constraints", none).alias("constraints"),
+        F.coalesce("lost_keys", none).alias("lost_keys"),
+    )

@@ -174,17 +174,37 @@ def table_bulk_load_job(
     return _bulk_load_report(spark, tables, cons, catalog, names, output_dir)
 
 
+def _split(tables: dict[str, DataFrame], aside: DataFrame) -> dict[str, DataFrame]:
+    """``clean/<table>`` and ``quarantine/<table>``; quarantined rows carry what ``aside`` says about them."""
+    out = {}
+    for name, df in tables.items():
+        ids = aside.filter(F.col("table_name") == name).drop("table_name").withColumnRenamed("row_id", "__rid")
+        rid = integrity.row_id(df)
+        out[f"clean/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "left_anti")
+        out[f"quarantine/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "inner").drop("__rid")
+    return out
+
+
 def quarantine_invalid_rows(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Split every table into clean rows and quarantined rows with the constraints they break."""
     tables, cons, _ = _load(spark, source_dir)
     ensure_checkpoint_dir(spark)
     # Quarantined rows are few; materialise them once for all the table splits.
     bad = integrity.quarantine_rows(tables, cons).checkpoint()
-    out = {}
-    for name, df in tables.items():
-        ids = bad.filter(F.col("table_name") == name).select(F.col("row_id").alias("__rid"), "constraints")
-        rid = integrity.row_id(df)
-        out[f"clean/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "left_anti")
-        out[f"quarantine/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "inner").drop("__rid")
-    publish_tables(spark, out, output_dir or new_output_dir(spark, "quarantine"))
+    publish_tables(spark, _split(tables, bad), output_dir or new_output_dir(spark, "quarantine"))
     return bad
+
+
+def consistent_load_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Set aside rows until every enabled constraint holds on the rest, and publish both parts.
+
+    Unlike ``quarantine_invalid_rows`` this also sets aside rows whose parents
+    were.  The clean part is validated as written; the job fails if a constraint
+    does not hold on it.
+    """
+    tables, cons, _ = _load(spark, source_dir)
+    aside = integrity.inconsistent_rows(tables, cons).checkpoint()
+    written = publish_tables(spark, _split(tables, aside), output_dir or new_output_dir(spark, "consistent_load"))
+    clean = {name: spark.read.parquet(written[f"clean/{name}"]) for name in tables}
+    integrity.validate_tables(clean, cons, strict=True)
+    return aside.drop("constraints")
