@@ -40,8 +40,10 @@ class Audit:
     def on(self, df: DataFrame) -> bool:
         return all(c in df.columns for c in (self.flag, self.actor, self.at))
 
-    def marked(self, actor: str) -> Column:
-        return (F.col(self.flag) == 1) & (F.col(self.actor) == F.lit(actor))
+    def marked(self, actor: str | None) -> Column:
+        """Rows deleted by ``actor``, or by anyone if it is ``None``."""
+        deleted = F.col(self.flag) == 1
+        return deleted if actor is None else deleted & (F.col(self.actor) == F.lit(actor))
 
 
 AUDIT = Audit()
@@ -292,7 +294,7 @@ def purge(
     tables: Tables,
     edges: list[Edge],
     root: str,
-    actor: str,
+    actor: str | None,
     audit: Audit = AUDIT,
     gone: Tables | None = None,
     required: dict[str, set[str]] | None = None,
@@ -303,7 +305,8 @@ def purge(
     enabled edge) is blocked and kept; on a kept row, every foreign key
     whose parent row is removed is set to NULL.  Marked rows that only
     reference each other, cycles included, go together.  Rows deleted by
-    other actors are not marked and stay.
+    other actors are not marked and stay; without an ``actor`` every deleted
+    row is marked.
 
     ``gone`` holds rows removed before, whose keys are set to NULL likewise.
     ``required`` names, per table, columns that may not be NULL, besides the

@@ -8,6 +8,7 @@ from a catalog table with one row per constraint.  The catalog is metadata
 from __future__ import annotations
 
 import fnmatch
+import re
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame
@@ -96,6 +97,16 @@ def with_enabled(constraints: list[Constraint], names: set[str], enabled: bool =
     return [replace(c, enabled=enabled) if c.name in names else c for c in constraints]
 
 
+def required_columns(constraints: list[Constraint]) -> dict[str, set[str]]:
+    """Per table, the columns that an enabled primary key or ``IS NOT NULL`` rule keeps from being NULL."""
+    out: dict[str, set[str]] = {}
+    for c in constraints:
+        not_null = c.kind == CHECK and re.fullmatch(r"\s*\w+\s+IS\s+NOT\s+NULL\s*", c.rule or "", re.IGNORECASE)
+        if c.enabled and (c.kind == PRIMARY or not_null):
+            out.setdefault(c.table, set()).update(c.columns)
+    return out
+
+
 def parent_first(tables: list[str], edges: list[Edge]) -> list[str]:
     """Tables ordered so every parent comes before its children; cycles stay together
     in input order, and self-references are ignored."""

@@ -117,6 +117,11 @@ def fk_violations(tables: Tables, constraints: list[Constraint]) -> DataFrame:
     return _union(parts, _empty(spark, ROW_SCHEMA))
 
 
+def new_violations(before: Tables, after: Tables, constraints: list[Constraint]) -> DataFrame:
+    """Rows of ``after`` whose foreign key matches nothing there, though it did or they were absent before."""
+    return fk_violations(after, constraints).join(fk_violations(before, constraints), ["constraint_name", "table_name", "row_id"], "left_anti")
+
+
 def violation_counts(tables: Tables, constraints: list[Constraint], names: set[str]) -> DataFrame:
     """``(constraint_name, violations)`` for the named constraints, whatever their flag.
 

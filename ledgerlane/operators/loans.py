@@ -346,8 +346,12 @@ def revision_seed_contracts(contracts: DataFrame, revisions: DataFrame) -> DataF
     The principal is the original schedule's rounded opening balance at the
     revision installment, computed in closed form.
     """
-    joined = revised_contracts(contracts, revisions)
-    return joined.select(
+    return resumed(revised_contracts(contracts, revisions))
+
+
+def resumed(revised: DataFrame) -> DataFrame:
+    """The contract records that continue ``revised_contracts`` from their revisions on."""
+    return revised.select(
         "contract_id",
         "start_date",
         "installments",
@@ -366,6 +370,34 @@ def resume_schedule(
     return amortization_schedule(revision_seed_contracts(contracts, revisions), holidays, rules)
 
 
+def late_settlement(
+    contracts: DataFrame, revisions: DataFrame, holidays: DataFrame, rules: CalendarRules = CalendarRules()
+) -> DataFrame:
+    """What each contract owes or gets back because its revision was recorded late.
+
+    Late installments had their effective date on or before the day of recording
+    and were charged at the old rate.  Payment dates only ever move forward, so
+    the last installment due by that day bounds them: only rows between the
+    revision and that day are generated, at both rates, however long a loan runs.
+    """
+    recorded = F.to_date("recorded_at")
+    # Installment k is due k periods after the start, at the earliest on the first of that month.
+    months = (F.year(recorded) - F.year("start_date")) * 12 + F.month(recorded) - F.month("start_date")
+    due = F.floor(months * _ppy() / 12).cast("int")
+    late = revised_contracts(contracts, revisions).withColumns({"_until": F.least(_n(), due), "recorded_on": recorded}).filter("from_installment <= _until").checkpoint()
+    old = amortization_schedule(late, holidays, rules, until="_until", since="from_installment", in_cents=True)
+    new = resumed(late).join(late.select("contract_id", "_until"), "contract_id")
+    new = amortization_schedule(new, holidays, rules, until="_until", in_cents=True)
+    rows = old.select("contract_id", "effective_date", F.lit(1).alias("n"), F.col("payment_c").alias("charged"), F.lit(0).alias("owed")).unionByName(
+        new.select("contract_id", "effective_date", F.lit(0).alias("n"), F.lit(0).alias("charged"), F.col("payment_c").alias("owed"))
+    )
+    found = rows.join(late.select("contract_id", "revision_id", "from_installment", "recorded_on"), "contract_id").filter("effective_date <= recorded_on")
+    money = lambda cents: cents_to_money(cents, 26)
+    return found.groupBy("contract_id", "revision_id", "from_installment").agg(
+        F.sum("n").alias("installments"), money(F.sum("charged")).alias("charged"), money(F.sum("owed")).alias("owed"), money(F.sum("owed") - F.sum("charged")).alias("difference")
+    )
+
+
 def revised_portfolio_schedule(
     contracts: DataFrame, revisions: DataFrame, holidays: DataFrame, rules: CalendarRules = CalendarRules()
 ) -> DataFrame:

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 from .tables import merge_update
 
 RESIDUAL_TYPE = "decimal(21,2)"
+AMOUNT_TYPE = "decimal(26,2)"
 
 
 def _group_stats(share: str, total) -> list[Column]:
@@ -145,3 +146,42 @@ def unbalanced_groups(shares: DataFrame, headers: DataFrame, group: str = "group
     return res.join(head, group, "left").select(
         group, "expense_no", "concept", "issued_on", "residual", "members", "null_shares"
     )
+
+
+def expense_allocation(shares: DataFrame, headers: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Split each expense among its assets, to the cent; returns the rows charged and the expenses left out.
+
+    Shares are balanced as in ``rebalance_shares``.  An expense is charged if its
+    amount is known and its shares then add up to 100, NULL counting as 0.  Each
+    row gets its part of ``total_amount`` rounded half away from zero, and the
+    row with the group's smallest share takes the cents that rounding leaves.
+
+    Expenses left out have a ``reason``: ``no_header``, ``no_shares``,
+    ``no_amount``, ``null_shares`` or ``unbalanced``.  All figures of a group are
+    added up before rows meet, so a group with a large part of all rows is no
+    single task's work; joins on its number are left to adaptive execution to split.
+    """
+    share = F.coalesce("share", F.lit(Decimal("0")))
+    smallest = F.min(F.struct(share.alias("share"), "member_id", "share_id"))["share_id"].alias("target")
+    groups = shares.groupBy("group_id").agg(smallest, (F.lit(Decimal(100)) - F.sum("share")).cast(RESIDUAL_TYPE).alias("residual"))
+    known = headers.select("group_id", "expense_no", "total_amount", F.lit(True).alias("headed"))
+    groups = groups.join(known, "group_id", "full")
+    reason = (
+        F.when(F.col("headed").isNull(), "no_header")
+        .when(F.col("target").isNull(), "no_shares")
+        .when(F.col("total_amount").isNull(), "no_amount")
+        .when(F.col("residual").isNull(), "null_shares")
+        .when(F.col("expense_no").isNull() & (F.col("residual") != 0), "unbalanced")
+    )
+    groups = groups.withColumn("reason", reason).checkpoint()
+
+    charged = groups.filter("reason is null").select("group_id", "target", "residual", "total_amount")
+    balanced = (share + F.when(F.col("share_id") == F.col("target"), F.col("residual")).otherwise(0)).cast(dict(shares.dtypes)["share"])
+    # Amount and share have two decimals each, so the product in hundredths of a percent is exact.
+    amount = F.round(F.col("total_amount") * F.col("share") * F.lit(Decimal("0.01")), 2).cast(AMOUNT_TYPE)
+    rows = shares.select("share_id", "group_id", "member_id", "share").join(charged, "group_id").withColumn("share", balanced).withColumn("amount", amount).checkpoint()
+    cents = (F.max("total_amount") - F.sum("amount")).cast(AMOUNT_TYPE)
+    left = rows.groupBy("group_id").agg(F.max("target").alias("share_id"), cents.alias("cents")).filter("cents <> 0").drop("group_id")
+    total = (F.col("amount") + F.coalesce("cents", F.lit(Decimal("0")))).cast(AMOUNT_TYPE).alias("amount")
+    allocation = rows.join(left, "share_id", "left").select("share_id", "group_id", "member_id", "share", total)
+    return allocation, groups.filter("reason is not null").select("group_id", "expense_no", "total_amount", "reason")

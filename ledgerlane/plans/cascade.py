@@ -15,7 +15,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import cascade as ops
-from ..operators.constraints import Edge, enabled_edges, from_catalog, parent_first
+from ..operators import integrity
+from ..operators.constraints import Edge, enabled_edges, from_catalog, parent_first, required_columns
 from ..sources.storage import new_output_dir, publish_tables
 from ..sources.tables import CATALOG_TABLE, REGISTRY_TABLES, read_table, read_tables
 
@@ -220,6 +221,42 @@ def cascade_restore_job(spark: SparkSession, source_dir: str, output_dir: str |
     return _counts_per_table(spark, written, result.changed, "restored")
 
 
+def purchase_lot_restore_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Restore every deleted asset bought on the same day as a warehouse, and what was deleted below it."""
+    tables, edges = registry(spark, source_dir)
+    result = ops.cascade_restore(tables, edges, ROOT, F.col("asset_kind") == "nave", RESTORE_ACTOR, RUN_AT, match_on="acquired_on")
+    _publish(spark, result.tables, edges, output_dir, "registry_lot_restore")
+    changes = result.changes("deleted_at")
+    return changes if changes is not None else spark.createDataFrame([], "table_name string, row_id bigint, deleted_at timestamp_ntz")
+
+
+def deleted_backlog_purge_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Remove all soft-deleted registry rows but those that rows still in use refer to.
+
+    A kept row loses its keys to removed rows; the job fails before writing if
+    such a key may not be null.  It also fails if a foreign key of the written
+    tables has a violation that it did not have.
+    """
+    tables, edges = registry(spark, source_dir)
+    constraints = from_catalog(read_table(spark, source_dir, CATALOG_TABLE))
+    result = ops.purge(tables, edges, ROOT, None)
+    removed = _rows(
+        [df.select(F.lit(t).alias("table_name"), integrity.row_id(df).alias("row_id")) for t, df in result.removed.items()], "table_name string, row_id bigint", spark
+    )
+    kept = result.released.select("table_name", "row_id", F.lit("kept").alias("action"), F.array_sort("nulled").alias("nulled"))
+    outcome = removed.select("*", F.lit("removed").alias("action"), F.array().cast("array<string>").alias("nulled")).unionByName(kept).checkpoint()
+    for t, columns in required_columns(constraints).items():
+        needed = F.array(*[F.lit(c) for c in sorted(columns)])
+        stuck = outcome.filter((F.col("table_name") == t) & F.arrays_overlap("nulled", needed)).first()
+        if stuck:
+            raise ValueError(f"{t} row {stuck['row_id']} refers to a removed row by a column that may not be null")
+    written = _publish(spark, result.tables, edges, output_dir, "registry_backlog_purge")
+    broken = integrity.new_violations(tables, written, constraints).first()
+    if broken:
+        raise ValueError(f"{broken['constraint_name']}: row {broken['row_id']} has lost its parent")
+    return outcome
+
+
 def resume_hard_delete(spark: SparkSession, tables: dict[str, DataFrame], edges: list[Edge]) -> DataFrame:
     """Finish a stopped physical deletion of the registry; returns the affected rows."""
     return ops.resume_hard_delete(tables, edges, ROOT, DELETE_ACTOR, RUN_AT).actions()

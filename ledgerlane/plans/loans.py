@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions.money import cents_to_money
 from ..operators import calendar, loans
+from ..sources.storage import ensure_checkpoint_dir
 from ..sources.tables import read_table
 
 
@@ -307,3 +308,9 @@ def schedule_export(spark: SparkSession, source_dir: str, output_dir: str | None
     return written.groupBy("method").agg(
         F.count(F.lit(1)).alias("rows"), F.countDistinct("contract_id").alias("contracts")
     )
+
+
+def late_revision_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What customers owe or get back for installments charged before their revision was recorded."""
+    ensure_checkpoint_dir(spark)
+    return loans.late_settlement(_contracts(spark, source_dir), read_table(spark, source_dir, "rate_revisions"), _holidays(spark, source_dir))

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import shares as ops
-from ..sources.storage import new_output_dir, publish_table
+from ..sources.storage import ensure_checkpoint_dir, new_output_dir, publish_table, publish_tables
 from ..sources.tables import read_table
 
 
@@ -44,3 +44,16 @@ def share_rebalance_job(
     destination = output_dir or new_output_dir(spark, "expense_shares")
     publish_table(spark, ops.rebalance_shares(shares, headers, selected), destination, sort_by=["share_id"])
     return ops.rebalance_changes(shares, headers, selected)
+
+
+def expense_allocation_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Charge every expense to its assets and publish the allocation beside the expenses left out."""
+    ensure_checkpoint_dir(spark)
+    allocation, left_out = ops.expense_allocation(*_tables(spark, source_dir))
+    paths = publish_tables(
+        spark,
+        {"allocation": allocation, "left_out": left_out},
+        output_dir or new_output_dir(spark, "expense_allocation"),
+        sort_by={"allocation": ["group_id", "share_id"], "left_out": ["group_id"]},
+    )
+    return spark.read.parquet(paths["allocation"])
