@@ -2,9 +2,12 @@
 
 Enabling a constraint in a database makes it scan every row; here that
 scan is an ordinary Spark job per constraint: a grouped count for keys, a
-filter for checks and an anti-join for foreign keys.  Results of all
-constraints are unioned into one report, so the whole validation is a
-single job graph and violations are counted where they are found.
+filter for checks and an anti-join for foreign keys, each reading only its
+own columns.  Foreign keys are reduced to distinct values before that join,
+so a parent that a tenth of all rows refer to is one row per task, not a
+group.  Results of all constraints are unioned into one report, so the whole
+validation is a single job graph and violations are counted where they are
+found.
 """
 
 from __future__ import annotations
@@ -17,7 +20,8 @@ from pyspark.sql import functions as F
 
 from ..sources.storage import ensure_checkpoint_dir
 from . import links
-from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, by_name, edge_of, enabled_edges, excluding
+from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, Edge, by_name, enabled_edges, excluding
+from .joins import DEFAULT_BROADCAST_ROWS
 
 Tables = dict[str, DataFrame]
 
@@ -99,21 +103,34 @@ def orphan_rows(child: DataFrame, child_cols, parent: DataFrame, parent_cols) ->
     return complete.join(keys, cond, "left_anti")
 
 
+def orphan_keys(tables: Tables, edges: list[Edge]) -> DataFrame:
+    """``constraint_name, key, row_count``: complete keys that rows name but no parent row has."""
+    parts = []
+    for e in edges:
+        named = tables[e.child].dropna(subset=list(e.child_columns)).groupBy(*e.child_columns).agg(F.count(F.lit(1)).alias("row_count"))
+        lost = orphan_rows(named, e.child_columns, tables[e.parent], e.parent_columns)
+        parts.append(lost.select(F.lit(e.name).alias("constraint_name"), F.array(*[F.col(c).cast("string") for c in e.child_columns]).alias("key"), "row_count"))
+    return _union(parts, _empty(next(iter(tables.values())).sparkSession, "constraint_name string, key array<string>, row_count bigint"))
+
+
 def fk_violations(tables: Tables, constraints: list[Constraint]) -> DataFrame:
+    """Child rows whose complete foreign key matches no parent row.
+
+    The orphaned keys are found first and then looked up in the child tables,
+    so rows with a parent are not moved.
+    """
     spark = next(iter(tables.values())).sparkSession
+    ensure_checkpoint_dir(spark)
+    edges = enabled_edges(constraints, set(tables))
+    lost = orphan_keys(tables, edges).checkpoint()
+    counts = {r["constraint_name"]: r["n"] for r in lost.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n")).collect()}
     parts = []
-    for c in constraints:
-        if c.kind != FOREIGN or not c.enabled or c.table not in tables:
-            continue
-        e = edge_of(c, constraints)
-        if e is None or e.parent not in tables:
-            continue
-        child = tables[c.table]
-        parts.append(
-            orphan_rows(child, e.child_columns, tables[e.parent], e.parent_columns).select(
-                F.lit(c.name).alias("constraint_name"), F.lit(c.table).alias("table_name"), row_id(child).alias("row_id")
-            )
-        )
+    for e in [e for e in edges if e.name in counts]:
+        child, types = tables[e.child], dict(tables[e.child].dtypes)
+        keys = lost.filter(F.col("constraint_name") == e.name).select(*[F.get("key", F.lit(i)).cast(types[c]).alias(f"__k{i}") for i, c in enumerate(e.child_columns)])
+        same = [F.col(c) == F.col(f"__k{i}") for i, c in enumerate(e.child_columns)]
+        rows = child.join(F.broadcast(keys) if counts[e.name] <= DEFAULT_BROADCAST_ROWS else keys, same, "left_semi")
+        parts.append(rows.select(F.lit(e.name).alias("constraint_name"), F.lit(e.child).alias("table_name"), row_id(child).alias("row_id")))
     return _union(parts, _empty(spark, ROW_SCHEMA))
 
 
@@ -132,9 +149,9 @@ def violation_counts(tables: Tables, constraints: list[Constraint], names: set[s
     resolvable = chosen + [c for c in constraints if c.is_key and c.name not in names]
     keys = key_violations(tables, [c for c in chosen if c.is_key])
     key_counts = keys.groupBy("constraint_name").agg(F.sum("row_count").alias("violations"))
-    rows = check_violations(tables, chosen).unionByName(fk_violations(tables, resolvable))
-    row_counts = rows.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
-    return key_counts.unionByName(row_counts)
+    row_counts = check_violations(tables, chosen).groupBy("constraint_name").agg(F.count(F.lit(1)).alias("violations"))
+    orphans = orphan_keys(tables, enabled_edges(resolvable, set(tables))).groupBy("constraint_name").agg(F.sum("row_count").alias("violations"))
+    return key_counts.unionByName(row_counts).unionByName(orphans)
 
 
 def constraint_report(

@@ -16,7 +16,7 @@ import math
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -256,11 +256,13 @@ def amortization_schedule(
     until: str | None = None,
     since: str | None = None,
     in_cents: bool = False,
+    carry: tuple[str, ...] = (),
 ) -> DataFrame:
     """Schedule of every schedulable French or German contract, by its own method.
 
     With ``in_cents`` the five amounts come as exact bigint cents (columns
     suffixed ``_c``) for reports that aggregate them before converting.
+    ``carry`` names contract columns that every row keeps.
 
     Columns are ``SCHEDULE_SCHEMA``.  One scan of the contracts, one
     explode, two broadcast lookups into the holiday calendar and one
@@ -287,6 +289,7 @@ def amortization_schedule(
         "due_date",
         "effective_date",
         *amounts.keys(),
+        *carry,
     )
 
 
@@ -399,7 +402,7 @@ def late_settlement(
 
 
 def revised_portfolio_schedule(
-    contracts: DataFrame, revisions: DataFrame, holidays: DataFrame, rules: CalendarRules = CalendarRules()
+    contracts: DataFrame, revisions: DataFrame, holidays: DataFrame, rules: CalendarRules = CalendarRules(), in_cents: bool = False
 ) -> DataFrame:
     """Portfolio schedule with revised contracts repriced from their revision on.
 
@@ -415,7 +418,47 @@ def revised_portfolio_schedule(
     keep = CONTRACT_COLUMNS + ["_until"]
     both = original.select(*keep).unionByName(seeds.select(*keep))
     # The joins above re-partition the contracts; spread them again before expanding.
-    return amortization_schedule(spread_contracts(both), holidays, rules, until="_until")
+    return amortization_schedule(spread_contracts(both), holidays, rules, until="_until", in_cents=in_cents)
+
+
+def repriced_periods(contracts: DataFrame, revisions: DataFrame) -> DataFrame:
+    """Contracts cut into periods of one rate, after every revision in the order of recording.
+
+    Each row is a contract record that starts at its period's first installment
+    and counts up to ``until``; ``revision_id`` is the revision that set its rate,
+    NULL before the first.  A revision replaces all that comes after it, so a
+    later one may undo the periods of an earlier one.  Revisions are applied one
+    per contract and round, on contract records only.
+    """
+    valid = contracts.filter(schedulable(contracts) & F.col("method").isin(*METHODS)).select(*CONTRACT_COLUMNS)
+    periods = valid.withColumns({"until": _n(), "revision_id": F.lit(None).cast("long")})
+    order = Window.partitionBy("contract_id").orderBy("recorded_at", "r_id")
+    known = revisions.filter("annual_rate_pct is not null").select(
+        "contract_id", F.col("revision_id").alias("r_id"), F.col("from_installment").alias("r"), F.col("annual_rate_pct").alias("r_rate"), "recorded_at"
+    )
+    applied = known.distinct().join(valid.select("contract_id", "first_installment", "installments"), "contract_id").filter((_k0() <= F.col("r")) & (F.col("r") <= _n()))
+    applied = applied.select("contract_id", "r_id", "r", "r_rate", F.row_number().over(order).alias("turn")).checkpoint()
+    revised = periods.join(applied.select("contract_id").distinct(), "contract_id", "left_semi")
+    for turn in range(1, (applied.agg(F.max("turn")).first()[0] or 0) + 1):
+        met = revised.join(applied.filter(F.col("turn") == turn), "contract_id", "left").withColumn("r", F.coalesce("r", _n() + 1))
+        before = met.filter(_k0() < F.col("r")).withColumn("until", F.least("until", F.col("r") - 1))
+        after = met.filter((_k0() <= F.col("r")) & (F.col("r") <= F.col("until"))).withColumns(
+            {
+                "principal": cents_to_money(opening_balance_at(F.col("r"))),
+                "annual_rate_pct": F.col("r_rate").cast("decimal(9,4)"),
+                "first_installment": F.col("r"),
+                "until": _n(),
+                "revision_id": F.col("r_id"),
+            }
+        )
+        revised = before.select(*periods.columns).unionByName(after.select(*periods.columns)).checkpoint()
+    return periods.join(applied.select("contract_id").distinct(), "contract_id", "left_anti").unionByName(revised)
+
+
+def successive_schedule(contracts: DataFrame, revisions: DataFrame, holidays: DataFrame, rules: CalendarRules = CalendarRules()) -> DataFrame:
+    """Portfolio schedule with every revision of a contract applied in turn, not only the latest."""
+    periods = spread_contracts(repriced_periods(contracts, revisions))
+    return amortization_schedule(periods, holidays, rules, until="until", carry=("revision_id",))
 
 
 def maturity_dates(contracts: DataFrame) -> DataFrame:

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.money import cents_to_money
-from ..operators import calendar, loans
-from ..sources.storage import ensure_checkpoint_dir
+from ..operators import calendar, loans, shares
+from ..sources.storage import ensure_checkpoint_dir, new_output_dir, publish_table
 from ..sources.tables import read_table
 
 
@@ -289,8 +289,6 @@ def rate_revision_job(spark: SparkSession, source_dir: str, output_dir: str | No
     ranges come from one row generator, so the upsert by (contract,
     installment) needs no join of schedule rows.
     """
-    from ..sources.storage import new_output_dir, publish_table
-
     revisions = read_table(spark, source_dir, "rate_revisions")
     merged = loans.revised_portfolio_schedule(_contracts(spark, source_dir), revisions, _holidays(spark, source_dir))
     destination = output_dir or new_output_dir(spark, "revised_schedule")
@@ -300,8 +298,6 @@ def rate_revision_job(spark: SparkSession, source_dir: str, output_dir: str | No
 
 def schedule_export(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
     """Write the portfolio schedule, ordered within files, and count what was written."""
-    from ..sources.storage import new_output_dir, publish_table
-
     destination = output_dir or new_output_dir(spark, "portfolio_schedule")
     publish_table(spark, portfolio_schedule(spark, source_dir), destination, sort_by=["contract_id", "installment_no"])
     written = spark.read.parquet(destination)
@@ -314,3 +310,55 @@ def late_revision_settlement(spark: SparkSession, source_dir: str) -> DataFrame:
     """What customers owe or get back for installments charged before their revision was recorded."""
     ensure_checkpoint_dir(spark)
     return loans.late_settlement(_contracts(spark, source_dir), read_table(spark, source_dir, "rate_revisions"), _holidays(spark, source_dir))
+
+
+def successive_revisions_job(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Publish the schedule of variable-rate loans over their whole life, every revision applied in turn."""
+    ensure_checkpoint_dir(spark)
+    schedule = loans.successive_schedule(_contracts(spark, source_dir), read_table(spark, source_dir, "rate_revisions"), _holidays(spark, source_dir))
+    destination = output_dir or new_output_dir(spark, "successive_revisions")
+    publish_table(spark, schedule, destination, sort_by=["contract_id", "installment_no"])
+    return spark.read.parquet(destination)
+
+
+PUBLISHED_YEAR = 2029
+
+
+def holiday_publication_job(spark: SparkSession, source_dir: str, year: int = PUBLISHED_YEAR, output_dir: str | None = None) -> DataFrame:
+    """Move the payment dates that a year's newly published holidays affect.
+
+    The schedule as it stood without those holidays is written first, then the
+    updated one.  Only effective dates change, so rows are looked up in the full
+    calendar again and neither joined with one another nor recomputed.
+    """
+    holidays = _holidays(spark, source_dir)
+    destination = output_dir or new_output_dir(spark, "holiday_publication")
+    existing = loans.amortization_schedule(_spread(spark, source_dir), holidays.filter(F.col("year") != year))
+    publish_table(spark, existing, f"{destination}/existing", sort_by=["contract_id", "installment_no"])
+    existing = spark.read.parquet(f"{destination}/existing")
+    updated = calendar.roll_due_dates(existing.withColumnRenamed("effective_date", "old_effective_date"), holidays)
+    publish_table(spark, updated.select(*existing.columns, "old_effective_date"), f"{destination}/updated", sort_by=["contract_id", "installment_no"])
+    moved = spark.read.parquet(f"{destination}/updated").filter("effective_date <> old_effective_date")
+    return moved.select("contract_id", "installment_no", "due_date", "old_effective_date", F.col("effective_date").alias("new_effective_date"))
+
+
+def asset_cost_statement(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per asset and year: expenses charged to it, and interest and principal of the loans it secures.
+
+    Loans are reduced to one row per contract and year where their schedule is
+    generated; both sides are then added up together, so neither needs a match.
+    """
+    ensure_checkpoint_dir(spark)
+    contracts, revisions = _contracts(spark, source_dir), read_table(spark, source_dir, "rate_revisions")
+    schedule = loans.revised_portfolio_schedule(contracts, revisions, _holidays(spark, source_dir), in_cents=True)
+    yearly = schedule.groupBy("contract_id", F.year("effective_date").alias("year")).agg(F.sum("interest_c").alias("interest"), F.sum("principal_paid_c").alias("principal"))
+    secured = yearly.join(contracts.filter("asset_id is not null").select("contract_id", "asset_id"), "contract_id")
+    headers = read_table(spark, source_dir, "expense_headers")
+    charged, _ = shares.expense_allocation(read_table(spark, source_dir, "expense_shares"), headers)
+    issued = charged.join(headers.select("group_id", F.year("issued_on").alias("year")), "group_id")
+    none = F.lit(0).cast("long")
+    rows = issued.select(F.col("member_id").alias("asset_id"), "year", (F.col("amount") * 100).cast("decimal(28,0)").alias("expenses"), none.alias("interest"), none.alias("principal"))
+    rows = rows.unionByName(secured.select("asset_id", "year", none.cast("decimal(28,0)").alias("expenses"), "interest", "principal"))
+    return rows.groupBy("asset_id", "year").agg(
+        _money_sum("expenses").alias("expenses"), _money_sum("interest").alias("loan_interest"), _money_sum("principal").alias("loan_principal")
+    )

@@ -12,10 +12,12 @@ from __future__ import annotations
 
 import tempfile
 import uuid
+from multiprocessing.pool import ThreadPool
 
 from pyspark.sql import DataFrame, SparkSession
 
 CHECKPOINT_DIR_CONF = "spark.checkpoint.dir"
+WRITERS = 4
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -77,10 +79,15 @@ def publish_tables(
         raise FileExistsError(f"output folder already exists: {destination}")
     parent, _, leaf = destination.rstrip("/").rpartition("/")
     staging = f"{parent}/_staging-{leaf}-{uuid.uuid4().hex[:8]}"
-    for name, df in tables.items():
+
+    def write(name: str) -> None:
         keys = (sort_by or {}).get(name)
-        out = df.sortWithinPartitions(*keys) if keys else df
+        out = tables[name].sortWithinPartitions(*keys) if keys else tables[name]
         out.write.mode("errorifexists").parquet(f"{staging}/{name}")
+
+    # Small tables leave most cores idle, so a few are written at a time.
+    with ThreadPool(WRITERS) as pool:
+        pool.map(write, tables, chunksize=1)
     fs, src = filesystem(spark, staging)
     _, dst = filesystem(spark, destination)
     fs.mkdirs(dst.getParent())
