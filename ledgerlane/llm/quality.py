@@ -17,6 +17,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..operators.joins import broadcast_if_small
+from ..sources.storage import ensure_checkpoint_dir
 from .columns import WORD, let, total, words
 
 MIN_WORDS = 50
@@ -141,8 +143,10 @@ def keep_good(docs: DataFrame, text: str = "text", host: str = "source") -> Data
     """The documents that pass, with their own columns.
 
     The text is measured twice, once for the hosts and once for the verdicts:
+    with up to some hundred thousand hosts, whose rates are sent to the texts,
     that moves no text between executors.  An empty table stays empty, equal
     rows share one verdict, and documents without a host form one host.
     """
-    rates = host_rates(measure(docs.select(host, text), text), host)
+    ensure_checkpoint_dir(docs.sparkSession)
+    rates = broadcast_if_small(host_rates(measure(docs.select(host, text), text), host).checkpoint())
     return judge(measure(docs.withColumn("__own", F.struct("*")), text), rates, host).filter("kept").select("__own.*")
