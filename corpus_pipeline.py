@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ledgerlane.llm import mixing, ngram_join, personal, quality, tokens
-from ledgerlane.sources.storage import new_output_dir
+from ledgerlane.sources.storage import ensure_checkpoint_dir, new_output_dir
 from ledgerlane.sources.tables import read_table
 
 RANK_FILE = "byte_bpe_multi_50k.tiktoken"
@@ -39,9 +39,11 @@ def mixed_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFr
 
 def tokenized_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids in place of texts, checked against the length of the bytes they decode to."""
+    ensure_checkpoint_dir(spark)
     ranks = os.path.join(os.environ["TOKENIZER_DIR"], RANK_FILE)
     sized = docs.withColumn("n_bytes", F.coalesce(F.octet_length("text"), F.lit(0)))
-    decoded = tokens.decode(tokens.encode(sized, ranks), ranks)
+    # Encoded first and decoded then: tasks have one Python worker at a time.
+    decoded = tokens.decode(tokens.encode(sized, ranks).checkpoint(), ranks)
     whole = F.assert_true(F.octet_length("data") == F.col("n_bytes"), "tokens do not decode to the text").isNull()
     return decoded.filter(whole).drop("data", "n_bytes")
 
