@@ -12,6 +12,7 @@ import os
 import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType
 
 from ..sources.storage import ensure_checkpoint_dir, new_output_dir
 from ..sources.tables import read_table
@@ -120,7 +121,7 @@ def vector_clusters(spark: SparkSession, source_dir: str, k: int = 8, rounds: in
     return found.join(F.broadcast(clusters), "cluster").select("vec_id", "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
 
 
-@F.pandas_udf("string")
+@F.pandas_udf(StringType())
 def _ids_sha256(ids: pd.Series) -> pd.Series:
     return ids.map(lambda x: hashlib.sha256(x.astype("<u4").tobytes()).hexdigest())
 
