@@ -7,7 +7,9 @@ next installment are computed by the same closed form rather than by a
 ``lead`` over a window.
 
 Level-payment (French) amounts run in doubles, in cents, rounded half away
-from zero; constant-principal (German) amounts run in exact integers.
+from zero, and from ``EXACT_FROM`` on in decimals of 37 places, as a double no
+longer settles every cent there; constant-principal (German) amounts, and any
+loan without interest, run in exact integers.
 """
 
 from __future__ import annotations
@@ -97,6 +99,50 @@ def annuity_factor(rate: Column, periods: Column) -> Column:
     return F.when(rate == 0, m).otherwise(-F.expm1(-m * F.log1p(rate)) / rate)
 
 
+# From this principal on, level-payment amounts at a positive rate are decimals.
+EXACT_FROM = 10_000_000
+FRACTION = "decimal(38,37)"
+NEAR_POWERS = 32
+
+
+def _is_exact() -> Column:
+    return (F.col("method") == "french") & (F.abs("principal") >= EXACT_FROM) & (F.col("annual_rate_pct") > 0)
+
+
+def _discounted(periods: Column) -> Column:
+    """(1 + i)^-periods as a fraction, by squaring once per binary digit."""
+    year = _ppy() * 1_000_000
+    factor = (year.cast("decimal(38,30)") / (year + (F.col("annual_rate_pct") * 10_000).cast("long")).cast("decimal(10,0)")).cast(FRACTION)
+    one = F.lit(1).cast(FRACTION)
+
+    def step(power: Column, digit: Column) -> Column:
+        return ((power * power).cast(FRACTION) * F.when(digit == "1", factor).otherwise(one)).cast(FRACTION)
+
+    return F.aggregate(F.split(F.bin(periods), ""), one, step)
+
+
+def _with_powers(contracts: DataFrame) -> DataFrame:
+    """Powers of a large contract's discount factor: the first few, and every ``NEAR_POWERS``-th.
+
+    Any installment's power is then one product of two, so the expanded rows
+    stay within generated code; other contracts carry nulls.
+    """
+    powers = lambda count, step: F.when(_is_exact(), F.transform(F.sequence(F.lit(0), count), lambda j: _discounted(j * step)))
+    n = _n() - _k0() + 1
+    return contracts.withColumns({"_near": powers(F.lit(NEAR_POWERS - 1), 1), "_far": powers(F.floor(n / NEAR_POWERS).cast("int"), NEAR_POWERS)})
+
+
+def _exact_payment(whole: Column) -> Column:
+    """Level payment in cents, to six places; ``whole`` is 1 - (1 + i)^-n."""
+    cents = to_cents(F.col("principal")).cast("decimal(18,0)")
+    return (cents * F.col("annual_rate_pct").cast("decimal(9,4)") / (whole * (_ppy() * 100).cast("decimal(4,0)"))).cast("decimal(24,6)")
+
+
+def _exact_balance(left: Column, whole: Column) -> Column:
+    """Balance in whole cents; ``left`` is 1 - (1 + i)^-m for the m installments that are left."""
+    return F.round(to_cents(F.col("principal")).cast("decimal(18,0)") * left / whole, 0).cast("long")
+
+
 def schedulable(contracts: DataFrame) -> Column:
     """Contracts that can be scheduled: known principal and rate, a period that
     divides the year into whole months, and a first installment not after the last."""
@@ -180,8 +226,13 @@ def _with_factors(rows: DataFrame) -> DataFrame:
     n = _n() - _k0() + 1
     m = F.col("remaining") + 1
     is_french = F.col("method") == F.lit("french")
+    power = lambda k: F.get("_near", k % NEAR_POWERS) * F.get("_far", F.floor(k / NEAR_POWERS).cast("int"))
+    covered = lambda k: F.when(F.col("_near").isNotNull(), (1 - power(k).cast(FRACTION)).cast(FRACTION))
     return rows.withColumns(
         {
+            "_whole": covered(n),
+            "_left": covered(m),
+            "_left_after": covered(m - 1),
             "_level": F.when(is_french, F.col("principal").cast("double") / annuity_factor(i, n)),
             "_f_open": F.when(is_french, annuity_factor(i, m)),
             "_f_close": F.when(is_french, annuity_factor(i, m - 1)),
@@ -194,12 +245,16 @@ def _french_amounts() -> dict[str, Column]:
     level = F.col("_level")
     payment = round_cents(level * 100)
     interest = round_cents(level * F.col("_f_open") * i * 100)
+    whole, left = F.col("_whole"), F.col("_left")
+    exact_payment = F.round(_exact_payment(whole), 0).cast("long")
+    exact_interest = F.round(_exact_payment(whole) * left, 0).cast("long")
+    either = lambda exact, near: F.when(whole.isNotNull(), exact).otherwise(near)
     return {
-        "payment": payment,
-        "interest": interest,
-        "principal_paid": payment - interest,
-        "opening_balance": round_cents(level * F.col("_f_open") * 100),
-        "closing_balance": round_cents(level * F.col("_f_close") * 100),
+        "payment": either(exact_payment, payment),
+        "interest": either(exact_interest, interest),
+        "principal_paid": either(exact_payment - exact_interest, payment - interest),
+        "opening_balance": either(_exact_balance(left, whole), round_cents(level * F.col("_f_open") * 100)),
+        "closing_balance": either(_exact_balance(F.col("_left_after"), whole), round_cents(level * F.col("_f_close") * 100)),
     }
 
 
@@ -269,10 +324,11 @@ def amortization_schedule(
     projection; the output keeps the contracts' partitioning.
     """
     valid = contracts.filter(schedulable(contracts) & F.col("method").isin(*METHODS))
-    rows = _with_factors(roll_due_dates(due_dates(expand_installments(valid, until, since)), holidays, rules))
+    rows = _with_factors(roll_due_dates(due_dates(expand_installments(_with_powers(valid), until, since)), holidays, rules))
     french = _french_amounts()
     german = _german_amounts()
-    is_french = F.col("method") == F.lit("french")
+    # Without interest a level payment is a constant share of the principal.
+    is_french = (F.col("method") == F.lit("french")) & (F.col("annual_rate_pct") != 0)
     names = ("payment", "interest", "principal_paid", "opening_balance", "closing_balance")
     if in_cents:
         amounts = {f"{name}_c": F.when(is_french, french[name]).otherwise(german[name]) for name in names}
@@ -312,8 +368,10 @@ def opening_balance_at(installment: Column) -> Column:
     m = _n() - installment + 1
     level = F.col("principal").cast("double") / annuity_factor(i, n)
     french = round_cents(level * annuity_factor(i, m) * 100)
+    exact = _exact_balance((1 - _discounted(m)).cast(FRACTION), (1 - _discounted(n)).cast(FRACTION))
     german = exact_round_div(to_cents(F.col("principal")) * wide(m), n)
-    return F.when(F.col("method") == "french", french).otherwise(german)
+    with_interest = (F.col("method") == "french") & (F.col("annual_rate_pct") != 0)
+    return F.when(_is_exact(), exact).when(with_interest, french).otherwise(german)
 
 
 def applicable_revisions(revisions: DataFrame) -> DataFrame:
@@ -588,7 +646,10 @@ def roll_forward(contracts: DataFrame) -> DataFrame:
         "first_installment",
         "installments",
         "payments_per_year",
-        round_cents(F.col("principal").cast("double") / annuity_factor(i, n) * 100).alias("payment_c"),
+        F.when(_is_exact(), F.round(_exact_payment((1 - _discounted(n)).cast(FRACTION)), 0).cast("long"))
+        .when(i == 0, exact_round_div(to_cents(F.col("principal")), n))
+        .otherwise(round_cents(F.col("principal").cast("double") / annuity_factor(i, n) * 100))
+        .alias("payment_c"),
         to_cents(F.col("principal")).cast("long").alias("principal_c"),
         (F.col("annual_rate_pct") * 10000).cast("long").alias("rate_e4"),
     )

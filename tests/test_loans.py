@@ -1,7 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
-from decimal import Decimal
+from decimal import ROUND_HALF_UP, Decimal, localcontext
 
 import pandas as pd
 import pytest
@@ -217,3 +217,33 @@ def test_ledger_comes_in_bounded_batches_and_is_exact_for_large_principals(monke
         interest = int((D(balance) * 51_234 / 12_000_000).quantize(D(1), "ROUND_HALF_UP"))
         assert (row.opening_c, row.interest_c) == (balance, interest)
         balance -= 35 * 10**13 - interest
+
+
+def test_large_level_payment_loans_are_exact_to_the_cent(spark, holidays):
+    start = dt.date(2020, 1, 15)
+    rows = [
+        (1, start, 360, 12, D("12345678901.23"), D("4.3217"), 1, "french"),
+        (2, start, 240, 4, D("987654321098.77"), D("0.0001"), 5, "french"),
+        (3, start, 1200, 12, D("99999999999999.99"), D("9.9999"), 1, "french"),
+        (4, start, 7, 1, D("21415926535897.93"), D("250"), 7, "french"),
+        (5, start, 90, 6, D("77777777777777.77"), D("0"), 1, "french"),
+    ]
+    contracts = spark.createDataFrame(rows, CONTRACT_SCHEMA)
+    found = {(r.contract_id, r.installment_no): r for r in loans.french_schedule(contracts, holidays).collect()}
+    carried = {r.contract_id: r.payment for r in loans.roll_forward(contracts).filter("installment_no = 7").collect()}
+    revisions = spark.createDataFrame([(c, c, 7, D("1"), dt.datetime(2021, 1, 1)) for c in range(1, 6)], "revision_id long, contract_id long, from_installment int, annual_rate_pct decimal(9,4), recorded_at timestamp")
+    seeds = {r.contract_id: r.principal for r in loans.revision_seed_contracts(contracts, revisions).collect()}
+    cent = lambda x: x.quantize(D("0.01"), ROUND_HALF_UP)
+    with localcontext() as context:
+        context.prec = 80
+        for key, _, last, a_year, principal, rate, first, _ in rows:
+            i = rate / 100 / a_year
+            factor = lambda m: (1 - (1 + i) ** -m) / i if i else D(m)
+            level = principal / factor(last - first + 1)
+            assert carried[key] == cent(level) and seeds[key] == cent(level * factor(last - 6))
+            for k in range(first, last + 1):
+                opening, closing = level * factor(last - k + 1), level * factor(last - k)
+                row = found.pop((key, k))
+                assert (row.payment, row.interest, row.opening_balance, row.closing_balance) == tuple(map(cent, (level, opening * i, opening, closing)))
+                assert row.principal_paid == row.payment - row.interest
+    assert not found
