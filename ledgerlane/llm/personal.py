@@ -22,7 +22,7 @@ from itertools import chain
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from .columns import let, total
+from .columns import before_each, let, part, pieces, total
 
 KINDS = ("email", "ip", "card", "phone", "number")
 # Possessive forms match the same spans as the plain patterns in time linear in the text.
@@ -58,20 +58,17 @@ SMOOTHING = 1.0
 
 def _found(text: Column, pattern: str, kind: str) -> Column:
     """All matches as ``start, kind, end, match``; offsets in code points."""
-    order = F.lit(KINDS.index(kind))
-
-    def add(acc: Column, x: Column) -> Column:
-        start = acc["at"] + F.length(x["gap"])
-        end = start + F.length(x["match"])
-        span = F.struct(start.alias("start"), order.alias("kind"), end.alias("end"), x["match"].alias("match"))
-        return F.struct(end.alias("at"), F.concat(acc["spans"], F.array(span)).alias("spans"))
-
-    none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
     matches = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
     # The last gap follows the last match and has no partner.
     pairs = F.zip_with(matches, F.split(text, pattern, -1), lambda m, g: F.struct(m.alias("match"), g.alias("gap")))
     pairs = F.filter(pairs, lambda x: x["match"].isNotNull())
-    return F.aggregate(pairs, F.struct(F.lit(0).alias("at"), none.alias("spans")), add, lambda acc: acc["spans"])
+
+    def span(x: Column, at: Column) -> Column:
+        start = at + F.length(x["gap"])
+        return F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"), (start + F.length(x["match"])).alias("end"), x["match"].alias("match"))
+
+    lengths = lambda p: F.transform(p, lambda x: F.length(x["gap"]) + F.length(x["match"]))
+    return let(pairs, lambda p: F.zip_with(p, before_each(lengths(p), F.lit(0), lambda a, n: a + n), span))
 
 
 def _digits(value: Column) -> Column:
@@ -101,17 +98,18 @@ def _card_parts(text: Column) -> Column:
     refused = F.filter(_found(text, CARD, "card"), lambda s: let(_digits(s["match"]), lambda d: (F.length(d) > CARD_DIGITS[0]) & ~F.when(F.length(d) < CARD_DIGITS.stop, _luhn(d)).otherwise(False)))
 
     def parts(s: Column) -> Column:
-        begins = F.filter(F.sequence(F.lit(0), F.length(s["match"]) - CARD_DIGITS[0]), lambda i: (i == 0) | F.substring(s["match"], i, F.lit(1)).isin(" ", "-"))
-
-        def at(i: Column) -> Column:
-            # A card has a separator after each digit at most; one more character shows where a group ends.
-            ahead = F.substring(s["match"], i + 1, F.lit(2 * CARD_DIGITS[-1]))
-            found = lambda x: F.array(*[F.regexp_extract(x, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in CARD_DIGITS])
-            whole = F.filter(let(ahead, found), lambda m: F.when(m != "", _luhn(_digits(m))).otherwise(False))
-            start = s["start"] + i
+        # Each group of digits with what follows it.  A card has a separator after each digit at most;
+        # one more character shows where a group ends.
+        ahead = F.regexp_extract_all(s["match"], F.lit(rf"(?=([0-9\x20-]{{1,{2 * CARD_DIGITS[-1]}}}))[0-9]++"), F.lit(1))
+        lengths = F.transform(F.split(s["match"], "[\x20-]"), lambda g: F.length(g) + 1)
+        starts = F.transform(before_each(lengths, F.lit(0), lambda a, n: a + n), lambda at: s["start"] + at)
+
+        def at(ahead: Column, start: Column) -> Column:
+            found = F.array(*[F.regexp_extract(ahead, rf"^[0-9](?:[\x20-]?[0-9]){{{n - 1}}}(?![0-9])", 0) for n in CARD_DIGITS])
+            whole = F.filter(found, lambda m: F.when(m != "", _luhn(_digits(m))).otherwise(False))
             return F.transform(whole, lambda m: F.struct(start.alias("start"), F.lit(KINDS.index("number")).alias("kind"), (start + F.length(m)).alias("end"), m.alias("match")))
 
-        return F.flatten(F.transform(begins, at))
+        return F.flatten(F.zip_with(ahead, starts, at))
 
     return F.flatten(F.transform(refused, parts))
 
@@ -131,17 +129,32 @@ def base_spans(text: Column) -> Column:
     )
 
 
+def _free(spans: Column, base: Column) -> Column:
+    """``base`` and the different ones of ``spans`` that overlap none of it."""
+    fixed = lambda s: s["kind"] < KINDS.index("number")
+    far = F.lit(2**31 - 1)
+
+    def choose(merged: Column) -> Column:
+        reached = before_each(F.transform(merged, lambda s: F.when(fixed(s), s["end"]).otherwise(0)), F.lit(0), F.greatest)
+        starts = F.transform(F.reverse(merged), lambda s: F.when(fixed(s), s["start"]).otherwise(far))
+        following = F.reverse(before_each(starts, far, F.least))
+        room = F.zip_with(reached, following, lambda a, b: F.struct(a.alias("from"), b.alias("to")))
+        free = lambda s, i, r: (s["start"] >= r["from"]) & (s["end"] <= r["to"]) & ((i == 0) | (F.get(merged, i - 1) != s))
+        return let(room, lambda r: F.filter(merged, lambda s, i: fixed(s) | free(s, i, F.get(r, i))))
+
+    return let(F.array_sort(F.concat(base, spans)), choose)
+
+
 def detect(docs: DataFrame, text: str = "text") -> DataFrame:
     """Add ``__base`` (accepted spans) and ``__spans`` (every span with its votes and features)."""
     body = F.coalesce(F.col(f"`{text}`"), F.lit(""))
     none = F.array().cast("array<struct<start:int,kind:int,end:int,match:string>>")
-    free = lambda s, base: ~F.exists(base, lambda b: (b["start"] < s["end"]) & (s["start"] < b["end"]))
     parts = F.when(body.rlike(r"[0-9](?:[\x20-]?[0-9]){12}"), _card_parts(body)).otherwise(none)
-    more = F.when(body.rlike("[0-9]{2}|(?:[0-9][A-Z]+){4}[0-9]"), F.array_distinct(F.concat(_found(body, CANDIDATE, "number"), parts))).otherwise(none)
-    spans = let(F.col("__base"), lambda base: F.concat(base, F.filter(more, lambda s: free(s, base))))
+    more = F.when(body.rlike("[0-9]{2}|(?:[0-9][A-Z]+){4}[0-9]"), F.concat(_found(body, CANDIDATE, "number"), parts)).otherwise(none)
+    spans = _free(more, F.col("__base"))
 
-    def observed(s: Column) -> Column:
-        before = F.lower(F.substring(body, F.greatest(F.lit(1), s["start"] - CONTEXT + 1), F.least(s["start"], F.lit(CONTEXT))))
+    def observed(s: Column, cut: Column) -> Column:
+        before = F.lower(part(cut, F.greatest(F.lit(0), s["start"] - CONTEXT), F.least(s["start"], F.lit(CONTEXT))))
         vote = lambda yes, no: F.when(yes, 1).when(no, -1).otherwise(0)
         digits = _digits(s["match"])
         fixed = s["kind"] < KINDS.index("number")
@@ -162,7 +175,7 @@ def detect(docs: DataFrame, text: str = "text") -> DataFrame:
             F.least(F.size(F.split(s["match"], "[^0-9]+")), F.lit(6)).alias("groups"),
         )
 
-    return docs.select("*", base_spans(body).alias("__base")).select("*", F.transform(spans, observed).alias("__spans"))
+    return docs.select("*", base_spans(body).alias("__base")).select("*", let(pieces(body), lambda cut: F.transform(spans, lambda s: observed(s, cut))).alias("__spans"))
 
 
 VOTES = ("pattern", "gazetteer", "context", "check")
@@ -254,17 +267,13 @@ def redact(docs: DataFrame, text: str = "text") -> DataFrame:
     found = accept(found, train(found))
     body = F.col("__text")
 
-    def add(acc: Column, s: Column) -> Column:
-        name = F.get(F.array(*[F.lit(f"<{k}>") for k in KINDS]), s["kind"])
-        piece = F.concat(F.substring(body, acc["at"] + 1, s["start"] - acc["at"]), name)
-        return F.struct(
-            F.greatest(acc["at"], s["end"]).alias("at"),
-            F.when(s["start"] >= acc["at"], F.concat(acc["out"], F.array(piece))).otherwise(acc["out"]).alias("out"),
-        )
+    def masked(cut: Column) -> Column:
+        name = lambda s: F.get(F.array(*[F.lit(f"<{k}>") for k in KINDS]), s["kind"])
+        reached = before_each(F.transform("__accepted", lambda s: s["end"]), F.lit(0), F.greatest)
+        replace = lambda s, at: F.when(s["start"] >= at, F.concat(part(cut, at, s["start"] - at), name(s))).otherwise("")
+        end = F.array_max(F.transform("__accepted", lambda s: s["end"]))
+        return F.concat(F.array_join(F.zip_with("__accepted", reached, replace), ""), F.substring(body, end + 1, F.length(body)))
 
-    start = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("out"))
-    clean = F.aggregate(
-        "__accepted", start, add, lambda acc: F.concat(F.array_join(acc["out"], ""), F.substring(body, acc["at"] + 1, F.length(body)))
-    )
+    clean = let(pieces(body), masked)
     clean = F.when(F.size("__accepted") > 0, clean).otherwise(body)
     return found.select(*[(clean if c == text else F.col("__row").getField(c)).alias(c) for c in docs.columns])

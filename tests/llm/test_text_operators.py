@@ -123,6 +123,19 @@ def test_numbers_beyond_the_fixed_patterns_are_masked(spark):
     assert all(re.search("2024-01-[0-9]{2}, order [0-9]{8}$", masked[i]) for i in range(len(hidden), len(masked)))
 
 
+def test_personal_data_in_long_texts_keeps_its_places(spark):
+    # Made-up numbers; enough of them to fill several blocks of matches and pieces of text.
+    line = "call +49 30 1234567, card 23-4111 1111 1111 1111 or é 10.0.0.1 and x@y.org, 12 34\n"
+    n = 700
+    docs = spark.createDataFrame([(1, line), (2, line * n)], "doc_id long, text string")
+    found = personal.detect(docs).select("doc_id", F.transform("__spans", lambda s: F.struct(s["start"], s["end"], s["kind"])).alias("s"))
+    spans = {r.doc_id: [tuple(s) for s in r.s] for r in found.collect()}
+    assert (line.index("4111"), line.index("4111") + 19, 4) in spans[1]
+    assert sorted(spans[2]) == sorted((a + i * len(line), b + i * len(line), k) for i in range(n) for a, b, k in spans[1])
+    masked = {r.doc_id: r.text for r in personal.redact(docs).collect()}
+    assert masked[2] == masked[1] * n and "4111" not in masked[1] and "x@y.org" not in masked[1]
+
+
 def test_search_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
     monkeypatch.setattr(nearest, "SHARD_ROWS", 40)
     monkeypatch.setattr(nearest, "LEAF_ROWS", 8)
