@@ -63,6 +63,10 @@ SHORT_WORDS = 10
 LONG_WORDS = 30
 STOPS_LOW, STOPS_HIGH = 0.15, 0.30
 MAX_LINKED = 0.4
+# With a smaller share of stop words on the whole page, its language is not one of theirs.
+STOPS_KNOWN = 0.05
+# Characters that count as a word where a language has no spaces.
+WORD_LENGTH = 6
 
 
 @dataclass(slots=True)
@@ -162,8 +166,15 @@ def blocks(page: str) -> Iterator[tuple[str, int, str]]:
         yield text, linked, element.region
 
 
-def _first_pass(text: str, linked: int, region: str) -> bool | None:
-    """Whether a block belongs to the main text; None for short ones that could be either."""
+def _stop_words(words: list[str]) -> int:
+    return sum(w.strip(".,;:!?()\"'").lower() in STOP_WORDS for w in words)
+
+
+def _first_pass(text: str, linked: int, region: str, known: bool) -> bool | None:
+    """Whether a block belongs to the main text; None for short ones that could be either.
+
+    Where the page's language is not ``known``, length and links decide alone.
+    """
     if region == "around":
         return False
     if linked > MAX_LINKED * len(text):
@@ -171,7 +182,9 @@ def _first_pass(text: str, linked: int, region: str) -> bool | None:
     words = text.split()
     if region == "article" and len(words) >= SHORT_WORDS:
         return True
-    stops = sum(w.strip(".,;:!?()\"'").lower() in STOP_WORDS for w in words) / len(words)
+    if not known:
+        return True if max(len(words), len(text) // WORD_LENGTH) >= 2 * SHORT_WORDS else None
+    stops = _stop_words(words) / len(words)
     if len(words) < SHORT_WORDS:
         return None
     if stops >= STOPS_HIGH or (stops >= STOPS_LOW and len(words) >= LONG_WORDS):
@@ -185,7 +198,9 @@ def main_text(page: str) -> str:
     if any(region == "article" for _, _, region in found):
         # An article element holds all of the main text, so only its own blocks are neighbours.
         found = [b for b in found if b[2] == "article"]
-    first = [_first_pass(*b) for b in found]
+    words = [w for text, _, region in found if region != "around" for w in text.split()]
+    known = _stop_words(words) >= STOPS_KNOWN * len(words)
+    first = [_first_pass(*b, known) for b in found]
     nearest: list[list[tuple[int, bool]]] = [[] for _ in found]
     for order in (range(len(found)), range(len(found) - 1, -1, -1)):
         decided = None

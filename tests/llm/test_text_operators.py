@@ -190,6 +190,18 @@ def test_names_on_the_layout_do_not_drop_the_article(page):
     assert html_text.main_text(page.replace("The story", story)) == story
 
 
+@pytest.mark.parametrize(
+    "text",
+    [
+        "Вчера в городе открылась новая библиотека, где жители могут бесплатно брать книги, слушать лекции и работать за компьютером до позднего вечера каждый день.",
+        "昨日、市内に新しい図書館が開館し、" * 10,
+    ],
+)
+def test_articles_in_languages_without_known_stop_words_are_kept(text):
+    links = "<div>" + "".join(f"<a href='/{i}'>Раздел {i}</a> " for i in range(9)) + "</div>"
+    assert html_text.main_text(f"<body>{links}<h1>Новости</h1><p>{text}</p>{links}</body>").split("\n")[-1] == text
+
+
 def test_long_attribute_values_stay_out_of_the_text():
     inner = '<p class=sidebar>no</p> > ' * 400
     page = f"""<div data-a='{inner}' data-b="{inner}"><article title="{inner}"><p>The story</p></article></div><p>around</p>"""
