@@ -234,3 +234,30 @@ def test_restore_takes_every_row_that_shares_a_value(spark):
     assert sorted(r.id for r in ops.restore(lots, _seed(), "run", NOW, match_on="lot").filter("deleted = 0").collect()) == [1, 2]
     result = ops.cascade_restore({"lots": lots, "unit": unit}, edges, "lots", _seed(), "run", NOW, match_on="lot")
     assert {(r.table_name, r.row_id) for r in result.changes().collect()} == {("lots", 1), ("lots", 2), ("unit", 10)}
+
+
+def test_change_report_over_stored_tables(spark, out_dir):
+    """Rows blocked by several foreign keys at once are found whichever way Spark joins each of them."""
+    audit = "0 as deleted, cast(null as string) as deleted_by, cast(null as timestamp_ntz) as deleted_at"
+    rows = {
+        "asset": f"id, {audit}",
+        "unit": f"id, id % 300 as asset_id, if(id % 3 = 0, null, id - 1) as parent_id, {audit}",
+        "note": f"id, id as unit_id, if(id % 7 = 0, id % 300, null) as asset_id, {audit}",
+        "tag": "id, id % 300 as asset_id",
+    }
+    for name, columns in rows.items():
+        spark.sql(f"select {columns} from range({300 if name == 'asset' else 600})").write.parquet(f"{out_dir}/{name}")
+    tables = {name: spark.read.parquet(f"{out_dir}/{name}") for name in rows}
+    cons = [Constraint(f"pk_{t}", t, "P", ("id",)) for t in ("asset", "unit")] + [
+        Constraint("fk_unit_asset", "unit", "R", ("asset_id",), "pk_asset"),
+        Constraint("fk_unit_parent", "unit", "R", ("parent_id",), "pk_unit"),
+        Constraint("fk_note_unit", "note", "R", ("unit_id",), "pk_unit"),
+        Constraint("fk_note_asset", "note", "R", ("asset_id",), "pk_asset"),
+        Constraint("fk_tag_asset", "tag", "R", ("asset_id",), "pk_asset"),
+    ]
+    edges = enabled_edges(cons, set(tables))
+    result = ops.cascade_hard_delete(tables, edges, "asset", F.col("id") % 10 == 0, "run", NOW)
+    report = {r.table_name: r for r in ops.change_report(tables, result.tables, edges).collect()}
+    assert {t: r.rows_before for t, r in report.items()} == {"asset": 300, "unit": 600, "note": 600, "tag": 600}
+    assert report["asset"].removed == 30 and report["tag"].removed == 60
+    assert report["unit"].removed == report["note"].removed >= 60
