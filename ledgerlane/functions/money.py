@@ -22,8 +22,8 @@ ONE_CENT = Decimal("0.01")
 
 def round_cents(cents: Column) -> Column:
     """Round a double number of cents to a whole bigint, halves away from zero."""
-    rounded = F.floor(F.abs(cents) + F.lit(0.5))
-    return F.when(cents < 0, -rounded).otherwise(rounded).cast("bigint")
+    half = F.lit(0.5)
+    return F.when(cents < 0, F.ceil(cents - half)).otherwise(F.floor(cents + half)).cast("bigint")
 
 
 def to_cents(amount: Column) -> Column:
@@ -56,5 +56,5 @@ def exact_round_div(num: Column, den: Column, widen: bool = True) -> Column:
     n = wide(num) if widen else num.cast("bigint")
     d = wide(den) if widen else den.cast("bigint")
     two = F.lit(2).cast(WIDE_INT) if widen else F.lit(2).cast("bigint")
-    q = F.call_function("div", F.abs(n) * two + d, d * two)
-    return F.when(n < 0, -q).otherwise(q)
+    # ``div`` drops the fraction, towards zero on both sides.
+    return F.call_function("div", n * two + F.when(n < 0, -d).otherwise(d), d * two)

@@ -169,12 +169,11 @@ def roll_due_dates(
         .when(F.col("_resume_same_day").isNotNull(), 4)
         .otherwise(5)
     )
+    # Kept short: it is compiled into the code of every installment.
     effective = (
-        F.when(is_fixed & next_is_rest, F.date_add(d, 2))
-        .when(is_fixed, F.date_add(d, 1))
-        .when(is_rest, F.coalesce(F.col("_resume_next_day"), F.date_add(d, 1)))
-        .when(F.col("_resume_same_day").isNotNull(), F.col("_resume_same_day"))
-        .otherwise(d)
+        F.when(is_fixed, F.date_add(d, F.when(next_is_rest, 2).otherwise(1)))
+        .when(is_rest, F.coalesce("_resume_next_day", F.date_add(d, 1)))
+        .otherwise(F.coalesce("_resume_same_day", d))
     )
     return with_lookups.withColumns({"effective_date": effective, "rule": rule.cast("int")}).drop(
         "_day", "_resume_same_day", "_resume_next_day"

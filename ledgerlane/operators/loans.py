@@ -124,8 +124,7 @@ def _discounted(periods: Column) -> Column:
 def _with_powers(contracts: DataFrame) -> DataFrame:
     """Powers of a large contract's discount factor: the first few, and every ``NEAR_POWERS``-th.
 
-    Any installment's power is then one product of two, so the expanded rows
-    stay within generated code; other contracts carry nulls.
+    Any installment's power is then one product of two; other contracts carry nulls.
     """
     powers = lambda count, step: F.when(_is_exact(), F.transform(F.sequence(F.lit(0), count), lambda j: _discounted(j * step)))
     n = _n() - _k0() + 1
@@ -165,6 +164,11 @@ def contract_checks(contracts: DataFrame) -> DataFrame:
     return contracts.select("contract_id", reason.alias("reason")).filter(F.col("reason").isNotNull())
 
 
+def _expanded(until: str | None, since: str | None) -> tuple[Column, Column]:
+    """First and last installment to generate."""
+    return F.greatest(_k0(), F.col(since)) if since else _k0(), F.col(until) if until else _n()
+
+
 def expand_installments(
     contracts: DataFrame, until: str | None = None, since: str | None = None
 ) -> DataFrame:
@@ -174,16 +178,15 @@ def expand_installments(
     inclusive); counters and amounts still refer to the whole contract.
     Contract columns are kept so later steps can use them.
     """
-    last = F.col(until) if until else _n()
-    first = F.greatest(_k0(), F.col(since)) if since else _k0()
+    first, last = _expanded(until, since)
     return (
         contracts.filter((_k0() <= _n()) & (first <= last))
+        .withColumn("periodic_rate", periodic_rate(F.col("annual_rate_pct"), _ppy()))
         .withColumn("installment_no", F.explode(F.sequence(first, last)))
         .withColumns(
             {
                 "previous_no": F.col("installment_no") - 1,
                 "remaining": _n() - F.col("installment_no"),
-                "periodic_rate": periodic_rate(F.col("annual_rate_pct"), _ppy()),
             }
         )
     )
@@ -216,92 +219,118 @@ def annuity_terms(rows: DataFrame) -> DataFrame:
     )
 
 
-def _with_factors(rows: DataFrame) -> DataFrame:
-    """Level payment and the two annuity factors a row needs, computed once.
+AMOUNTS = ("payment", "interest", "principal_paid", "opening_balance", "closing_balance")
 
-    Kept as their own projection so the amounts below reuse them instead of
-    re-evaluating the powers per amount.  Only level-payment rows need them.
-    """
-    i = F.col("periodic_rate")
-    n = _n() - _k0() + 1
-    m = F.col("remaining") + 1
-    is_french = F.col("method") == F.lit("french")
-    power = lambda k: F.get("_near", k % NEAR_POWERS) * F.get("_far", F.floor(k / NEAR_POWERS).cast("int"))
-    covered = lambda k: F.when(F.col("_near").isNotNull(), (1 - power(k).cast(FRACTION)).cast(FRACTION))
-    return rows.withColumns(
-        {
-            "_whole": covered(n),
-            "_left": covered(m),
-            "_left_after": covered(m - 1),
-            "_level": F.when(is_french, F.col("principal").cast("double") / annuity_factor(i, n)),
-            "_f_open": F.when(is_french, annuity_factor(i, m)),
-            "_f_close": F.when(is_french, annuity_factor(i, m - 1)),
-        }
+# Below this bound every German product fits a long with room for the rounding terms.
+_LONG_SAFE = 2.0**61
+
+
+def _fits_long() -> Column:
+    bound = (
+        F.abs(F.col("principal").cast("double")) * 100
+        * F.col("installments").cast("double")
+        * (F.abs(F.col("annual_rate_pct").cast("double")) * 10000 + 1)
     )
+    return bound < F.lit(_LONG_SAFE)
 
 
-def _french_amounts() -> dict[str, Column]:
-    i = F.col("periodic_rate")
-    level = F.col("_level")
-    payment = round_cents(level * 100)
-    interest = round_cents(level * F.col("_f_open") * i * 100)
-    whole, left = F.col("_whole"), F.col("_left")
-    exact_payment = F.round(_exact_payment(whole), 0).cast("long")
-    exact_interest = F.round(_exact_payment(whole) * left, 0).cast("long")
-    either = lambda exact, near: F.when(whole.isNotNull(), exact).otherwise(near)
-    return {
-        "payment": either(exact_payment, payment),
-        "interest": either(exact_interest, interest),
-        "principal_paid": either(exact_payment - exact_interest, payment - interest),
-        "opening_balance": either(_exact_balance(left, whole), round_cents(level * F.col("_f_open") * 100)),
-        "closing_balance": either(_exact_balance(F.col("_left_after"), whole), round_cents(level * F.col("_f_close") * 100)),
-    }
+def _has_annuity() -> Column:
+    """Without interest a level payment is a constant share of the principal."""
+    return (F.col("method") == F.lit("french")) & (F.col("annual_rate_pct") != 0)
 
 
-def _german_cents(wide_ints: bool) -> dict[str, Column]:
-    # B = P * m / n with m = remaining + 1; interest = B * rate / (100 * ppy).
-    # Rate has four decimals, so rate * 10^4 is an integer and everything
-    # below is a ratio of integers rounded once.
-    n = _n() - _k0() + 1
-    m = F.col("remaining") + 1
-    if wide_ints:
-        cents = to_cents(F.col("principal"))
-        rate_e4 = wide(F.col("annual_rate_pct") * F.lit(10000))
-        cast = wide
-    else:
-        cents = (F.col("principal") * F.lit(100)).cast("bigint")
-        rate_e4 = (F.col("annual_rate_pct") * F.lit(10000)).cast("bigint")
+def _struct(payment: Column, interest: Column, principal_paid: Column, opening: Column, closing: Column) -> Column:
+    values = (payment, interest, principal_paid, opening, closing)
+    return F.struct(*[v.cast("bigint").alias(name) for name, v in zip(AMOUNTS, values)])
+
+
+def _exact_french(m: Column) -> Column:
+    """Amounts in cents of the installment that leaves ``m - 1`` to pay, from the contract's powers."""
+    power = lambda k: F.get("_near", k % NEAR_POWERS) * F.get("_far", F.floor(k / NEAR_POWERS).cast("int"))
+    covered = lambda k: (1 - power(k).cast(FRACTION)).cast(FRACTION)
+    whole, left = covered(_n() - _k0() + 1), covered(m)
+    payment = F.round(_exact_payment(whole), 0).cast("long")
+    interest = F.round(_exact_payment(whole) * left, 0).cast("long")
+    return _struct(payment, interest, payment - interest, _exact_balance(left, whole), _exact_balance(covered(m - 1), whole))
 
-        def cast(c):
-            return c.cast("bigint")
 
-    principal_paid = exact_round_div(cents, n, wide_ints)
-    interest = exact_round_div(
-        cents * cast(m) * rate_e4, cast(n) * cast(_ppy()) * F.lit(1000000), wide_ints
+def _exact_german(m: Column) -> Column:
+    """Constant-principal amounts as ratios of ``DECIMAL(38,0)`` integers, each rounded once."""
+    # B = P * m / n; interest = B * rate / (100 * ppy), and rate * 10^4 is an integer.
+    n, cents = _n() - _k0() + 1, to_cents(F.col("principal"))
+    paid = exact_round_div(cents, n)
+    interest = exact_round_div(cents * wide(m) * wide(F.col("annual_rate_pct") * F.lit(10000)), wide(n) * wide(_ppy()) * F.lit(1000000))
+    return _struct(paid + interest, interest, paid, exact_round_div(cents * wide(m), n), exact_round_div(cents * wide(m - 1), n))
+
+
+def _with_terms(contracts: DataFrame, first: Column, last: Column) -> DataFrame:
+    """What the installments of a contract share, computed once per contract.
+
+    Contracts too large for doubles or longs get their amounts here, one struct
+    per installment from ``first`` to ``last``, so that the code of the expanded
+    rows needs no decimals wider than a long.
+    """
+    n, i = (_n() - _k0() + 1).cast("bigint"), periodic_rate(F.col("annual_rate_pct"), _ppy())
+    near = _has_annuity() & ~_is_exact()
+    level = F.col("principal").cast("double") / annuity_factor(i, n)
+    whole = ~_has_annuity() & _fits_long()
+    cents = (F.col("principal") * F.lit(100)).cast("bigint")
+    amounts = lambda of: F.transform(F.sequence(first, last), lambda k: of(_n() - k + 1))
+    return (
+        _with_powers(contracts)
+        .withColumns(
+            {
+                "_first": first,
+                "_settled": F.when(_is_exact(), amounts(_exact_french)).when(~near & ~whole, amounts(_exact_german)),
+                "_level": F.when(near, level),
+                "_rate": F.when(near, i),
+                "_growth": F.when(near, F.log1p(i)),
+                "_fixed": F.when(near, round_cents(level * 100)).when(whole, exact_round_div(cents, n, False)),
+                "_cents": F.when(whole, cents),
+                "_cents_rate": F.when(whole, cents * (F.col("annual_rate_pct") * F.lit(10000)).cast("bigint")),
+                "_periods": n,
+                "_year_periods": n * _ppy() * F.lit(1000000),
+            }
+        )
+        .drop("_near", "_far")
     )
-    return {
-        "payment": principal_paid + interest,
-        "interest": interest,
-        "principal_paid": principal_paid,
-        "opening_balance": exact_round_div(cents * cast(m), n, wide_ints),
-        "closing_balance": exact_round_div(cents * cast(m - 1), n, wide_ints),
-    }
 
 
-# Below this bound every German product fits a long with room for the rounding terms.
-_LONG_SAFE = 2.0**61
+def _apart(value: Column) -> Column:
+    """``value`` unchanged, with its projection kept out of whole-stage code.
 
+    Whole-stage code puts all projections of a row into one method, which gets so
+    long here that the JVM interprets it or compiles it for half a minute.  Lambda
+    functions have no such code, so Spark generates the projection by itself, in
+    short methods that are compiled at once.
+    """
+    return F.get(F.transform(F.array(value), lambda x: x), F.lit(0))
 
-def _german_amounts() -> dict[str, Column]:
-    """Exact constant-principal cents: long arithmetic when the products fit, else DECIMAL(38,0)."""
-    bound = (
-        F.abs(F.col("principal").cast("double")) * 100
-        * F.col("installments").cast("double")
-        * (F.abs(F.col("annual_rate_pct").cast("double")) * 10000 + 1)
+
+def _with_cents(rows: DataFrame) -> DataFrame:
+    """The five amounts of every installment as bigint cents, ``payment_c`` and so on."""
+    m = (F.col("remaining") + 1).cast("bigint")
+    owed = lambda periods: F.col("_level") * (-F.expm1(-periods.cast("double") * F.col("_growth")) / F.col("_rate"))
+    near = F.col("_rate").isNotNull()
+    rows = rows.withColumns(
+        {
+            "_open": owed(m),
+            "_close": owed(m - 1),
+            "_amounts": _apart(F.get("_settled", F.col("installment_no") - F.col("_first"))),
+        }
     )
-    fits = bound < F.lit(_LONG_SAFE)
-    fast, slow = _german_cents(False), _german_cents(True)
-    return {k: F.when(fits, fast[k]).otherwise(slow[k].cast("bigint")) for k in fast}
+    either = lambda french, num, den: F.when(near, round_cents(french)).otherwise(exact_round_div(num, den, False))
+    interest = either(F.col("_open") * F.col("_rate") * 100, F.col("_cents_rate") * m, F.col("_year_periods"))
+    rows = rows.withColumn("_interest", _apart(F.coalesce(interest, F.col("_amounts")["interest"])))
+    fixed, interest = F.col("_fixed"), F.col("_interest")
+    cents = {
+        "payment": F.when(near, fixed).otherwise(fixed + interest),
+        "interest": _apart(interest),
+        "principal_paid": F.when(near, fixed - interest).otherwise(fixed),
+        "opening_balance": either(F.col("_open") * 100, F.col("_cents") * m, F.col("_periods")),
+        "closing_balance": either(F.col("_close") * 100, F.col("_cents") * (m - 1), F.col("_periods")),
+    }
+    return rows.withColumns({f"{name}_c": F.coalesce(value, F.col("_amounts")[name]) for name, value in cents.items()})
 
 
 def amortization_schedule(
@@ -324,17 +353,13 @@ def amortization_schedule(
     projection; the output keeps the contracts' partitioning.
     """
     valid = contracts.filter(schedulable(contracts) & F.col("method").isin(*METHODS))
-    rows = _with_factors(roll_due_dates(due_dates(expand_installments(_with_powers(valid), until, since)), holidays, rules))
-    french = _french_amounts()
-    german = _german_amounts()
-    # Without interest a level payment is a constant share of the principal.
-    is_french = (F.col("method") == F.lit("french")) & (F.col("annual_rate_pct") != 0)
-    names = ("payment", "interest", "principal_paid", "opening_balance", "closing_balance")
+    first, last = _expanded(until, since)
+    valid = _with_terms(valid.filter(first <= last), first, last)
+    out = _with_cents(roll_due_dates(due_dates(expand_installments(valid, until, since)), holidays, rules))
     if in_cents:
-        amounts = {f"{name}_c": F.when(is_french, french[name]).otherwise(german[name]) for name in names}
+        amounts = [f"{name}_c" for name in AMOUNTS]
     else:
-        amounts = {name: cents_to_money(F.when(is_french, french[name]).otherwise(german[name])) for name in names}
-    out = rows.withColumns(amounts)
+        amounts = [cents_to_money(F.col(f"{name}_c")).alias(name) for name in AMOUNTS]
     return out.select(
         "contract_id",
         "method",
@@ -344,7 +369,7 @@ def amortization_schedule(
         "periodic_rate",
         "due_date",
         "effective_date",
-        *amounts.keys(),
+        *amounts,
         *carry,
     )
 

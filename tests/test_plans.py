@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import re
+
 import pytest
 
 from ledgerlane.plans import cascade, integrity, loans, shares
@@ -42,3 +44,15 @@ def test_schedule_rows_are_not_shuffled(spark, small_dir):
 def test_per_contract_totals_reuse_contract_partitioning(spark, small_dir):
     text = _plan(loans.contract_totals(spark, small_dir))
     assert text.count("partitioning(contract_id") == 1
+
+
+def test_schedule_code_is_short_enough_to_be_compiled(spark, small_dir):
+    """Long generated methods run interpreted, or take the JVM half a minute to compile."""
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        query = loans.portfolio_schedule(spark, small_dir)._jdf.queryExecution()
+        mode = spark._jvm.org.apache.spark.sql.execution.ExplainMode.fromString("codegen")
+        sizes = [int(n) for n in re.findall(r"maxMethodCodeSize:(\d+)", query.explainString(mode))]
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert sizes and max(sizes) < 3000
