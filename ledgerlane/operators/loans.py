@@ -636,6 +636,7 @@ def _carried(pdf):
         out_open[pos] = b.astype(np.int64)
         out_interest[pos] = interest.astype(np.int64)
         balance[live] = b - (pay[live] - interest)
+    beside = {"beside_c": np.concatenate([np.empty(0, np.int64), *pdf["beside_c"]])} if "beside_c" in pdf else {}
     row_contract = np.repeat(np.arange(len(ids)), steps)
     local_step = np.arange(total) - np.repeat(offsets, steps)
     payment = np.repeat(pay.astype(np.int64), steps)
@@ -649,17 +650,19 @@ def _carried(pdf):
             "interest_c": out_interest,
             "principal_c": principal,
             "closing_c": out_open - principal,
+            **beside,
         }
     )
 
 
-def roll_forward(contracts: DataFrame) -> DataFrame:
+def roll_forward(contracts: DataFrame, beside: str | None = None) -> DataFrame:
     """French balances carried from row to row with cent rounding at each step.
 
     The recurrence is sequential within a contract, so each contract is
     carried inside one task by ``mapInPandas``; contracts are independent
     and spread over tasks, and nothing is shuffled.  The level payment is
-    the French schedule's.
+    the French schedule's.  ``beside`` names an array column with one amount in
+    cents per installment; every row then gets its own as ``beside``.
     """
     valid = contracts.filter(
         schedulable(contracts) & (F.col("method") == "french")
@@ -677,8 +680,10 @@ def roll_forward(contracts: DataFrame) -> DataFrame:
         .alias("payment_c"),
         to_cents(F.col("principal")).cast("long").alias("principal_c"),
         (F.col("annual_rate_pct") * 10000).cast("long").alias("rate_e4"),
+        *([F.col(beside).alias("beside_c")] if beside else []),
     )
-    ledger = prepared.mapInPandas(_ledger_batches, LEDGER_SCHEMA)
+    schema = T.StructType(LEDGER_SCHEMA.fields + ([T.StructField("beside_c", T.LongType())] if beside else []))
+    ledger = prepared.mapInPandas(_ledger_batches, schema)
     return ledger.select(
         "contract_id",
         "installment_no",
@@ -687,6 +692,7 @@ def roll_forward(contracts: DataFrame) -> DataFrame:
         cents_to_money(F.col("interest_c")).alias("interest"),
         cents_to_money(F.col("principal_c")).alias("principal_paid"),
         cents_to_money(F.col("closing_c")).alias("closing_balance"),
+        *([cents_to_money(F.col("beside_c")).alias("beside")] if beside else []),
     )
 
 
@@ -697,18 +703,16 @@ def ledger_gap(contracts: DataFrame, holidays: DataFrame) -> DataFrame:
     balances over the contract's installments, ``gap_installment`` the first
     installment where it occurs, and ``final_ledger_balance`` what the ledger
     leaves unpaid (or overpaid, if negative) after the last installment.
-    Both sides are generated from the same contracts and joined on
-    (contract, installment); only the per-contract result is small.
+    The closed-form balances of a contract travel with it to where its ledger is
+    carried, so schedule rows are neither joined nor shuffled.
     """
     french = contracts.filter(F.col("method") == "french")
-    closed = amortization_schedule(french, holidays).select(
-        "contract_id", "installment_no", F.col("opening_balance").alias("closed_opening")
-    )
-    ledger = roll_forward(french).select(
-        "contract_id", "installment_no", F.col("opening_balance").alias("ledger_opening"), "closing_balance"
-    )
-    both = closed.join(ledger, ["contract_id", "installment_no"])
-    gap = F.abs(F.col("closed_opening") - F.col("ledger_opening"))
+    terms = [c for c in CONTRACT_COLUMNS if c not in ("contract_id", "method")]
+    closed = amortization_schedule(french, holidays, in_cents=True, carry=tuple(terms)).groupBy(*CONTRACT_COLUMNS)
+    # A set, as exact copies of a contract have the same balances.
+    openings = F.sort_array(F.collect_set(F.struct("installment_no", "opening_balance_c")))
+    both = roll_forward(closed.agg(openings["opening_balance_c"].alias("closed")), beside="closed")
+    gap = F.abs(F.col("beside") - F.col("opening_balance"))
     return both.groupBy("contract_id").agg(
         F.max(gap).cast("decimal(16,2)").alias("max_gap"),
         F.min_by("installment_no", F.struct((-gap).alias("g"), F.col("installment_no"))).alias("gap_installment"),

@@ -56,3 +56,10 @@ def test_schedule_code_is_short_enough_to_be_compiled(spark, small_dir):
     finally:
         spark.conf.set("spark.sql.adaptive.enabled", "true")
     assert sizes and max(sizes) < 3000
+
+
+def test_ledger_gap_neither_joins_nor_broadcasts_schedule_rows(spark, small_dir):
+    text = _plan(loans.schedule_ledger_gap(spark, small_dir))
+    assert "SortMergeJoin" not in text
+    # Only the holiday calendar is looked up.
+    assert text.count("HashJoin") == 1
