@@ -132,16 +132,18 @@ def top_k(vectors: DataFrame, queries: DataFrame, k: int = 5) -> DataFrame:
     n_shards = shards.count()
     if not n_shards:
         return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+    # Shards hold all vectors, so none may be broadcast; sorted by shard, a task also builds each tree once.
+    merged = shards.hint("merge")
     numbers = sorted(r.shard for r in shards.select("shard").collect())
     home = F.get(F.array(*[F.lit(n) for n in numbers]), (F.col("block") % n_shards).cast("int"))
     first = _blocks(queries.withColumn("least", F.lit(NO_SCORE)), QUERY_ROWS, "block").withColumn("home", home)
-    seen = _meet(first.join(shards, F.col("home") == F.col("shard")), k).checkpoint()
+    seen = _meet(first.join(merged, F.col("home") == F.col("shard")), k).checkpoint()
 
     # A full first answer bounds the k-th score from below; every other shard only has to beat it.
     kth = seen.groupBy(F.col("query_id").alias("q")).agg(F.min("score").alias("kth"), F.count(F.lit(1)).alias("n"))
     bounded = queries.join(kth, F.col("id") == F.col("q"), "left").select("id", "v", F.when(F.col("n") == k, F.col("kth")).otherwise(NO_SCORE).alias("least"))
     others = _blocks(bounded, QUERY_ROWS, "block").withColumn("home", home)
     pairs = others.withColumn("other", F.explode(F.array(*[F.lit(n) for n in numbers]))).filter("other != home")
-    hits = seen.unionByName(_meet(pairs.join(shards, F.col("other") == F.col("shard")), k))
+    hits = seen.unionByName(_meet(pairs.join(merged, F.col("other") == F.col("shard")), k))
     best = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return hits.withColumn("rank", F.row_number().over(best)).filter(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

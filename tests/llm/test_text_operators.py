@@ -150,6 +150,13 @@ def test_search_is_exact_with_ties_and_odd_vectors(spark, monkeypatch):
         assert [found[q, k + 1] for k in range(5)] == [(i, -s) for s, i in scores[:5]]
 
 
+def test_search_does_not_broadcast_the_vectors(spark, monkeypatch):
+    monkeypatch.setattr(nearest, "SHARD_ROWS", 20)
+    vectors = nearest.quantized(spark.range(60).selectExpr("id as vec_id", "array(id % 7 / 10d, id % 5 / 10d) as embedding"))
+    plan = nearest.top_k(vectors, vectors.filter("id % 20 = 0"))._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin [other" in plan and "BroadcastHashJoin [other" not in plan
+
+
 def test_language_model_counts_are_exact_and_pairs_help(spark):
     rng = random.Random(3)
     texts = [" ".join(f"a{x} b{x}" for x in rng.choices(range(30), k=40)) for _ in range(80)] + [None, "A0 b0"]
