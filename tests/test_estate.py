@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlane.operators.constraints import enabled_edges, from_catalog, with_enabled
+from ledgerlane.operators import links
+from ledgerlane.operators.constraints import Edge, enabled_edges, from_catalog, with_enabled
 from ledgerlane.plans import cascade, estate, integrity
 from ledgerlane.sources.tables import read_table
 
@@ -115,3 +116,21 @@ def test_purchase_lots_are_restored_whole(spark, small_dir, out_dir):
     found = by_node(cascade.purchase_lot_restore_job(spark, small_dir, f"{out_dir}/lots"))
     assert seed and {n for n, r in found.items() if r.deleted_at == cascade.RUN_AT} == seed
     assert all(r.deleted == 0 for r in spark.read.parquet(f"{out_dir}/lots/assets").filter(F.col("acquired_on").isin(list(days))).collect())
+
+
+def test_rows_below_a_frequent_key_are_not_gathered_in_one_task(spark, monkeypatch):
+    monkeypatch.setattr(links, "FREQUENT", 50)
+    monkeypatch.setattr(links, "DEFAULT_BROADCAST_ROWS", 0)
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        parents = spark.range(20).withColumnRenamed("id", "p")
+        children = spark.range(0, 400, 1, 4).selectExpr("id as c", "if(id % 2 = 0, 7, id % 30) as p")
+        tables, edges = {"parents": parents, "children": children}, [Edge("fk", "children", ("p",), "parents", ("p",))]
+        linked, start = links.links(tables, edges), links.nodes(tables, edges, {"parents": parents})
+        reached = {r.row_id for r in links.walk(linked, start).collect() if r.table_name == "children"}
+        assert reached == {c for c in range(400) if c % 2 == 0 or c % 30 < 20}
+        found = links.naming(linked, links.held_keys(start).select(*links.KEY), links.frequent_keys(linked))
+        assert found.filter("key[0] = '7'").select(F.spark_partition_id()).distinct().count() > 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
