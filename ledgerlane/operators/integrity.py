@@ -2,8 +2,8 @@
 
 Enabling a constraint in a database makes it scan every row; here that
 scan is an ordinary Spark job per constraint: a grouped count for keys, a
-filter for checks and an anti-join for foreign keys, each reading only its
-own columns.  Foreign keys are reduced to distinct values before that join,
+filter for checks and a count of named and existing keys for foreign keys,
+each reading only its own columns.  Keys are counted before they are moved,
 so a parent that a tenth of all rows refer to is one row per task, not a
 group.  Results of all constraints are unioned into one report, so the whole
 validation is a single job graph and violations are counted where they are
@@ -104,12 +104,19 @@ def orphan_rows(child: DataFrame, child_cols, parent: DataFrame, parent_cols) ->
 
 
 def orphan_keys(tables: Tables, edges: list[Edge]) -> DataFrame:
-    """``constraint_name, key, row_count``: complete keys that rows name but no parent row has."""
+    """``constraint_name, key, row_count``: complete keys that rows name but no parent row has.
+
+    Named and existing keys are counted together, so one aggregate does the
+    work of a join and neither side is sorted.
+    """
     parts = []
     for e in edges:
-        named = tables[e.child].dropna(subset=list(e.child_columns)).groupBy(*e.child_columns).agg(F.count(F.lit(1)).alias("row_count"))
-        lost = orphan_rows(named, e.child_columns, tables[e.parent], e.parent_columns)
-        parts.append(lost.select(F.lit(e.name).alias("constraint_name"), F.array(*[F.col(c).cast("string") for c in e.child_columns]).alias("key"), "row_count"))
+        keys = [f"__k{i}" for i in range(len(e.child_columns))]
+        side = lambda df, cols, n, exists: df.select(*[F.col(c).alias(k) for c, k in zip(cols, keys)], F.lit(n).cast("bigint").alias("n"), F.lit(exists).alias("exists"))
+        named = side(tables[e.child].dropna(subset=list(e.child_columns)), e.child_columns, 1, False)
+        both = named.unionByName(side(tables[e.parent], e.parent_columns, 0, True))
+        lost = both.groupBy(*keys).agg(F.sum("n").alias("row_count"), F.bool_or("exists").alias("exists")).filter(~F.col("exists"))
+        parts.append(lost.select(F.lit(e.name).alias("constraint_name"), F.array(*[F.col(k).cast("string") for k in keys]).alias("key"), "row_count"))
     return _union(parts, _empty(next(iter(tables.values())).sparkSession, "constraint_name string, key array<string>, row_count bigint"))
 
 

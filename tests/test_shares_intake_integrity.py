@@ -4,7 +4,7 @@ import datetime as dt
 from decimal import Decimal
 
 from ledgerlane.operators import integrity, intake, shares
-from ledgerlane.operators.constraints import Constraint
+from ledgerlane.operators.constraints import Constraint, Edge
 
 D = Decimal
 SHARES = "share_id bigint, group_id bigint, member_id bigint, share decimal(9,2), version bigint"
@@ -150,3 +150,11 @@ def test_large_groups_are_summed_before_they_are_shuffled(spark, small_dir):
     rows, headers = (read_table(spark, small_dir, t) for t in ("expense_shares", "expense_headers"))
     plan = share_ops.adjustment_targets(rows, headers)._jdf.queryExecution().sparkPlan().toString()
     assert plan.index("Join") < plan.index("partial_min")  # the join stands above the aggregate
+
+
+def test_orphan_keys_are_counted_without_a_join(spark):
+    parents = spark.createDataFrame([(1, "x"), (1, "x"), (2, None), (None, None), (3, "y")], "a bigint, b string")
+    children = spark.createDataFrame([(1, "x"), (2, None), (2, "x"), (2, "x"), (None, "x"), (4, "y"), (3, "y")], "pa int, pb string")
+    found = integrity.orphan_keys({"p": parents, "c": children}, [Edge("fk", "c", ("pa", "pb"), "p", ("a", "b"))])
+    assert sorted((r.constraint_name, r.key, r.row_count) for r in found.collect()) == [("fk", ["2", "x"], 2), ("fk", ["4", "y"], 1)]
+    assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
