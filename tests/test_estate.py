@@ -134,3 +134,15 @@ def test_rows_below_a_frequent_key_are_not_gathered_in_one_task(spark, monkeypat
         assert found.filter("key[0] = '7'").select(F.spark_partition_id()).distinct().count() > 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
+
+
+def test_links_are_read_in_parts_when_few_keys_remain(spark):
+    """A broadcast chosen while running would read each writing task's links whole."""
+    children = spark.range(400).selectExpr("id as c", "id % 30 as p")
+    tables, edges = {"parents": spark.range(20).withColumnRenamed("id", "p"), "children": children}, [Edge("fk", "children", ("p",), "parents", ("p",))]
+    linked, start = links.links(tables, edges), links.nodes(tables, edges, {"parents": tables["parents"]})
+    found = links.naming(linked, links.held_keys(start).select(*links.KEY), links.frequent_keys(linked))
+    assert found.count() == sum(c % 30 < 20 for c in range(400))
+    found.collect()
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan.split("== Initial Plan ==")[0]
