@@ -58,6 +58,13 @@ def test_schedule_code_is_short_enough_to_be_compiled(spark, small_dir):
     assert sizes and max(sizes) < 3000
 
 
+def test_only_amounts_settled_with_the_contract_are_interpreted(spark, small_dir):
+    """Lambda functions are interpreted row by row, so ordinary amounts must not pass through one."""
+    plan = _plan(loans.portfolio_schedule(spark, small_dir))
+    values = re.findall(r"transform\(array\((\w+)", plan[: plan.index("Generate")])
+    assert set(values) == {"_settled"}
+
+
 def test_ledger_gap_neither_joins_nor_broadcasts_schedule_rows(spark, small_dir):
     text = _plan(loans.schedule_ledger_gap(spark, small_dir))
     assert "SortMergeJoin" not in text
