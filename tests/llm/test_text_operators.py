@@ -157,6 +157,16 @@ def test_search_does_not_broadcast_the_vectors(spark, monkeypatch):
     assert "SortMergeJoin [other" in plan and "BroadcastHashJoin [other" not in plan
 
 
+def test_search_plan_does_not_grow_with_the_shards(spark, monkeypatch):
+    vectors = nearest.quantized(spark.range(60).selectExpr("id as vec_id", "array(id % 7 / 10d, id % 5 / 10d) as embedding"))
+    plans = []
+    for rows in (30, 1):
+        monkeypatch.setattr(nearest, "SHARD_ROWS", rows)
+        plan = nearest.top_k(vectors, vectors.filter("id % 20 = 0"))._jdf.queryExecution().analyzed().toString()
+        plans.append(len(plan.split(",")))
+    assert plans[0] == plans[1]
+
+
 def test_language_model_counts_are_exact_and_pairs_help(spark):
     rng = random.Random(3)
     texts = [" ".join(f"a{x} b{x}" for x in rng.choices(range(30), k=40)) for _ in range(80)] + [None, "A0 b0"]
