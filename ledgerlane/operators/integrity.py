@@ -21,7 +21,7 @@ from pyspark.sql import functions as F
 from ..sources.storage import ensure_checkpoint_dir
 from . import links
 from .constraints import CHECK, FOREIGN, PRIMARY, Constraint, Edge, by_name, enabled_edges, excluding
-from .joins import DEFAULT_BROADCAST_ROWS
+from .joins import looked_up
 
 Tables = dict[str, DataFrame]
 
@@ -98,7 +98,7 @@ def check_violations(tables: Tables, constraints: list[Constraint]) -> DataFrame
 def orphan_rows(child: DataFrame, child_cols, parent: DataFrame, parent_cols) -> DataFrame:
     """Child rows with a complete key and no parent row (an anti-join)."""
     complete = child.dropna(subset=list(child_cols))
-    keys = parent.select(*[F.col(p).alias(f"__k{i}") for i, p in enumerate(parent_cols)])
+    keys = looked_up(parent.select(*[F.col(p).alias(f"__k{i}") for i, p in enumerate(parent_cols)]), parent.count())
     cond = reduce(lambda a, b: a & b, [F.col(c) == F.col(f"__k{i}") for i, c in enumerate(child_cols)])
     return complete.join(keys, cond, "left_anti")
 
@@ -120,6 +120,11 @@ def orphan_keys(tables: Tables, edges: list[Edge]) -> DataFrame:
     return _union(parts, _empty(next(iter(tables.values())).sparkSession, "constraint_name string, key array<string>, row_count bigint"))
 
 
+def _keys_per_constraint(keys: DataFrame) -> dict[str, int]:
+    """How many keys each constraint has; constraints with none are absent."""
+    return {r["constraint_name"]: r["n"] for r in keys.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+
+
 def fk_violations(tables: Tables, constraints: list[Constraint]) -> DataFrame:
     """Child rows whose complete foreign key matches no parent row.
 
@@ -130,13 +135,13 @@ def fk_violations(tables: Tables, constraints: list[Constraint]) -> DataFrame:
     ensure_checkpoint_dir(spark)
     edges = enabled_edges(constraints, set(tables))
     lost = orphan_keys(tables, edges).checkpoint()
-    counts = {r["constraint_name"]: r["n"] for r in lost.groupBy("constraint_name").agg(F.count(F.lit(1)).alias("n")).collect()}
+    counts = _keys_per_constraint(lost)
     parts = []
     for e in [e for e in edges if e.name in counts]:
         child, types = tables[e.child], dict(tables[e.child].dtypes)
         keys = lost.filter(F.col("constraint_name") == e.name).select(*[F.get("key", F.lit(i)).cast(types[c]).alias(f"__k{i}") for i, c in enumerate(e.child_columns)])
         same = [F.col(c) == F.col(f"__k{i}") for i, c in enumerate(e.child_columns)]
-        rows = child.join(F.broadcast(keys) if counts[e.name] <= DEFAULT_BROADCAST_ROWS else keys, same, "left_semi")
+        rows = child.join(looked_up(keys, counts[e.name]), same, "left_semi")
         parts.append(rows.select(F.lit(e.name).alias("constraint_name"), F.lit(e.child).alias("table_name"), row_id(child).alias("row_id")))
     return _union(parts, _empty(spark, ROW_SCHEMA))
 
@@ -273,17 +278,22 @@ def validate_load(
 
 
 def quarantine_rows(tables: Tables, constraints: list[Constraint]) -> DataFrame:
-    """``(table_name, row_id, constraints)`` for every row breaking an enabled constraint."""
+    """``(table_name, row_id, constraints)`` for every row breaking an enabled constraint.
+
+    Keys that break their constraint are found first and then looked up in their
+    tables, so rows with a good key are not moved.
+    """
     spark = next(iter(tables.values())).sparkSession
+    ensure_checkpoint_dir(spark)
     parts = [check_violations(tables, constraints), fk_violations(tables, constraints)]
-    for c in constraints:
-        if not (c.enabled and c.is_key) or c.table not in tables:
-            continue
-        df = tables[c.table]
-        groups = violating_key_groups(df, c).select(*[F.col(k).alias(f"__g{i}") for i, k in enumerate(c.columns)])
+    bad = key_violations(tables, constraints).checkpoint()
+    counts = _keys_per_constraint(bad)
+    for c in [c for c in constraints if c.name in counts]:
+        df, types = tables[c.table], dict(tables[c.table].dtypes)
+        groups = bad.filter(F.col("constraint_name") == c.name).select(*[F.get("key_values", F.lit(i)).cast(types[k]).alias(f"__g{i}") for i, k in enumerate(c.columns)])
         cond = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"__g{i}")) for i, k in enumerate(c.columns)])
         parts.append(
-            df.join(groups, cond, "left_semi").select(
+            df.join(looked_up(groups, counts[c.name]), cond, "left_semi").select(
                 F.lit(c.name).alias("constraint_name"), F.lit(c.table).alias("table_name"), row_id(df).alias("row_id")
             )
         )

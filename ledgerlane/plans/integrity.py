@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..operators import integrity
 from ..operators.constraints import FOREIGN, Constraint, by_name, from_catalog
+from ..operators.joins import looked_up
 from ..sources.storage import ensure_checkpoint_dir, new_output_dir, publish_table, publish_tables
 from ..sources.tables import CATALOG_TABLE, CONSTRAINED_TABLES, read_table, read_tables
 
@@ -175,13 +176,20 @@ def table_bulk_load_job(
 
 
 def _split(tables: dict[str, DataFrame], aside: DataFrame) -> dict[str, DataFrame]:
-    """``clean/<table>`` and ``quarantine/<table>``; quarantined rows carry what ``aside`` says about them."""
+    """``clean/<table>`` and ``quarantine/<table>``; quarantined rows carry what ``aside`` says about them.
+
+    Tables are looked up in the identifiers alone; only quarantined rows are moved to what is said about them.
+    """
+    found = aside.groupBy("table_name").agg(F.count(F.lit(1)).alias("n"), F.bool_or(F.col("row_id").isNull()).alias("unnamed")).collect()
+    sizes = {r["table_name"]: (r["n"], r["unnamed"]) for r in found}
     out = {}
     for name, df in tables.items():
-        ids = aside.filter(F.col("table_name") == name).drop("table_name").withColumnRenamed("row_id", "__rid")
-        rid = integrity.row_id(df)
-        out[f"clean/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "left_anti")
-        out[f"quarantine/{name}"] = df.join(ids, rid.eqNullSafe(F.col("__rid")), "inner").drop("__rid")
+        n, unnamed = sizes.get(name, (0, False))
+        said = aside.filter(F.col("table_name") == name).drop("table_name").withColumnRenamed("row_id", "__rid")
+        rid, ids = integrity.row_id(df), looked_up(said.select("__rid"), n)
+        same = rid.eqNullSafe(F.col("__rid")) if unnamed else rid == F.col("__rid")
+        out[f"clean/{name}"] = df.join(ids, same, "left_anti")
+        out[f"quarantine/{name}"] = df.join(ids, same, "left_semi").join(said, same, "inner").drop("__rid")
     return out
 
 

@@ -5,6 +5,7 @@ from decimal import Decimal
 
 from ledgerlane.operators import integrity, intake, shares
 from ledgerlane.operators.constraints import Constraint, Edge
+from ledgerlane.plans import integrity as plans
 
 D = Decimal
 SHARES = "share_id bigint, group_id bigint, member_id bigint, share decimal(9,2), version bigint"
@@ -158,3 +159,11 @@ def test_orphan_keys_are_counted_without_a_join(spark):
     found = integrity.orphan_keys({"p": parents, "c": children}, [Edge("fk", "c", ("pa", "pb"), "p", ("a", "b"))])
     assert sorted((r.constraint_name, r.key, r.row_count) for r in found.collect()) == [("fk", ["2", "x"], 2), ("fk", ["4", "y"], 1)]
     assert "Join" not in found._jdf.queryExecution().executedPlan().toString()
+
+
+def test_tables_stay_in_place_when_few_rows_are_set_aside(spark):
+    aside = spark.range(10_000_000).filter("id = 5").selectExpr("'t' as table_name", "id as row_id", "array('pk') as constraints").checkpoint()
+    parts = plans._split({"t": spark.range(20).selectExpr("id", "id % 7 as v")}, aside)
+    assert "SortMergeJoin" not in parts["clean/t"]._jdf.queryExecution().executedPlan().toString()
+    assert sorted(r.id for r in parts["clean/t"].collect()) == [i for i in range(20) if i != 5]
+    assert [tuple(r) for r in parts["quarantine/t"].collect()] == [(5, 5, ["pk"])]
