@@ -27,6 +27,8 @@ Tables = dict[str, DataFrame]
 
 KEY_SCHEMA = "constraint_name string, table_name string, key_values array<string>, kind string, row_count bigint"
 ROW_SCHEMA = "constraint_name string, table_name string, row_id bigint"
+# Keys counted by one task.  Keys shrink so much in a shuffle that its size says little about the memory they take.
+KEY_ROWS = 500_000
 
 
 def row_id(df: DataFrame):
@@ -43,8 +45,16 @@ def _empty(spark, schema: str) -> DataFrame:
 
 
 def violating_key_groups(df: DataFrame, c: Constraint) -> DataFrame:
-    """Key groups breaking a primary or unique key, NULLs grouped together."""
+    """Key groups breaking a primary or unique key, NULLs grouped together.
+
+    Nearly all keys differ, so those of a large table are dealt to as many tasks
+    as they need and counted there.
+    """
     cols = list(c.columns)
+    tasks = -(-df.count() // KEY_ROWS)
+    if tasks > df.sparkSession.sparkContext.defaultParallelism:
+        # Rows without any part of a unique key break nothing, and would all meet in one task.
+        df = (df if c.kind == PRIMARY else df.dropna("all", subset=cols)).select(*cols).repartition(tasks, *cols)
     any_null = reduce(lambda a, b: a | b, [F.col(k).isNull() for k in cols])
     all_null = reduce(lambda a, b: a & b, [F.col(k).isNull() for k in cols])
     groups = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("row_count"))

@@ -167,3 +167,12 @@ def test_tables_stay_in_place_when_few_rows_are_set_aside(spark):
     assert "SortMergeJoin" not in parts["clean/t"]._jdf.queryExecution().executedPlan().toString()
     assert sorted(r.id for r in parts["clean/t"].collect()) == [i for i in range(20) if i != 5]
     assert [tuple(r) for r in parts["quarantine/t"].collect()] == [(5, 5, ["pk"])]
+
+
+def test_keys_of_a_large_table_are_dealt_to_many_tasks(spark, monkeypatch):
+    monkeypatch.setattr(integrity, "KEY_ROWS", 5)
+    df = spark.range(100).selectExpr("id", "if(id < 10, null, id div 2 * 2) as code").filter("code is null or id < 14 or id % 2 = 0")
+    unique = Constraint("uk", "t", "U", ("code",))
+    groups = integrity.violating_key_groups(df, unique)
+    assert "REPARTITION_BY_NUM" in groups._jdf.queryExecution().executedPlan().toString()
+    assert sorted((r.code, r.row_count, r.kind) for r in groups.collect()) == [(10, 2, "duplicate"), (12, 2, "duplicate")]
