@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from ..operators import integrity, links
 from ..operators.constraints import Constraint, enabled_edges, from_catalog, with_enabled
+from ..operators.joins import looked_up
 from ..sources.storage import new_output_dir, publish_tables
 from ..sources.tables import CATALOG_TABLE, REGISTRY_TABLES, read_table, read_tables
 from .cascade import ROOT, delete_seed
@@ -32,13 +33,13 @@ def _estate(spark: SparkSession, source_dir: str, names: tuple[str, ...]) -> tup
 def _chosen(df: DataFrame, table: str, found: DataFrame, how: str) -> DataFrame:
     """Rows of a table that were found (``left_semi``) or not (``left_anti``)."""
     ids = found.filter(F.col("table_name") == table).select(F.col("row_id").alias("__rid"))
-    return df.join(ids, integrity.row_id(df) == F.col("__rid"), how)
+    return df.join(looked_up(ids, ids.count()), integrity.row_id(df) == F.col("__rid"), how)
 
 
 def _counted(tables: dict[str, DataFrame], found: DataFrame) -> DataFrame:
     """``table_name, row_id, copies``: how many rows each identifier found stands for."""
     parts = [df.select(F.lit(t).alias("table_name"), integrity.row_id(df).alias("row_id")) for t, df in tables.items()]
-    rows = reduce(DataFrame.unionByName, parts).join(found, links.NODE, "left_semi")
+    rows = reduce(DataFrame.unionByName, parts).join(looked_up(found.select(*links.NODE), found.count()), links.NODE, "left_semi")
     return rows.groupBy(*links.NODE).agg(F.count(F.lit(1)).alias("copies"))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import functions as F
 
-from ledgerlane.operators import links
+from ledgerlane.operators import joins, links
 from ledgerlane.operators.constraints import Edge, enabled_edges, from_catalog, with_enabled
 from ledgerlane.plans import cascade, estate, integrity
 from ledgerlane.sources.tables import read_table
@@ -146,3 +146,13 @@ def test_links_are_read_in_parts_when_few_keys_remain(spark):
     found.collect()
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "SortMergeJoin" in plan.split("== Initial Plan ==")[0]
+
+
+def test_many_rows_are_chosen_in_parts_of_bounded_size(spark, monkeypatch):
+    monkeypatch.setattr(joins, "LOOKUP_ROWS", 3)
+    table = spark.range(20).toDF("asset_id")
+    for n, merged in ((2, False), (5, True)):
+        found = spark.range(n).selectExpr("'assets' as table_name", "id as row_id")
+        rest = estate._chosen(table, "assets", found, "left_anti")
+        assert ("SortMergeJoin" in rest._jdf.queryExecution().executedPlan().toString()) == merged
+        assert sorted(r.asset_id for r in rest.collect()) == list(range(n, 20))
