@@ -66,3 +66,12 @@ def test_yearly_costs_add_up_to_both_sources(spark, small_dir, out_dir):
         sums = expected[r.asset_id, r.effective_date.year]
         sums[1], sums[2] = sums[1] + r.interest, sums[2] + r.principal_paid
     assert found == {k: tuple(v) for k, v in expected.items()}
+
+
+def test_schedule_rows_come_in_the_order_of_their_contracts(spark):
+    day = dt.date(2020, 1, 1)
+    made = [(i, day, 6, 12, Decimal("1000.00"), Decimal("3.5"), 1, "french") for i in reversed(range(200))]
+    contracts = spark.createDataFrame(made, "contract_id long, start_date date, installments int, payments_per_year int, principal decimal(16,2), annual_rate_pct decimal(9,4), first_installment int, method string")
+    holidays = spark.createDataFrame([], "holiday_id long, year int, month int, day_start int, day_end int")
+    rows = [(r.contract_id, r.installment_no) for r in ops.amortization_schedule(ops.spread_contracts(contracts), holidays).collect()]
+    assert rows == [(i, k) for i in range(200) for k in range(1, 7)]
